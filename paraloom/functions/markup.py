@@ -56,7 +56,8 @@ _SEAM = "\x00"
 
 def visible_text(html: Column) -> Column:
     """The readable text of a page in document order, with entities decoded and white space collapsed."""
-    blocks_only = F.regexp_replace(html, f"(?is)(?=<)(?:(<(?:{TEXT_ONLY}|{_BLOCK_TAG}))|<(?:{HIDDEN}|{_TAG}))", f"$1{_SEAM}")
+    kept_or_removed = f"(?is)(<(?:{TEXT_ONLY}|{_BLOCK_TAG}))|<(?:{HIDDEN}|{_TAG})"
+    blocks_only = F.regexp_replace(html, kept_or_removed, f"$1{_SEAM}")
     text = F.regexp_replace(blocks_only, f"(?is)<(?:{TEXT_ONLY}|{_TAG})", " $1$2 ")
     return F.coalesce(tidy_spaces(F.replace(decode_entities(text), F.lit(_SEAM))), F.lit(""))
 

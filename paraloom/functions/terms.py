@@ -27,7 +27,7 @@ def terms_of(words: Column, features: FeatureOptions) -> Column:
     return F.transform(words, lambda word: term_of(word, features)) if features.hashed else words
 
 
-def inverse_frequency(df: Column, paragraph_count: int) -> Column:
+def inverse_frequency(df: Column, paragraph_count: int | Column) -> Column:
     """The smoothed IDF, which is 0 for a term that every paragraph holds."""
     return F.ln((paragraph_count + 1) / (df + 1))
 

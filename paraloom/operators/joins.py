@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from paraloom.runtime import broadcast_limit, materialize, materialize_with_totals
+from paraloom.runtime import broadcast_limit, materialize_with_totals
 
 _FIELD_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01

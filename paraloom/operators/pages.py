@@ -47,11 +47,12 @@ def paragraphs_by(rule: SplitRule) -> Column:
     return text_nodes("html") if rule.width is None else split_text(F.col("body"), rule)
 
 
-def split_paragraphs(texts: DataFrame, rule: SplitRule, key: str = "file_path") -> DataFrame:
-    """One row per paragraph: ``label``, the text's ``key``, ``ordinal`` from 1 and ``paragraph``."""
-    pieces = texts.select(key, F.posexplode(paragraphs_by(rule)).alias("position", "paragraph"))
+def split_paragraphs(texts: DataFrame, rule: SplitRule, key: str = "file_path", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per paragraph: ``label``, the text's ``key`` and ``keep`` columns, ``ordinal`` and ``paragraph``."""
+    pieces = texts.select(key, *keep, F.posexplode(paragraphs_by(rule)).alias("position", "paragraph"))
     ordinal = F.col("position") + 1
-    return pieces.select(label_of(F.col(key), ordinal).alias("label"), key, ordinal.alias("ordinal"), "paragraph")
+    label = label_of(F.col(key), ordinal)
+    return pieces.select(label.alias("label"), key, *keep, ordinal.alias("ordinal"), "paragraph")
 
 
 def compare_split_types(pages: DataFrame, split_types: Sequence[str]) -> DataFrame:

@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 STOP_CHARACTERS = " 。\r\n!！?？"
 BUCKET_COUNT = 1 << 18
 TOPIC_THRESHOLD = 0.1
+# Stands for the whole collection in reports by site.
+ALL_SITES = "(all)"
 
 
 def require(condition: bool, message: str) -> None:
@@ -122,6 +124,11 @@ class TrainingOptions:
         )
 
 
+# Plain counts give a paragraph far less weight than TF-IDF does, so they need a weaker prior.
+COUNT_TRAINING = TrainingOptions(paragraph_prior=1.3)
+ONLINE_TRAINING = TrainingOptions(optimizer="online", paragraph_prior=3.0, word_prior=0.7)
+
+
 @dataclass(frozen=True)
 class JobOptions:
     """Everything that shapes the job from saved files to search results."""

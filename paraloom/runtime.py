@@ -6,7 +6,10 @@ import tempfile
 import uuid
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.paraloom.broadcastLimitBytes"
@@ -81,6 +84,13 @@ def spread(source: DataFrame, key: str) -> DataFrame:
     return source.repartition(cores, key)
 
 
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows of figures as a DataFrame. Going through Arrow spares starting Python tasks to hold them."""
+    columns = StructType.fromDDL(schema)
+    named_rows = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named_rows, to_arrow_schema(columns)), columns)
+
+
 def require_columns(frame: DataFrame, columns: list[str], what: str) -> None:
     missing = [name for name in columns if name not in frame.columns]
     if missing:

@@ -3,6 +3,7 @@
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
@@ -17,6 +18,12 @@ def read_json_lines(spark: SparkSession, folders: str | list[str], schema: Struc
     return spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS).json(folders)
 
 
+def write_report(spark: SparkSession, figures: dict[str, Any], folder: str) -> None:
+    """Write named figures as a single JSON line."""
+    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in figures.items()))
+    write_json_lines(row, folder)
+
+
 def write_text_lines(frame: DataFrame, line: Column, folder: str) -> None:
     frame.select(line).write.mode("overwrite").text(folder)
 
