@@ -62,6 +62,10 @@ class Block(NamedTuple):
         stays = columns >= 0
         return Block(self.paragraphs, self.terms.take(kept), self.rows[stays], columns[stays], self.values[stays])
 
+    def row_lists(self, per_entry: np.ndarray | pa.Array) -> pa.ListArray:
+        offsets = np.searchsorted(self.rows, np.arange(len(self.paragraphs) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), per_entry)
+
     def row_sums(self, per_entry: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, per_entry, len(self.paragraphs)).astype(float, copy=False)
 

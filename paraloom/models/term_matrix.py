@@ -108,7 +108,7 @@ class TermMatrix:
         def to_columns(block: Block, per_term: np.ndarray) -> dict[str, Any]:
             columns = {"paragraph": block.paragraphs}
             for name, values in kernel(block, per_term).items():
-                columns[name] = as_lists(values) if values.ndim == 2 else values
+                columns[name] = as_lists(values) if isinstance(values, np.ndarray) and values.ndim == 2 else values
             return columns
 
         rows = self._pair(vectors).run(to_columns, f"paragraph {self.paragraph_type}, {schema}")
@@ -176,3 +176,21 @@ def weighted_matrix(paragraphs: DataFrame, features: FeatureOptions, frequencies
     """The paragraphs' terms, weighted as ``features`` prescribes."""
     matrix = TermMatrix.of_frequencies(paragraphs.select("label", "words"), features)
     return matrix.scaled_by(term_scales(frequencies, features)) if features.use_idf else matrix
+
+
+def sparse_vectors(paragraphs: DataFrame, features: FeatureOptions) -> DataFrame:
+    """Each paragraph's ascending ``terms``, with their weights before (``raw_features``) and after the IDF.
+
+    The vectors are built block by block, so the postings are never shuffled back together by paragraph.
+    """
+
+    def vectors(block: Block, scales: np.ndarray) -> dict[str, pa.Array]:
+        return {
+            "terms": block.row_lists(block.terms.take(block.columns)),
+            "raw_features": block.row_lists(block.values),
+            "features": block.row_lists(block.scaled_by_term(scales[:, 0]).values),
+        }
+
+    matrix = TermMatrix.of_frequencies(paragraphs, features)
+    schema = f"terms array<{matrix.term_type}>, raw_features array<double>, features array<double>"
+    return matrix.per_paragraph(term_scales(TermFrequencies.of(paragraphs, features), features), vectors, schema)

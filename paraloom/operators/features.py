@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paraloom.functions.arrays import collect_in_order, term_counts, term_positions
+from paraloom.functions.arrays import term_counts, term_positions
 from paraloom.functions.terms import best_first, inverse_frequency, terms_of
 from paraloom.functions.text import file_of
 from paraloom.operators.joins import Lookup, total_bytes
 from paraloom.operators.ranking import top_rows
-from paraloom.options import EXACT_TFIDF, HASHED_TFIDF, FeatureOptions
+from paraloom.options import EXACT_TFIDF, FeatureOptions
 from paraloom.runtime import broadcast_limit, materialize_with_totals, require_columns
 
 UNUSABLE_REASONS = ("unknown_word", "missing_weight", "bad_words_count")
@@ -112,32 +112,6 @@ def assemble_vectors(weighted: DataFrame) -> DataFrame:
     )
 
 
-def hashed_vectors(paragraphs: DataFrame, bucket_count: int = HASHED_TFIDF.bucket_count) -> DataFrame:
-    """Sparse count and TF-IDF vectors over hash buckets, in the form of ``assemble_vectors``.
-
-    Where the IDF of all buckets fits one array, each row looks its buckets up in place and nothing is regrouped.
-    """
-    features, spark = FeatureOptions(bucket_count), paragraphs.sparkSession
-    all_buckets = Lookup.bounded(spark.range(bucket_count).select(F.col("id").alias("term")), bucket_count)
-    if not all_buckets.is_small:
-        return assemble_vectors(tfidf(paragraphs, features))
-    idf_by_bucket = (
-        TermFrequencies.of(paragraphs, features)
-        .terms.attach_to(all_buckets.frame, "term", "left")
-        .agg(collect_in_order(F.col("idf"), F.col("term")))
-        .scalar()
-    )
-    counted = paragraphs.select("label", term_counts(terms_of(F.col("words"), features)).alias("counts"))
-    return counted.select(
-        "label",
-        F.col("counts.term").alias("terms"),
-        F.col("counts.occurrences").cast("array<double>").alias("raw_features"),
-        F.transform(
-            "counts", lambda count: count["occurrences"] * F.get(idf_by_bucket, count["term"].cast("int"))
-        ).alias("features"),
-    )
-
-
 def weighted_vectors(word_rows: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Vectors over a given vocabulary's ids from ``(label, words_count, word, weight)`` rows.
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paraloom.functions.terms import best_first
+from paraloom.models.term_matrix import sparse_vectors
 from paraloom.operators import features, vocabulary
 from paraloom.operators.ranking import number_rows
-from paraloom.options import BUCKET_COUNT
+from paraloom.options import BUCKET_COUNT, FeatureOptions
 from paraloom.runtime import output_folder
 from paraloom.sources.search_index import SortedTable, index_postings
 from paraloom.sources.sinks import write_report, write_table
@@ -52,7 +53,8 @@ def tfidf_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_hashed_vectors(spark: SparkSession, data_dir: str, bucket_count: int = BUCKET_COUNT) -> DataFrame:
     """Each paragraph as sparse count and TF-IDF vectors over hash buckets."""
-    return features.hashed_vectors(read_paragraphs(spark, data_dir), bucket_count).withColumnRenamed("terms", "buckets")
+    vectors = sparse_vectors(read_paragraphs(spark, data_dir), FeatureOptions(bucket_count))
+    return vectors.withColumnRenamed("terms", "buckets")
 
 
 def tfidf_weighted_vectors(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
