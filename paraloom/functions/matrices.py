@@ -1,7 +1,8 @@
-"""Between Arrow list columns and NumPy matrices."""
+"""NumPy matrices inside tasks, and their exchange with Arrow list columns."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -21,3 +22,16 @@ def divide_or_zero(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray
 
 def row_shares(matrix: np.ndarray) -> np.ndarray:
     return divide_or_zero(matrix, matrix.sum(axis=1, keepdims=True))
+
+
+def best_cells(scores: np.ndarray, labels: pa.Array, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``count`` highest positive scores, which must not be far above 1.
+
+    Scores compare at nine decimals, and ties go to the column with the smaller label.
+    """
+    kept = min(count, len(labels))
+    order = pc.rank(labels).to_numpy() - np.rint(scores * 1e9) * len(labels)
+    columns = np.argpartition(order, kept - 1, axis=1)[:, :kept].ravel()
+    rows = np.repeat(np.arange(len(scores)), kept)
+    positive = scores[rows, columns] > 0
+    return rows[positive], columns[positive]

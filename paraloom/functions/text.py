@@ -1,5 +1,7 @@
 """Plain text: white space, case, paragraphs and paragraph labels."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,12 @@ def split_text(text: Column, rule: SplitRule) -> Column:
     return F.array_remove(F.transform(F.regexp_extract_all(text, F.lit(piece), 0), trim_blanks), "")
 
 
+def is_one_of(column: str, texts: Collection[str]) -> Column:
+    """``isin`` for many texts: one call to the JVM instead of several per text. Hexadecimal needs no escaping."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"`{column}` IN ({literals})") if texts else F.lit(False)
+
+
 def label_of(file_path: Column, ordinal: Column) -> Column:
     return F.concat(file_path.cast("string"), F.lit("/"), ordinal.cast("string"))
 

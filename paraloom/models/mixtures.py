@@ -5,7 +5,7 @@ The posterior mode uses no link; variational Bayes uses ``exp ψ``. See Asuncion
 for Topic Models" (2009).
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,9 @@ _ENTRIES_PER_GROUP = 16_000
 _PADDED_LENGTHS = np.ceil(8 * 1.35 ** np.arange(64)).astype(np.int64)
 _TINY = 1e-100
 
+# The parameter of a Dirichlet prior: the same for all topics, or one for each.
+Prior = float | Sequence[float]
+
 
 class Effort(NamedTuple):
     """A paragraph is done when a step moves none of its numbers by ``tolerance``, or after ``max_steps``."""
@@ -49,10 +52,10 @@ def _padded_groups(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _solve(
-    block: Block, affinity: np.ndarray, prior: float, link: Callable[[np.ndarray], np.ndarray], effort: Effort
+    block: Block, affinity: np.ndarray, prior: Prior, link: Callable[[np.ndarray], np.ndarray], effort: Effort
 ) -> np.ndarray:
     """Iterate from equal ``g``. Each paragraph stops by itself, so its result does not depend on its block."""
-    solved = np.full((len(block.paragraphs), affinity.shape[1]), float(prior))
+    solved = np.full((len(block.paragraphs), affinity.shape[1]), prior, dtype=float)
     for rows, columns, values in _padded_groups(block):
         local = affinity[columns]
         g = linked = np.ones((len(rows), affinity.shape[1]))
@@ -91,17 +94,19 @@ class Posterior:
     """The variational posterior of a block's paragraphs, given topic ``weights`` and their sums over all terms."""
 
     def __init__(
-        self, block: Block, weights: np.ndarray, topic_totals: np.ndarray, prior: float, effort: Effort = SOLVED
+        self, block: Block, weights: np.ndarray, topic_totals: np.ndarray, prior: Prior, effort: Effort = SOLVED
     ) -> None:
-        self._block, self._weights, self._topic_totals, self._prior = block, weights, topic_totals, prior
+        self._block, self._weights, self._topic_totals = block, weights, topic_totals
+        self._prior = np.full(len(topic_totals), prior, dtype=float)
         log_affinity = digamma(weights) - digamma(topic_totals)
         # Scaling each term by its largest affinity changes no r, and keeps tiny weights from underflowing.
         self._log_scale = log_affinity.max(axis=1)
         self._affinity = np.exp(log_affinity - self._log_scale[:, None])
-        self._g = _solve(block, self._affinity, prior, lambda g: np.exp(digamma(g, prior)), effort)
+        least = self._prior.min()
+        self._g = _solve(block, self._affinity, self._prior, lambda g: np.exp(digamma(g, least)), effort)
 
     def _expected_log_shares(self) -> np.ndarray:
-        return digamma(self._g, self._prior) - digamma(self._g.sum(axis=1, keepdims=True), self._prior)
+        return digamma(self._g, self._prior.min()) - digamma(self._g.sum(axis=1, keepdims=True), self._prior.sum())
 
     def term_counts(self) -> np.ndarray:
         """Each term's expected weight in every topic."""
@@ -123,15 +128,15 @@ class Posterior:
         block, log_shares = self._block, self._expected_log_shares()
         log_norms = np.log(block.entry_products(np.exp(log_shares), self._affinity)) + self._log_scale[block.columns]
         parts = divergence_parts(self._g, self._prior).sum(axis=1)
-        divergence = dirichlet_divergence(parts, self._g.sum(axis=1), self._g.shape[1], self._prior)
+        divergence = dirichlet_divergence(parts, self._g.sum(axis=1), self._prior.sum())
         return block.row_sums(block.values * log_norms) - divergence
 
 
-def divergence_parts(x: np.ndarray, prior: float) -> np.ndarray:
-    """What each element of ``x`` adds to KL(Dirichlet(x) ‖ Dirichlet(prior, …, prior)) by itself."""
-    return log_gamma(np.float64(prior)) - log_gamma(x) + (x - prior) * digamma(x)
+def divergence_parts(x: np.ndarray, prior: Prior) -> np.ndarray:
+    """What each element of ``x`` adds to KL(Dirichlet(x) ‖ Dirichlet(prior)) by itself."""
+    return log_gamma(np.asarray(prior, dtype=float)) - log_gamma(x) + (x - prior) * digamma(x)
 
 
-def dirichlet_divergence(summed_parts: np.ndarray, sums: np.ndarray, size: float, prior: float) -> np.ndarray:
-    """The whole divergence, from the summed ``divergence_parts`` and the sum of the ``size`` elements."""
-    return summed_parts - divergence_parts(sums, size * prior)
+def dirichlet_divergence(summed_parts: np.ndarray, sums: np.ndarray, prior_sum: float) -> np.ndarray:
+    """The whole divergence, from the summed ``divergence_parts`` and the sums of the elements and of their priors."""
+    return summed_parts - divergence_parts(sums, prior_sum)

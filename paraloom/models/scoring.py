@@ -76,4 +76,4 @@ class TopicScorer:
         )
         if not term_count:
             return 0.0
-        return float(dirichlet_divergence(np.array(parts), self._topic_totals, term_count, prior).sum())
+        return float(dirichlet_divergence(np.array(parts), self._topic_totals, term_count * prior).sum())

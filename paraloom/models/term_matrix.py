@@ -102,6 +102,10 @@ class TermMatrix:
         finally:
             matrix.source.unpersist()
 
+    def per_block(self, vectors: TermVectors, kernel: Kernel, schema: str) -> DataFrame:
+        """Any number of rows for each block, with the columns that ``kernel`` returns by name."""
+        return self._pair(vectors).run(kernel, schema)
+
     def per_paragraph(self, vectors: TermVectors, kernel: Kernel, schema: str) -> DataFrame:
         """Each paragraph's own columns, and those that ``kernel`` returns by name and ``schema`` describes."""
 
@@ -111,7 +115,7 @@ class TermMatrix:
                 columns[name] = as_lists(values) if isinstance(values, np.ndarray) and values.ndim == 2 else values
             return columns
 
-        rows = self._pair(vectors).run(to_columns, f"paragraph {self.paragraph_type}, {schema}")
+        rows = self.per_block(vectors, to_columns, f"paragraph {self.paragraph_type}, {schema}")
         return rows.select("paragraph.*", *rows.columns[1:])
 
     def sum_per_term(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paraloom.functions.arrays import element_sums
 from paraloom.functions.terms import inverse_frequency
+from paraloom.models.mixtures import Prior
 from paraloom.operators.features import TermFrequencies
 from paraloom.operators.ranking import number_rows
 from paraloom.options import HASHED_TFIDF, FeatureOptions, TrainingOptions
@@ -26,7 +27,7 @@ class TopicModel:
     table: DataFrame
     features: FeatureOptions
     topic_count: int
-    paragraph_prior: float = TrainingOptions.paragraph_prior
+    paragraph_prior: Prior = TrainingOptions.paragraph_prior
     word_prior: float = TrainingOptions.word_prior
 
     @classmethod

@@ -1,6 +1,6 @@
-"""Suggestions drawn from the wording of a search's best hits."""
+"""Further keywords drawn from the wording of a search's best hits."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paraloom.functions.terms import best_first
@@ -20,32 +20,3 @@ def feedback_words(paragraphs: DataFrame, keywords: DataFrame, hit_count: int, w
     unasked = matches.keywords.attach_to(scores.where(F.col("score") > 0), ["request_id", "word"], "left_anti")
     ranked = top_rows(unasked, ["request_id"], best_first("score", "word"), word_count, "word_rank")
     return ranked.select("request_id", "word_rank", "word", "score")
-
-
-def _unit_weights(paragraphs: DataFrame, frequencies: TermFrequencies) -> DataFrame:
-    """``(label, term, weight)``: the non-zero entries of each TF-IDF vector, scaled to length 1."""
-    # Shuffling whole paragraphs here is cheaper than shuffling their postings for the window.
-    weighted = tfidf(paragraphs.repartition("label"), frequencies=frequencies).where(F.col("tfidf") > 0)
-    norm = F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf")).over(Window.partitionBy("label")))
-    return weighted.select("label", "term", (F.col("tfidf") / norm).alias("weight"))
-
-
-def similar_to_best_hit(paragraphs: DataFrame, keywords: DataFrame, count: int) -> DataFrame:
-    """Per request, the ``count`` paragraphs with the highest cosine to its best hit.
-
-    A paragraph meets only the best hits it shares a word with. Its cosines are summed and cut to the top in the
-    task that holds it, and requests with the same best hit share the work.
-    """
-    frequencies = TermFrequencies.of(paragraphs, EXACT_TFIDF)
-    best = Lookup.measured(top_hits(Matches.find(paragraphs, keywords).hits(), 1).select("request_id", "label"))
-    examples = _unit_weights(best.attach_to(paragraphs, "label", "left_semi"), frequencies)
-    cosines = (
-        Lookup.measured(examples.toDF("best_label", "term", "best_weight"))
-        .attach_to(_unit_weights(paragraphs, frequencies), "term")
-        .where(F.col("label") != F.col("best_label"))
-        .groupBy("label", "best_label")
-        .agg(F.sum(F.col("weight") * F.col("best_weight")).alias("cosine"))
-    )
-    similar = top_rows(cosines, ["best_label"], best_first("cosine", "label"), count, "similar_rank")
-    answered = best.derive(best.frame.toDF("request_id", "best_label")).attach_to(similar, "best_label")
-    return answered.select("request_id", "similar_rank", "best_label", "label", "cosine")

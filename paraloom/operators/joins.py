@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from paraloom.runtime import broadcast_limit, materialize_with_totals
+from paraloom.runtime import broadcast_limit, materialize_with_totals, shuffle_partitions
 
 _FIELD_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01
@@ -75,7 +75,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     than one partition's share, which bounds the broadcast list of hot keys. A salt depends on nothing but the
     row's values, so a retried task sends every row to the same place.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     counts, totals = materialize_with_totals(
         rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("_key")).count(), rows=F.sum("count")

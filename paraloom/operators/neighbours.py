@@ -104,7 +104,8 @@ def topic_neighbours(mixes: DataFrame, count: int, curves: int = 4) -> DataFrame
         rows=F.count("*"),
         width=F.max(F.size("shares")),
     )
-    tasks = max(1, min(core_count(mixes.sparkSession), totals["rows"] // _MIN_TASK_ROWS), totals["rows"] // _MAX_TASK_ROWS)
+    busy_cores = min(core_count(mixes.sparkSession), totals["rows"] // _MIN_TASK_ROWS)
+    tasks = max(1, busy_cores, totals["rows"] // _MAX_TASK_ROWS)
     found = (_search_along_curve(points, totals["width"], count, tasks, seed) for seed in range(curves))
     closest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("found")))), 1, count)
     return (

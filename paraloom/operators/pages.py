@@ -15,13 +15,14 @@ from paraloom.options import SplitRule
 def with_declared_charset(files: DataFrame) -> DataFrame:
     """Add the ``charset`` that ``raw_bytes`` declare, and ``declared_by``: attribute, header or none."""
     meta, attribute = F.col("_meta"), F.col("_attribute")
+    declared_by = F.when(attribute.isNotNull(), "attribute").when(meta != "", "header").otherwise("none")
     return (
         files.withColumn("_meta", markup.charset_meta(F.col("raw_bytes").cast("string")))
         .withColumn("_attribute", markup.meta_attribute(meta, "charset"))
         .select(
             *files.columns,
             F.coalesce(attribute, markup.content_type_charset(markup.meta_attribute(meta, "content"))).alias("charset"),
-            F.when(attribute.isNotNull(), "attribute").when(meta != "", "header").otherwise("none").alias("declared_by"),
+            declared_by.alias("declared_by"),
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paraloom.functions.arrays import collect_in_order
-from paraloom.functions.matrices import as_matrix
+from paraloom.functions.matrices import as_matrix, best_cells
 from paraloom.functions.shares import NO_TOPIC, leading_shares, topic_list
 from paraloom.functions.terms import best_first
 from paraloom.operators.joins import Lookup
@@ -95,30 +95,25 @@ def with_suggestions(hits: DataFrame, mixes: DataFrame, count: int, threshold: f
         .agg(collect_in_order(F.col("label"), F.col("rank")).alias("typical"))
     )
     matched = Lookup.measured(typical).attach_to(hits.withColumn("topic", F.get("topics", 0)), "topic")
-    return matched.select(*hits.columns, F.slice(F.array_remove("typical", F.col("label")), 1, count).alias("suggested"))
+    others = F.array_remove("typical", F.col("label"))
+    return matched.select(*hits.columns, F.slice(others, 1, count).alias("suggested"))
 
 
 def _best_in_batch(
     batch: pa.RecordBatch, request_ids: np.ndarray, profiles: np.ndarray, count: int
 ) -> Iterator[pa.RecordBatch]:
     """For each of the ascending ``request_ids``, the ``count`` rows of the batch that score best and are no hit."""
-    batch = batch.sort_by("label")
-    shares = as_matrix(batch["shares"], profiles.shape[1])
+    labels, shares = batch["label"], as_matrix(batch["shares"], profiles.shape[1])
     hit_rows = batch["hit_of"].value_parent_indices().to_numpy()
     hit_requests = np.searchsorted(request_ids, batch["hit_of"].flatten().to_numpy())
-    kept, step = min(count, len(shares)), max(1, _SCORES_AT_A_TIME // len(shares))
+    step = max(1, _SCORES_AT_A_TIME // len(shares))
     for start in range(0, len(profiles), step):
         scores = np.einsum("pt,rt->pr", profiles[start : start + step], shares)
         in_step = (start <= hit_requests) & (hit_requests < start + step)
         scores[hit_requests[in_step] - start, hit_rows[in_step]] = 0
-        order = np.arange(len(shares)) - np.rint(scores * 1e9) * len(shares)
-        best = np.argpartition(order, kept - 1, axis=1)[:, :kept]
+        requests, rows = best_cells(scores, labels, count)
         yield pa.record_batch(
-            {
-                "request_id": np.repeat(request_ids[start : start + step], kept),
-                "label": batch["label"].take(best.ravel()),
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
+            {"request_id": request_ids[start + requests], "label": labels.take(rows), "score": scores[requests, rows]}
         )
 
 
@@ -158,6 +153,6 @@ def matches_by_topic_mix(hits: DataFrame, mixes: DataFrame, count: int) -> DataF
         _profile_candidates(mixes, found.frame, profiles.where(F.pmod(F.hash("request_id"), passes) == part), count)
         for part in range(passes)
     )
-    scores = reduce(DataFrame.union, candidates).where(F.col("score") > 0)
+    scores = reduce(DataFrame.union, candidates)
     best = top_rows(scores, ["request_id"], best_first("score", "label"), count, "match_rank")
     return best.select("request_id", "match_rank", "label", "score")

@@ -6,8 +6,8 @@ from paraloom.operators import sketches
 from paraloom.operators.joins import Lookup
 from paraloom.operators.neighbours import topic_neighbours
 from paraloom.operators.search import request_keywords
-from paraloom.runtime import materialize, output_folder
-from paraloom.sources.search_index import SortedTable
+from paraloom.runtime import output_folder
+from paraloom.sources.sharded_table import ShardedTable
 from paraloom.sources.tables import read_paragraphs, read_table
 
 
@@ -23,8 +23,9 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, one_in: int = 1000
 
 def approx_hit_counts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store a sketch per word in ``word-sketches/``, then estimate each request's number of hits from them alone."""
-    stored = SortedTable(spark, f"{output_folder(spark, output_root)}/word-sketches", "word", "word string, sketch binary")
-    stored.replace(materialize(sketches.paragraph_sketches(read_paragraphs(spark, data_dir))))
+    folder = f"{output_folder(spark, output_root)}/word-sketches"
+    stored = ShardedTable(spark, folder, "word", "word string, sketch binary")
+    stored.replace(sketches.paragraph_sketches(read_paragraphs(spark, data_dir)))
     requests = read_table(spark, data_dir, "search_requests")
     keywords = Lookup.measured(request_keywords(requests))
     return sketches.estimate_hit_counts(stored.read_for(keywords.frame), keywords, requests)

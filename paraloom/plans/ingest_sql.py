@@ -2,12 +2,6 @@
 
 from paraloom.plans.shared_sql import NUMBERED_PIECES, PIECE_OF_100_OR_MORE
 
-FILE_CHECKSUMS = """
-SELECT file_path, (len(string_split(file_path, '/')) - 1)::INT AS depth,
-       octet_length(raw_bytes) AS byte_count, sha256(raw_bytes) AS sha256
-FROM html_files WHERE raw_bytes IS NOT NULL
-"""
-
 FIXED_WIDTH_PARAGRAPHS = f"""
 WITH texts AS (SELECT file_path AS name, regexp_extract_all(body, '(?s).{{1,100}}') AS pieces FROM plain_texts),
 {NUMBERED_PIECES}

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paraloom.functions.text import plain_words, tidy_spaces
+from paraloom.models.similarity import closest_paragraphs
 from paraloom.operators import feedback, search, topic_search
 from paraloom.operators.pages import split_paragraphs
 from paraloom.operators.search import Matches
 from paraloom.options import EXACT_TFIDF, HASHED_TFIDF, TOPIC_THRESHOLD, FeatureOptions, SplitRule
-from paraloom.runtime import materialize, output_folder
+from paraloom.runtime import materialize, output_folder, small_frame
 from paraloom.sources.search_index import SearchIndex
 from paraloom.sources.sinks import write_json_lines
 from paraloom.sources.tables import read_paragraphs, read_table
@@ -32,10 +33,11 @@ def document_search(
 ) -> DataFrame:
     """One search over plain documents in a script that needs no dictionary, from text to ranked paragraphs."""
     texts = read_table(spark, data_dir, "documents").withColumn("body", tidy_spaces(F.col("text")))
-    paragraphs = split_paragraphs(texts, SplitRule.parse(split_type), key="doc_id")
-    request = spark.range(1).select(F.col("id").alias("request_id"), plain_words(F.lit(" ".join(keywords))).alias("terms"))
-    matches = Matches.find(paragraphs.withColumn("words", plain_words(F.col("paragraph"))), search.request_keywords(request))
-    return search.rank_hits(matches.hits()).drop("request_id")
+    pieces = split_paragraphs(texts, SplitRule.parse(split_type), key="doc_id")
+    paragraphs = pieces.withColumn("words", plain_words(F.col("paragraph")))
+    typed = small_frame(spark, [(0, " ".join(keywords))], "request_id bigint, line_text string")
+    request = typed.withColumn("terms", plain_words(F.col("line_text")))
+    return search.rank_hits(Matches.find(paragraphs, search.request_keywords(request)).hits()).drop("request_id")
 
 
 def search_ranked_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,11 @@ def search_feedback_words(spark: SparkSession, data_dir: str, hit_count: int = 1
 
 def search_more_like_best(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The paragraphs whose wording is closest to each request's best hit."""
-    return feedback.similar_to_best_hit(read_paragraphs(spark, data_dir), _keywords(spark, data_dir), count)
+    paragraphs = read_paragraphs(spark, data_dir)
+    best = materialize(search.top_hits(Matches.find(paragraphs, _keywords(spark, data_dir)).hits(), 1))
+    closest = closest_paragraphs(paragraphs, best, count).withColumnRenamed("example", "best_label")
+    answers = best.select("request_id", F.col("label").alias("best_label")).join(closest, "best_label")
+    return answers.select("request_id", "similar_rank", "best_label", "label", "cosine")
 
 
 def search_best_per_topic_list(

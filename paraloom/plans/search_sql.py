@@ -15,8 +15,8 @@ from paraloom.plans.shared_sql import (
 
 DOCUMENT_HITS = rf"""
 WITH tidied AS (
-    SELECT doc_id,
-           regexp_replace(regexp_replace(text, '[ \t\n\f\r]+', ' ', 'g'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS body
+    SELECT doc_id, regexp_replace(text, '[ \t\n\f\r]+', ' ', 'g') AS collapsed,
+           regexp_replace(collapsed, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS body
     FROM documents
 ),
 texts AS (SELECT doc_id AS name, regexp_extract_all(body, {PIECE_OF_100_OR_MORE}) AS pieces FROM tidied),

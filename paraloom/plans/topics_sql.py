@@ -59,7 +59,8 @@ means AS (
     FROM paragraphs JOIN topic_shares USING (label) GROUP BY ALL
 )
 SELECT file_path, paragraphs, list(mean ORDER BY topic) AS shares,
-       coalesce(list(topic ORDER BY round(mean, 9) DESC, topic DESC) FILTER (round(mean, 9) > 0.1::DOUBLE), []) AS topics
+       coalesce(list(topic ORDER BY round(mean, 9) DESC, topic DESC)
+                FILTER (round(mean, 9) > 0.1::DOUBLE), []) AS topics
 FROM means GROUP BY file_path, paragraphs
 """
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.paraloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: dict[str, Any] | None = None) -> SparkSession:
@@ -23,6 +24,13 @@ def build_session(master: str | None = None, settings: dict[str, Any] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Streaming state has a row per word or paragraph, which is more than an executor's heap can hold.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Training and streaming repeat the same plans; these let them reuse generated code and Python workers.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("paraloom").config(map=defaults | (settings or {}))
@@ -38,6 +46,10 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The application's folder on shared storage. Only a local session may fall back to a temporary folder."""
     context = spark.sparkContext

@@ -1,7 +1,5 @@
 """A stored inverted index, laid out so that a search reads only the parts that hold its words."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,64 +7,19 @@ from paraloom.operators.features import tfidf
 from paraloom.operators.joins import Lookup
 from paraloom.operators.search import top_hits
 from paraloom.runtime import materialize
-from paraloom.sources.folders import is_complete
-
-SHARD_COUNT = 16
-# Up to this many keys are handed to the Parquet reader, which skips the row groups and pages without them.
-_MAX_PUSHED_KEYS = 2_000
-
-
-def _shard_of(key: str) -> Column:
-    return F.pmod(F.hash(key), SHARD_COUNT).alias("shard")
-
-
-@dataclass(frozen=True)
-class SortedTable:
-    """A Parquet table in one folder per hash shard of ``key``, each sorted by it across its files."""
-
-    spark: SparkSession
-    path: str
-    key: str
-    schema: str
-
-    def replace(self, rows: DataFrame, *then_by: str) -> None:
-        """Store ``rows``. The ranges also cover ``then_by``, so a frequent key is written by many tasks."""
-        order = ["shard", self.key, *then_by]
-        laid_out = rows.select("*", _shard_of(self.key)).repartitionByRange(*order).sortWithinPartitions(*order)
-        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("shard").parquet(self.path)
-
-    def exists(self) -> bool:
-        return is_complete(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        return self._scan().drop("shard")
-
-    def read_for(self, wanted: DataFrame) -> DataFrame:
-        """At least the rows whose key occurs in ``wanted``, from as little of the table as possible."""
-        keys = wanted.select(self.key, _shard_of(self.key)).distinct().take(_MAX_PUSHED_KEYS + 1)
-        if len(keys) > _MAX_PUSHED_KEYS:
-            return self.read()
-        in_shards = F.col("shard").isin(sorted({shard for _, shard in keys}))
-        return self._scan().where(in_shards & F.col(self.key).isin([key for key, _ in keys])).drop("shard")
-
-    def _scan(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"no complete index at {self.path}")
-        return self.spark.read.schema(f"{self.schema}, shard int").parquet(self.path)
+from paraloom.sources.sharded_table import ShardedTable
 
 
-def index_postings(paragraphs: DataFrame, with_positions: bool = True) -> DataFrame:
-    """``(word, label, positions, tfidf)`` and the paragraphs' further columns."""
+def index_postings(paragraphs: DataFrame, with_positions: bool = False) -> DataFrame:
+    """``(word, label, tfidf)``, the paragraphs' further columns, and the word's ``positions`` if asked for."""
     weighted = tfidf(paragraphs, with_positions=with_positions).withColumnRenamed("term", "word")
     return weighted.drop("length", "occurrences", "idf", "tf")
 
 
-def hits_from_index(postings: SortedTable, keywords: DataFrame, *extras: Column) -> DataFrame:
+def hits_from_index(postings: ShardedTable, keywords: Lookup, *extras: Column) -> DataFrame:
     """``(request_id, label, hit)`` from stored postings, with ``extras`` aggregated over the matching ones."""
-    asked = Lookup.measured(keywords)
     return (
-        asked.attach_to(postings.read_for(asked.frame), "word")
+        keywords.attach_to(postings.read_for(keywords.frame), "word")
         .groupBy("request_id", "label")
         .agg(F.sum(F.col("repeats") * F.col("tfidf")).alias("hit"), *extras)
         .where(F.col("hit") > 0)
@@ -77,22 +30,26 @@ class SearchIndex:
     """Postings by word and paragraphs by label: enough to serve result pages without the collection."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        posting_schema = "word string, label string, positions array<int>, tfidf double"
-        self.postings = SortedTable(spark, f"{path}/postings", "word", posting_schema)
-        self.paragraphs = SortedTable(spark, f"{path}/paragraphs", "label", "label string, words array<string>")
+        self.postings = ShardedTable(spark, f"{path}/postings", "word", "word string, label string, tfidf double")
+        self.paragraphs = ShardedTable(spark, f"{path}/paragraphs", "label", "label string, words array<string>")
 
     def build(self, paragraphs: DataFrame) -> None:
         paragraphs = paragraphs.select("label", "words")
-        self.postings.replace(index_postings(paragraphs), "label")
+        self.postings.replace(index_postings(paragraphs))
         self.paragraphs.replace(paragraphs)
 
     def first_page(self, keywords: DataFrame, page_size: int = 10, context: int = 3) -> DataFrame:
         """Each request's best hits with its ``total_hits`` and a ``snippet`` around the first keyword."""
-        hits = materialize(hits_from_index(self.postings, keywords, F.min(F.col("positions")[0]).alias("first")))
+        asked = Lookup.measured(keywords)
+        hits = materialize(hits_from_index(self.postings, asked))
         totals = hits.groupBy("request_id").agg(F.count("*").alias("total_hits"))
-        page = Lookup.measured(top_hits(hits, page_size).join(totals, "request_id"))
+        terms = asked.frame.groupBy("request_id").agg(F.collect_list("word").alias("terms"))
+        page = Lookup.measured(top_hits(hits, page_size).join(totals, "request_id").join(terms, "request_id"))
+        first = F.array_position(F.transform("words", lambda word: F.array_contains("terms", word)), True).cast("int")
         start = F.greatest(F.col("first") - context, F.lit(1))
-        snippet = F.slice("words", start, F.col("first") + context - start + 1)
-        return page.attach_to(self.paragraphs.read_for(page.frame), "label").select(
-            "request_id", "hit_rank", "label", "hit", "total_hits", snippet.alias("snippet")
+        return (
+            page.attach_to(self.paragraphs.read_for(page.frame), "label")
+            .withColumn("first", first)
+            .withColumn("snippet", F.slice("words", start, F.col("first") + context - start + 1))
+            .select("request_id", "hit_rank", "label", "hit", "total_hits", "snippet")
         )

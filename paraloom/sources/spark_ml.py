@@ -37,7 +37,7 @@ class SavedLda(NamedTuple):
     weights: DataFrame
     feature_count: int
     topic_count: int
-    paragraph_prior: float
+    paragraph_prior: list[float]
     word_prior: float
 
 
@@ -61,6 +61,6 @@ def read_lda(spark: SparkSession, path: str) -> SavedLda:
         spark.createDataFrame(weights),
         model.vocabSize(),
         topic_count,
-        float(np.mean(model.estimatedDocConcentration().toArray())),
+        model.estimatedDocConcentration().toArray().tolist(),
         model.getTopicConcentration() if model.isSet("topicConcentration") else default_word_prior,
     )

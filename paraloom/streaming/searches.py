@@ -11,23 +11,24 @@ from paraloom.operators.search import request_keywords
 from paraloom.operators.topic_search import best_per_topic_list
 from paraloom.runtime import materialize, spread
 from paraloom.sources.batch_tables import AppendTable
-from paraloom.sources.search_index import SortedTable, hits_from_index, index_postings
+from paraloom.sources.search_index import hits_from_index, index_postings
+from paraloom.sources.sharded_table import ShardedTable
 from paraloom.sources.tables import clean_paragraphs
 from paraloom.streaming.job import StreamJob
 
 
-def _topic_index(paragraphs: DataFrame, topics: DataFrame, path: str) -> SortedTable:
+def _topic_index(paragraphs: DataFrame, topics: DataFrame, path: str) -> ShardedTable:
     """Postings that carry their paragraph's topics, so that answering joins nothing large. Built only once."""
     schema = "word string, label string, tfidf double, topics array<int>"
-    index = SortedTable(paragraphs.sparkSession, path, "word", schema)
+    index = ShardedTable(paragraphs.sparkSession, path, "word", schema)
     if not index.exists():
-        postings = index_postings(paragraphs.join(topics, "label", "left"), with_positions=False)
-        index.replace(postings.where(F.isnotnull("topics")), "label")
+        postings = index_postings(paragraphs.join(topics, "label", "left"))
+        index.replace(postings.where(F.isnotnull("topics")))
     return index
 
 
-def _answer(requests: DataFrame, index: SortedTable) -> DataFrame:
-    hits = hits_from_index(index, request_keywords(requests), F.first("topics").alias("topics"))
+def _answer(requests: DataFrame, index: ShardedTable) -> DataFrame:
+    hits = hits_from_index(index, Lookup.measured(request_keywords(requests)), F.first("topics").alias("topics"))
     answers = (
         best_per_topic_list(hits)
         .groupBy("request_id")

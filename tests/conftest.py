@@ -10,6 +10,7 @@ from tests.support.tables import Tables
 
 def pytest_addoption(parser):
     parser.addoption("--tables", action="append", help="check the jobs on this folder of tables instead; repeatable")
+    parser.addoption("--every-job", action="store_true", help="try every job on empty tables and without broadcasts")
 
 
 def pytest_generate_tests(metafunc):
@@ -20,7 +21,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": 4,
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Shanghai",

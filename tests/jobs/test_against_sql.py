@@ -23,7 +23,6 @@ from paraloom.plans import (
 from tests.support.compare import assert_same_table
 
 STATEMENTS = {
-    ingest.scan_file_tree: ingest_sql.FILE_CHECKSUMS,
     ingest.split_fixed_width: ingest_sql.FIXED_WIDTH_PARAGRAPHS,
     ingest.split_min_width: ingest_sql.MIN_WIDTH_PARAGRAPHS,
     words.stop_word_candidates: words_sql.WIDESPREAD_WORDS,

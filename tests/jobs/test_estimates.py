@@ -34,7 +34,8 @@ def test_hit_counts(spark, tables):
     result = estimates.approx_hit_counts(spark, tables.folder)
     assert_columns(result, "request_id bigint, estimate bigint")
     requests = {request: set(terms or []) for request, _, terms in tables.rows("search_requests")}
-    exact = {key: sum(not terms.isdisjoint(words) for words in tables.archive.values()) for key, terms in requests.items()}
+    paragraphs = tables.archive.values()
+    exact = {key: sum(not terms.isdisjoint(words) for words in paragraphs) for key, terms in requests.items()}
     assert sorted(rows_of(result)) == [(key, pytest.approx(count, rel=0.05)) for key, count in sorted(exact.items())]
 
 

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from paraloom.plans import streams
 from paraloom.streaming.job import StreamJob
-from tests.jobs.test_training import older_paragraphs
 from tests.support.compare import assert_columns, assert_same_rows, rows_of
 from tests.support.plain_models import Lda, hashed, perplexity_ratio, tfidf, topic_list
 
@@ -18,7 +17,7 @@ def test_arriving_paragraphs_are_scored_with_the_frozen_idf(spark, tables):
     result = streams.stream_topic_scoring(spark, tables.folder)
     assert_columns(result, "label string, shares array<double>, topics array<int>")
     rows, model = rows_of(result), Lda(dict(tables.rows("topic_model")))
-    vectors = tfidf(hashed(tables.archive), frozen_at=hashed(older_paragraphs(tables)))
+    vectors = tfidf(hashed(tables.archive), frozen_at=hashed(tables.older_archive))
     expected = [(label, model.shares(vector)) for label, vector in vectors.items()]
     assert_same_rows([row[:2] for row in rows], expected, tolerance=1e-6)
     assert all(topics == topic_list(shares) for _, shares, topics in rows)

@@ -3,7 +3,6 @@
 import json
 import math
 from collections import Counter
-from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,11 +16,6 @@ from tests.support.compare import assert_columns, assert_same_rows, rows_of, wri
 from tests.support.plain_models import Lda, hashed, tfidf, topic_list
 
 
-def older_paragraphs(tables) -> dict[str, list[str]]:
-    times = dict(tables.rows("paragraph_words", "label", "fetched_at"))
-    return {label: words for label, words in tables.archive.items() if (times[label] or datetime.max) < datetime(2024, 3, 1)}
-
-
 def saved(folder, *columns: str) -> list[tuple]:
     return rows_of(pq.read_table(folder, columns=list(columns)))
 
@@ -68,7 +62,7 @@ def test_online_training_finds_the_themes(spark, themed_tables):
 def test_scores_follow_from_the_saved_model_and_the_older_paragraphs_idf(spark, tables, tmp_path):
     result = training.train_save_load_score(spark, tables.folder, str(tmp_path))
     assert_columns(result, "label string, trained_on boolean, shares array<double>, topics array<int>")
-    rows, older = rows_of(result), hashed(older_paragraphs(tables))
+    rows, older = rows_of(result), hashed(tables.older_archive)
     model = Lda(dict(saved(tmp_path / "lda-model", "bucket_no", "weights")))
     assert model.row_of.keys() == {term for terms in older.values() for term in terms}
     vectors = tfidf(hashed(tables.archive), frozen_at=older)
@@ -114,7 +108,7 @@ def test_topic_counts_are_compared_on_held_out_words(spark, tables, tmp_path):
         "topic_count int, train_paragraphs bigint, test_paragraphs bigint, scored_words bigint, baseline double,"
         " perplexity double, chosen boolean",
     )
-    older = older_paragraphs(tables)
+    older = tables.older_archive
     counts = Counter(word for words in older.values() for word in words)
     newer = [words for label, words in tables.archive.items() if label not in older]
     logs = [math.log(counts[word] / counts.total()) for words in newer for word in words[1::2] if word in counts]

@@ -3,7 +3,9 @@
 import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,7 +43,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted(rows, key=lambda row: repr(_exact_part(row))) for rows in (actual, expected))
     differences = [pair for pair in zip(actual, expected) if not _is_close(*pair, tolerance)]
-    assert not differences, f"{len(differences)} rows differ; the first is\n{differences[0][0]}, not\n{differences[0][1]}"
+    assert not differences, "{} rows differ; the first is\n{}, not\n{}".format(len(differences), *differences[0])
     assert len(actual) == len(expected)
 
 
@@ -54,6 +56,12 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(actual, rows_of(expected))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def written_lines(folder: Path) -> list[str]:
     return [line for part in sorted(folder.rglob("part-*")) for line in part.read_text("utf-8").split("\n")[:-1]]
 

@@ -5,6 +5,7 @@ All of it is made up for the tests, including the deliberately damaged and misla
 
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import cycle
 
 from tests.support.plain_models import bucket
 
@@ -138,17 +139,20 @@ _TERM_LISTS = [
 ]
 _REQUESTS = [(number, _TIMES[number % len(_TIMES)], terms) for number, terms in enumerate(_TERM_LISTS)]
 
+
+def _weights(word: str) -> list[float]:
+    return [(40.0 if (topic < 5) == (word in _NATURE) else 1.1) * _random.randint(1, 3) for topic in range(10)]
+
+
 ROWS = {
     "html_files": [(path, path[0], day(-len(path)) if raw else None, raw) for path, raw in _FILES.items()],
     "file_changes": _CHANGES + _CHANGES[:3],
     "pages": [(number, raw and raw.decode("utf-8", "replace")) for number, raw in enumerate(_FILES.values())],
     "documents": list(enumerate([*_BODIES, *["The de\tUND the,the_x " * 20] * 2, "\x01 the " + "- " * 120 + "und"])),
     "plain_texts": [(f"{'ab'[at % 2]}/{at}.txt", "ab"[at % 2], body) for at, body in enumerate(_BODIES + _BODIES[-3:])],
-    "paragraph_words": [
-        (label, label[0], _TIMES[at % len(_TIMES)], words) for at, (label, words) in enumerate(zip(_LABELS, _WORD_LISTS))
-    ],
+    "paragraph_words": [(label, label[0], *rest) for label, *rest in zip(_LABELS, cycle(_TIMES), _WORD_LISTS)],
     "topic_mixes": [
-        *((label, _SHARES[at % len(_SHARES)]) for at, label in enumerate([*_LABELS[5:], "z/only here/1", "z/only here/2"])),
+        *zip([*_LABELS[5:], "z/only here/1", "z/only here/2"], cycle(_SHARES)),
         (_LABELS[0], [0, 0, 0, 0, 0, 0, 0, 0, 0, 0.9]),
         (_LABELS[1], [1.0] * 9 + [0]),
     ],
@@ -166,10 +170,7 @@ ROWS = {
         ("a/f/4", 1, "stone", 0.0),
     ],
     "saved_vocabulary": list(zip(["stone", "retired", "river", "中文", "book", "山水"], [7, 2**40, 0, 3, 12, 5])),
-    "topic_model": [
-        (bucket(word), [(40.0 if (topic < 5) == (word in _NATURE) else 1.1) * _random.randint(1, 3) for topic in range(10)])
-        for word in [*_NATURE, *_SCHOOL[:-1], "often", "retired", "é"]
-    ],
+    "topic_model": [(bucket(word), _weights(word)) for word in [*_NATURE, *_SCHOOL[:-1], "often", "retired", "\u00e9"]],
     "lexicon": [(entry,) for entry in ["山水", " 山水\t", "山水画", "天地", "大学", "学生", "大学生", "中文", "中", "", "t恤"]],
     "stop_words": [(entry,) for entry in ["THE", " the ", "的", "学生", "don't", " "]],
     "keyword_lines": [(line,) for line in ["ＲＩＶＥＲ  山水天地", "", "river the missing", TWIN, "river the missing"]],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 from pathlib import Path
 
@@ -77,3 +78,9 @@ class Tables:
         """The usable words of the archived paragraphs that have any, by label."""
         listed = self.rows("paragraph_words", "label", "words")
         return {label: kept for label, words in listed if (kept := [word for word in words or [] if word])}
+
+    @cached_property
+    def older_archive(self) -> dict[str, list[str]]:
+        """The part of ``archive`` that was fetched before March 2024, on which models are trained."""
+        times, cutoff = dict(self.rows("paragraph_words", "label", "fetched_at")), datetime(2024, 3, 1)
+        return {label: words for label, words in self.archive.items() if times[label] and times[label] < cutoff}
