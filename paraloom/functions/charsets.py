@@ -11,7 +11,7 @@ HONOURED_CHARSETS = (
     *(f"ISO-8859-{part}" for part in (*range(1, 11), *range(13, 17))),
     *(f"WINDOWS-{page}" for page in range(1250, 1259)),
 )
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def charset_to_use(declared: Column, default: str) -> Column:

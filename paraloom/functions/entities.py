@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paraloom.functions.arrays import let
 
 _TOKEN = "[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+;?)?"
-_REPLACEMENT = "�"
+_REPLACEMENT = "\ufffd"
 
 # The oldest names are valid without their semicolon, even at the start of a longer word.
 _BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)

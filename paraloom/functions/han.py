@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterable
 from itertools import groupby
 from typing import NamedTuple
 
-HAN = "[一-鿿]"
-_RUNS = re.compile(f"({HAN}+)|([^\\W_一-鿿]+)")
+HAN = "[\u4e00-\u9fff]"
+_RUNS = re.compile(f"({HAN}+)|([^\\W_\u4e00-\u9fff]+)")
 _UNBROKEN = re.compile(r"[^\W_]+")
 
 # Numerals, and the common measure words and units that form one word with a numeral before them.

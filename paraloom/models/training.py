@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 
 # Topics need a few passes to leave their random start, and gain little during these.
 _MIN_EM_PASSES = 4
+# This many paragraphs are enough to find rough topics, from which a much larger collection starts.
+WARM_UP_PARAGRAPHS = 40_000
+_WARM_UP_TASKS = 8
 # Online update n moves the topics by a share of (n + delay)^-decay.
 _ONLINE_DELAY = 4
 _ONLINE_DECAY = 0.51
@@ -81,12 +84,20 @@ def _fit_em(matrix: TermMatrix, start: TermVectors, base: TermVectors, runs: Seq
 def train_side_by_side(
     paragraphs: DataFrame, features: FeatureOptions, frequencies: TermFrequencies, runs: Sequence[TrainingOptions]
 ) -> TermVectors:
-    """The weights of several models, laid out by ``topic_spans``. They share every pass over the paragraphs."""
+    """The weights of several models, laid out by ``topic_spans``. They share every pass over the paragraphs.
+
+    From a random start, most passes go into finding the rough topics. A large collection therefore takes its start
+    from a warm-up on a sample. The fit itself always runs over all paragraphs until it has converged.
+    """
     if any(run.optimizer != "em" for run in runs):
         raise ValueError("only the em optimizer can train models side by side")
     smoothing = np.repeat([run.word_prior - 1 for run in runs], [run.topic_count for run in runs])
     start = _random_topics(frequencies, runs)
     base = start.map(lambda rows: np.broadcast_to(smoothing, rows.shape), start.width)
+    if frequencies.paragraph_count > 4 * WARM_UP_PARAGRAPHS:
+        some = paragraphs.sample(WARM_UP_PARAGRAPHS / frequencies.paragraph_count, runs[0].seed)
+        with weighted_matrix(some.repartition(_WARM_UP_TASKS, "label"), features, frequencies).cached() as matrix:
+            start = _fit_em(matrix, start, base, runs)
     with weighted_matrix(paragraphs, features, frequencies).cached() as matrix:
         return _fit_em(matrix, start, base, runs)
 
@@ -99,10 +110,12 @@ def _with_variational_counts(matrix: TermMatrix, weights: TermVectors, prior: fl
     )
 
 
-def _online_update(batch: TermMatrix, weights: TermVectors, options: TrainingOptions, rate: float) -> TermVectors:
-    width, word_prior, scale = options.topic_count, options.word_prior, options.batch_count
+def _online_update(
+    batch: TermMatrix, batch_count: int, weights: TermVectors, options: TrainingOptions, rate: float
+) -> TermVectors:
+    width, word_prior = options.topic_count, options.word_prior
     return _with_variational_counts(batch, weights, options.paragraph_prior, ROUGH).map(
-        lambda rows: (1 - rate) * rows[:, :width] + rate * (word_prior + scale * rows[:, width:]), width
+        lambda rows: (1 - rate) * rows[:, :width] + rate * (word_prior + batch_count * rows[:, width:]), width
     )
 
 
@@ -114,18 +127,17 @@ def _fit_online(
     The paragraphs are dealt into batch folders once, so that an update reads its own batch and nothing else.
     """
     spark, folder = paragraphs.sparkSession, scratch_folder(paragraphs.sparkSession)
-    batch = F.pmod(F.xxhash64("label", F.lit(options.seed)), options.batch_count)
-    dealt = paragraphs.select("words", batch.alias("batch"))
+    batch_count, updates = options.online_schedule(frequencies.paragraph_count)
+    dealt = paragraphs.select("words", F.pmod(F.xxhash64("label", F.lit(options.seed)), batch_count).alias("batch"))
     dealt.write.partitionBy("batch").parquet(folder)
     stored, scales = spark.read.schema(dealt.schema).parquet(folder), term_scales(frequencies, features)
     matrices = (
         TermMatrix.of_frequencies(stored.where(F.col("batch") == number), features).scaled_by(scales)
-        for number in range(options.batch_count)
+        for number in range(batch_count)
     )
     weights = _random_topics(frequencies, [options])
-    updates = min(options.max_iterations, options.batch_count * options.epochs)
     for done, matrix in enumerate(islice(cycle(matrices), updates)):
-        weights = _online_update(matrix, weights, options, rate=(done + _ONLINE_DELAY) ** -_ONLINE_DECAY)
+        weights = _online_update(matrix, batch_count, weights, options, rate=(done + _ONLINE_DELAY) ** -_ONLINE_DECAY)
     return weights
 
 

@@ -34,7 +34,7 @@ def decode_pages(files: DataFrame, default_charset: str = "UTF-8") -> DataFrame:
         .withColumn("charset_used", charsets.charset_to_use(F.col("charset"), default_charset))
         .withColumn("html", charsets.decode_bytes(F.col("raw_bytes"), F.col("charset_used")))
         .withColumn("html", charsets.without_byte_order_mark(F.col("html")))
-        .withColumn("damaged", F.coalesce(F.col("html").contains("�"), F.lit(False)))
+        .withColumn("damaged", F.coalesce(F.col("html").contains("\ufffd"), F.lit(False)))
     )
 
 

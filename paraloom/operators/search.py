@@ -6,7 +6,7 @@ with the matches, not with the collection.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,12 @@ class Matches:
         found = tally.where(F.isnotnull("word")).select("label", "length", "word", "occurrences", term.alias("term"))
         return cls(asked, found, features, totals["paragraphs"], totals["words"])
 
+    def as_exact(self) -> Matches:
+        """The matches under exact features. Those under any features include them, so nothing is read again."""
+        keywords = Lookup.measured(self.keywords.frame.withColumn("term", F.col("word")))
+        postings = keywords.attach_to(self.postings.withColumn("term", F.col("word")), "term", "left_semi")
+        return replace(self, keywords=keywords, postings=postings, features=EXACT_TFIDF)
+
     def known_keywords(self) -> Lookup:
         """The keywords that some paragraph holds, with the ``df`` of their term."""
         known, holders = self.keywords.frame, F.count("*")
@@ -206,3 +212,22 @@ def collision_hits(requests: DataFrame, matches: Matches) -> DataFrame:
         .withColumn("unknown_terms", or_empty(F.col("unknown_terms")))
         .withColumn("false_hits", F.col("bucket_hits") - F.col("word_hits"))
     )
+
+
+def ranking_agreement(exact_hits: DataFrame, hashed_hits: DataFrame, count: int) -> DataFrame:
+    """Per request, the sizes of both first pages of ``count`` hits, their overlap, and whether their best agree."""
+    exact, hashed = (
+        top_hits(hits, count).select("request_id", "label", F.col("hit_rank").alias(name))
+        for name, hits in (("exact", exact_hits), ("hashed", hashed_hits))
+    )
+    both_ranks = F.col("exact") + F.col("hashed")
+    return (
+        exact.join(hashed, ["request_id", "label"], "full")
+        .groupBy("request_id")
+        .agg(
+            F.count("exact").alias("exact_hits"),
+            F.count("hashed").alias("hashed_hits"),
+            F.count(both_ranks).alias("shared_hits"),
+            (F.count_if(both_ranks == 2) > 0).alias("same_best"),
+        )
+    )

@@ -8,7 +8,9 @@ from dataclasses import dataclass, field
 
 # Characters at which a paragraph may end once it has its minimum width.
 STOP_CHARACTERS = " 。\r\n!！?？"
-BUCKET_COUNT = 1 << 18
+# The number of hash buckets that stored models use.
+BUCKET_COUNT = 262_144
+# A paragraph belongs to the topics whose share of it is above this.
 TOPIC_THRESHOLD = 0.1
 # Stands for the whole collection in reports by site.
 ALL_SITES = "(all)"
@@ -96,8 +98,8 @@ class TrainingOptions:
     """How a topic model is fitted.
 
     ``em`` passes over all paragraphs until a pass gains less than ``tolerance`` in log likelihood per unit of
-    weight. ``online`` deals them into ``batch_count`` batches and goes through these ``epochs`` times, one update
-    per batch. Neither makes more than ``max_iterations`` updates.
+    weight. ``online`` deals them into at least ``min_batches`` batches of about ``batch_size`` and makes one update
+    per batch, going through them again only to reach ``min_updates``. Neither exceeds ``max_iterations`` updates.
     """
 
     topic_count: int = 10
@@ -106,16 +108,17 @@ class TrainingOptions:
     paragraph_prior: float = 6.0
     word_prior: float = 1.1
     tolerance: float = 0.002
-    batch_count: int = 8
-    epochs: int = 3
+    batch_size: int = 100_000
+    min_batches: int = 8
+    min_updates: int = 24
     seed: int = 0
 
     def __post_init__(self) -> None:
         require(self.optimizer in ("em", "online"), f"optimizer must be 'em' or 'online': {self.optimizer!r}")
         require(self.topic_count >= 2, f"topic count must be at least 2: {self.topic_count}")
         require(
-            min(self.max_iterations, self.batch_count, self.epochs) >= 1,
-            "iterations, batches and epochs must be at least 1",
+            min(self.max_iterations, self.batch_size, self.min_batches, self.min_updates) >= 1,
+            "iterations, batch size, batches and updates must be at least 1",
         )
         floor = 1 if self.optimizer == "em" else 0
         require(
@@ -123,6 +126,11 @@ class TrainingOptions:
             f"the {self.optimizer} optimizer needs priors above {floor}",
         )
 
+    def online_schedule(self, paragraph_count: int) -> tuple[int, int]:
+        """The numbers of batches and of updates. Every batch is used, so a huge collection gets larger batches."""
+        batches = min(max(self.min_batches, paragraph_count // self.batch_size), self.max_iterations)
+        return batches, min(max(batches, self.min_updates), self.max_iterations)
+
 
 # Plain counts give a paragraph far less weight than TF-IDF does, so they need a weaker prior.
 COUNT_TRAINING = TrainingOptions(paragraph_prior=1.3)

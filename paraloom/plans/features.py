@@ -15,7 +15,7 @@ from paraloom.runtime import output_folder
 from paraloom.sources.search_index import index_postings
 from paraloom.sources.sharded_table import ShardedTable
 from paraloom.sources.sinks import write_report, write_table
-from paraloom.sources.tables import read_paragraphs, read_table
+from paraloom.sources.tables import read_paragraphs, read_spread_paragraphs, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def tfidf_weighted_vectors(spark: SparkSession, data_dir: str, output_root: str
 
 def inverted_index(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Each word's paragraphs with positions, best first, as read back from ``inverted-index/``."""
-    postings = index_postings(read_paragraphs(spark, data_dir), with_positions=True)
+    postings = index_postings(read_spread_paragraphs(spark, data_dir), with_positions=True)
     schema = "word string, label string, positions array<int>, tfidf double, posting_no bigint"
     index = ShardedTable(spark, f"{output_folder(spark, output_root)}/inverted-index", "word", schema)
     index.replace(number_rows(postings, ["word"], best_first("tfidf", "label"), "posting_no"), "posting_no")
@@ -78,4 +78,4 @@ def inverted_index(spark: SparkSession, data_dir: str, output_root: str | None =
 
 def file_key_words(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each file's most telling words, by TF-IDF summed over its paragraphs."""
-    return features.key_words_by_file(read_paragraphs(spark, data_dir), count)
+    return features.key_words_by_file(read_spread_paragraphs(spark, data_dir), count)

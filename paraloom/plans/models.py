@@ -21,6 +21,14 @@ def model_topic_words(
     return publish_topic_words(model, paragraphs, output_folder(spark, output_root), count, as_text)
 
 
+def model_distinctive_words(
+    spark: SparkSession, data_dir: str, count: int = 10, distinctness: float = 0.4
+) -> DataFrame:
+    """Each stored topic's top words with those common to all topics discounted, so that people can tell them apart."""
+    model, paragraphs = read_stored_model(spark, data_dir), read_paragraphs(spark, data_dir)
+    return diagnostics.top_terms_with_words(model, paragraphs, count, distinctness)
+
+
 def model_infer_topics(spark: SparkSession, data_dir: str, threshold: float = TOPIC_THRESHOLD) -> DataFrame:
     """Every archived paragraph's topic shares and topics under the stored model."""
     paragraphs = read_paragraphs(spark, data_dir)

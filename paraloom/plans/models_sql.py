@@ -2,23 +2,29 @@
 
 from paraloom.plans.shared_sql import ARCHIVE, BUCKETS
 
-TOP_BUCKETS = """
+_TOP_BUCKETS_BY = """
 masses AS (
-    SELECT bucket_no AS bucket, unnest(weights) AS mass, generate_subscripts(weights, 1)::INT - 1 AS topic
+    SELECT bucket_no AS bucket, unnest(weights) AS mass, generate_subscripts(weights, 1)::INT - 1 AS topic,
+           list_sum(weights) AS overall
     FROM topic_model
 ),
 top AS (
-    SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY mass DESC, bucket)::INT AS term_rank, bucket,
+    SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY {} DESC, bucket)::INT AS term_rank, bucket,
            mass / sum(mass) OVER (PARTITION BY topic) AS probability
     FROM masses QUALIFY term_rank <= 10
 )"""
+TOP_BUCKETS = _TOP_BUCKETS_BY.format("mass")
+DISTINCTIVE_BUCKETS = _TOP_BUCKETS_BY.format("mass / pow(overall, 0.4)")
 
-TOPIC_WORDS = f"""
-WITH {ARCHIVE}, {BUCKETS}, {TOP_BUCKETS},
+_WITH_THEIR_WORDS = """
 named AS (SELECT bucket, list(word ORDER BY word) AS words FROM buckets GROUP BY bucket)
 SELECT top.*, coalesce(words, []) AS words FROM top LEFT JOIN named USING (bucket)
 """
 
+TOPIC_WORDS = f"WITH {ARCHIVE}, {BUCKETS}, {TOP_BUCKETS}, {_WITH_THEIR_WORDS}"
+
+DISTINCTIVE_WORDS = f"WITH {ARCHIVE}, {BUCKETS}, {DISTINCTIVE_BUCKETS}, {_WITH_THEIR_WORDS}"
+
 TOPIC_COHERENCE = f"""
 WITH {ARCHIVE}, {BUCKETS}, {TOP_BUCKETS},
 holders AS (SELECT topic, term_rank, list(label) AS labels FROM top JOIN bucket_counts USING (bucket) GROUP BY ALL),

@@ -10,6 +10,7 @@ from paraloom.models.similarity import closest_paragraphs
 from paraloom.operators import feedback, search, topic_search
 from paraloom.operators.pages import split_paragraphs
 from paraloom.operators.search import Matches
+from paraloom.operators.spelling import spelling_suggestions
 from paraloom.options import EXACT_TFIDF, HASHED_TFIDF, TOPIC_THRESHOLD, FeatureOptions, SplitRule
 from paraloom.runtime import materialize, output_folder, small_frame
 from paraloom.sources.search_index import SearchIndex
@@ -86,6 +87,17 @@ def search_hash_false_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.collision_hits(requests, _matches(spark, data_dir, HASHED_TFIDF))
 
 
+def search_mode_agreement(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """How far each request's first page under hashed features agrees with that under exact ones, to choose a mode."""
+    hashed = _matches(spark, data_dir, HASHED_TFIDF)
+    return search.ranking_agreement(hashed.as_exact().hits(), hashed.hits(), count)
+
+
+def search_spelling(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Similar known words for each requested term that no paragraph holds, and that a search would just ignore."""
+    return spelling_suggestions(read_paragraphs(spark, data_dir), _keywords(spark, data_dir), count)
+
+
 def search_feedback_words(spark: SparkSession, data_dir: str, hit_count: int = 10, word_count: int = 5) -> DataFrame:
     """Further keywords for each request, taken from its best hits."""
     return feedback.feedback_words(read_paragraphs(spark, data_dir), _keywords(spark, data_dir), hit_count, word_count)

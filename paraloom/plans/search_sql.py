@@ -105,6 +105,14 @@ FROM requests LEFT JOIN missing USING (request_id)
 LEFT JOIN by_word USING (request_id) LEFT JOIN by_bucket USING (request_id)
 """
 
+MODE_AGREEMENT = f"""
+SELECT request_id, count(a.hit) AS exact_hits, count(b.hit) AS hashed_hits, count(a.hit * b.hit) AS shared_hits,
+       count(*) FILTER (a.hit_rank = 1 AND b.hit_rank = 1) > 0 AS same_best
+FROM (FROM ({EXACT_HITS}) WHERE hit_rank <= 10) a
+FULL JOIN (FROM ({HASHED_HITS}) WHERE hit_rank <= 10) b USING (request_id, label)
+GROUP BY request_id
+"""
+
 FEEDBACK_WORDS = f"""
 WITH {ARCHIVE_HITS},
 scores AS (

@@ -25,7 +25,7 @@ from paraloom.options import (
 )
 from paraloom.runtime import output_folder, small_frame
 from paraloom.sources.sinks import write_table
-from paraloom.sources.tables import read_paragraphs
+from paraloom.sources.tables import read_spread_paragraphs
 
 TRAINING_CUTOFF = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -34,7 +34,7 @@ def train_topics_em(
     spark: SparkSession, data_dir: str, output_root: str | None = None, options: TrainingOptions = TrainingOptions()
 ) -> DataFrame:
     """Each bucket's probabilities in topics fitted to the hashed TF-IDF. Writes ``lda-model/`` and ``model-fit/``."""
-    root, paragraphs = output_folder(spark, output_root), read_paragraphs(spark, data_dir)
+    root, paragraphs = output_folder(spark, output_root), read_spread_paragraphs(spark, data_dir)
     model = train_topic_model(paragraphs, HASHED_TFIDF, options).save(model_folder(root))
     publish_fit(model, paragraphs, root)
     return model.with_probabilities().select(F.col("term").alias("bucket"), "probabilities")
@@ -44,7 +44,7 @@ def train_topics_online(
     spark: SparkSession, data_dir: str, output_root: str | None = None, options: TrainingOptions = ONLINE_TRAINING
 ) -> DataFrame:
     """Fit topics over the exact vocabulary batch by batch, and save them with it to ``lda-model/``."""
-    model = train_topic_model(read_paragraphs(spark, data_dir), FeatureOptions(bucket_count=None), options)
+    model = train_topic_model(read_spread_paragraphs(spark, data_dir), FeatureOptions(bucket_count=None), options)
     saved = model.save(model_folder(output_folder(spark, output_root)))
     return saved.with_probabilities().select(F.col("term").alias("word"), "probabilities")
 
@@ -59,7 +59,7 @@ def train_save_load_score(
 ) -> DataFrame:
     """Train on the paragraphs fetched before ``cutoff``, save to ``lda-model/``, and score all with the loaded copy."""
     folder = model_folder(output_folder(spark, output_root))
-    paragraphs = read_paragraphs(spark, data_dir, "fetched_at").select(
+    paragraphs = read_spread_paragraphs(spark, data_dir, "fetched_at").select(
         "label", is_before(F.col("fetched_at"), cutoff).alias("trained_on"), "words"
     )
     train_topic_model(paragraphs.where("trained_on"), HASHED_TFIDF, options).save(folder)
@@ -70,7 +70,7 @@ def refine_stored_model(
     spark: SparkSession, data_dir: str, output_root: str | None = None, passes: int = 5
 ) -> DataFrame:
     """Train the stored model further on the archive, into ``refined-model/``. Resumes from ``refinement/``."""
-    root, paragraphs = output_folder(spark, output_root), read_paragraphs(spark, data_dir)
+    root, paragraphs = output_folder(spark, output_root), read_spread_paragraphs(spark, data_dir)
     refined = refine_topic_model(read_stored_model(spark, data_dir), paragraphs, passes, f"{root}/refinement")
     return refined.save(f"{root}/refined-model").table.select(F.col("term").alias("bucket"), "weights")
 
@@ -84,7 +84,7 @@ def choose_topic_count(
     options: TrainingOptions = COUNT_TRAINING,
 ) -> DataFrame:
     """Compare numbers of topics by perplexity on paragraphs from ``cutoff`` on. Saves the best to ``lda-model/``."""
-    paragraphs, is_old = read_paragraphs(spark, data_dir, "fetched_at"), is_before(F.col("fetched_at"), cutoff)
+    paragraphs, is_old = read_spread_paragraphs(spark, data_dir, "fetched_at"), is_before(F.col("fetched_at"), cutoff)
     train, test = paragraphs.where(is_old), paragraphs.where(~is_old)
     report, best = selection.compare_topic_counts(train, test, topic_counts, options)
     best.save(model_folder(output_folder(spark, output_root)))
@@ -99,14 +99,14 @@ def topic_stability(
     options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
     """One model's topics, each with how closely models from other random starts find it again."""
-    return selection.compare_random_starts(read_paragraphs(spark, data_dir), options, starts, min_similarity)
+    return selection.compare_random_starts(read_spread_paragraphs(spark, data_dir), options, starts, min_similarity)
 
 
 def cluster_paragraphs(
     spark: SparkSession, data_dir: str, output_root: str | None = None, count: int = 10
 ) -> DataFrame:
     """Each paragraph's single cluster by wording. Saves the centres with their words to ``cluster-centres/``."""
-    clustering = cluster_by_cosine(read_paragraphs(spark, data_dir), count)
+    clustering = cluster_by_cosine(read_spread_paragraphs(spark, data_dir), count)
     write_table(clustering.centres, f"{output_folder(spark, output_root)}/cluster-centres")
     return clustering.members
 
@@ -115,7 +115,7 @@ def latent_semantic_axes(
     spark: SparkSession, data_dir: str, output_root: str | None = None, count: int = 10
 ) -> DataFrame:
     """The strength of the TF-IDF matrix's main axes. Writes ``word-loadings/`` and ``paragraph-coordinates/``."""
-    root, axes = output_folder(spark, output_root), main_axes(read_paragraphs(spark, data_dir), count)
+    root, axes = output_folder(spark, output_root), main_axes(read_spread_paragraphs(spark, data_dir), count)
     write_table(axes.loadings, f"{root}/word-loadings")
     write_table(axes.coordinates, f"{root}/paragraph-coordinates")
     rows = [(number, value, value**2 / axes.row_count) for number, value in enumerate(axes.singular_values, start=1)]

@@ -10,7 +10,7 @@ from paraloom.operators.lexicon_learning import learn_lexicon, weigh_entries
 from paraloom.operators.search import Matches, typed_keywords
 from paraloom.runtime import materialize, output_folder
 from paraloom.sources.sinks import write_text_lines
-from paraloom.sources.tables import read_paragraphs, read_segmenter, read_table
+from paraloom.sources.tables import read_paragraphs, read_segmenter, read_spread_paragraphs, read_table
 
 
 def segment_smart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,4 @@ def stop_word_candidates(spark: SparkSession, data_dir: str, min_percent: int =
 
 def collocations(spark: SparkSession, data_dir: str, min_occurrences: int = 5) -> DataFrame:
     """Adjacent word pairs of the archive and how strongly they stick together, as candidate compound terms."""
-    return word_statistics.adjacent_pairs(read_paragraphs(spark, data_dir), min_occurrences)
+    return word_statistics.adjacent_pairs(read_spread_paragraphs(spark, data_dir), min_occurrences)

@@ -30,13 +30,7 @@ SCHEMAS = {
 }
 
 # Tables whose rows are costly to work on, with the unique key by which a small one is spread over the cores.
-_SPREAD_KEYS = {
-    "html_files": "file_path",
-    "pages": "page_id",
-    "documents": "doc_id",
-    "plain_texts": "file_path",
-    "paragraph_words": "label",
-}
+_SPREAD_KEYS = {"html_files": "file_path", "pages": "page_id", "documents": "doc_id", "plain_texts": "file_path"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,5 +62,10 @@ def read_paragraphs(spark: SparkSession, data_dir: str, *extra_columns: str) ->
     return clean_paragraphs(read_table(spark, data_dir, "paragraph_words")).select("label", *extra_columns, "words")
 
 
+def read_spread_paragraphs(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
+    """``read_paragraphs`` for work that is costly enough to deal a small archive out to all cores first."""
+    return spread(read_paragraphs(spark, data_dir, *extra_columns), "label")
+
+
 def read_segmenter(spark: SparkSession, data_dir: str) -> Segmenter:
     return Segmenter.from_lists(read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "stop_words"))

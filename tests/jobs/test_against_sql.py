@@ -45,6 +45,7 @@ STATEMENTS = {
     search.search_files: search_sql.RANKED_FILES,
     search.search_top_from_index: search_sql.FIRST_RESULT_PAGES,
     search.search_hash_false_hits: search_sql.FALSE_HITS,
+    search.search_mode_agreement: search_sql.MODE_AGREEMENT,
     search.search_feedback_words: search_sql.FEEDBACK_WORDS,
     search.search_more_like_best: search_sql.SIMILAR_TO_BEST_HIT,
     search.search_best_per_topic_list: search_sql.BEST_PER_TOPIC_LIST,
@@ -59,6 +60,7 @@ STATEMENTS = {
     topics.file_topic_profiles: topics_sql.FILE_PROFILES,
     topics.topic_sections: topics_sql.SECTIONS,
     models.model_topic_words: models_sql.TOPIC_WORDS,
+    models.model_distinctive_words: models_sql.DISTINCTIVE_WORDS,
     models.model_topic_coherence: models_sql.TOPIC_COHERENCE,
     models.model_coverage_drift: models_sql.WEEKLY_COVERAGE,
     updates.merge_file_changes: updates_sql.MERGED_FILES,

@@ -47,6 +47,17 @@ def test_em_finds_the_themes(spark, themed_tables):
     assert_themes_found(probabilities, hashed(themed_tables.archive))
 
 
+def test_em_after_a_warm_up_still_fits_every_paragraph(spark, themed_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("paraloom.models.training.WARM_UP_PARAGRAPHS", 600)
+    probabilities = dict(rows_of(training.train_topics_em(spark, themed_tables.folder, str(tmp_path))))
+    assert_themes_found(probabilities, hashed(themed_tables.archive))
+    masses = Counter()
+    for vector in tfidf(hashed(themed_tables.archive)).values():
+        masses.update(vector)
+    weights = saved(tmp_path / "lda-model", "bucket_no", "weights")
+    assert_same_rows([(term, sum(weight - 0.1 for weight in row)) for term, row in weights], masses.items())
+
+
 def test_online_training_saves_its_vocabulary(spark, tables, tmp_path):
     result = training.train_topics_online(spark, tables.folder, str(tmp_path))
     assert_columns(result, "word string, probabilities array<double>")

@@ -3,8 +3,9 @@
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby, pairwise
+from os.path import commonprefix
 
-from paraloom.plans import words
+from paraloom.plans import search, words
 from tests.support import plain_text
 from tests.support.compare import assert_columns, assert_same_rows, rows_of, written_lines
 from tests.support.plain_models import bucket
@@ -39,6 +40,27 @@ def test_keyword_terms(spark, tables):
     assert_same_rows(result, [(word, repeats, bucket(word), df[word]) for word, repeats in typed.items() if df[word]])
 
 
+def edits_between(left: str, right: str) -> int:
+    """The edit distance if it is 0 or 1, and some larger number otherwise."""
+    for _ in range(2):
+        shared = len(commonprefix([left, right]))
+        left, right = left[shared:][::-1], right[shared:][::-1]
+    return max(len(left), len(right))
+
+
+def test_spelling_suggestions_equal_a_comparison_with_every_word(spark, tables):
+    df = Counter(word for paragraph in tables.archive.values() for word in set(paragraph))
+    requests = dict(tables.rows("search_requests", "request_id", "terms"))
+    unknown = Counter(term for terms in requests.values() for term in set(terms or []) if term and term not in df)
+    expected = []
+    for term, askers in unknown.items():
+        ranked = sorted((edits_between(plain_text.fold(term), word), -df[word], word) for word in df)
+        close = [(word, edits, df[word]) for edits, _, word in ranked[:3] if edits <= 1]
+        expected += [(term, askers, *row, rank) for rank, row in enumerate(close, start=1)]
+    assert expected
+    assert_same_rows(search.search_spelling(spark, tables.folder), expected)
+
+
 def test_lexicon_candidates_are_counted_and_written(spark, tables, tmp_path):
     known, sightings = tables.dictionary.entries | tables.dictionary.stop_words, defaultdict(list)
     for path, site, body in tables.rows("plain_texts"):

@@ -23,9 +23,9 @@ def test_visible_text(spark):
         "a<script>if (1<2) '</p>'</script >b<style>p>b{}</style>c": "abc",
         "<a href='x>y' title=\"it's\">z</a>": "z",
         "&amp;lt; &lt;p&gt; &am<i></i>p;": "&lt; <p> &amp;",
-        "&#0;&#xD800;&#99999999999;&#x20000;&#128;": "���\U00020000€",
+        "&#0;&#xD800;&#99999999999;&#x20000;&#128;": "\ufffd\ufffd\ufffd\U00020000€",
         "&notit; &notin; &nosuch; & &#;": "¬it; ∉ &nosuch; & &#;",
-        " \t1 <2 \r\n&nbsp;　 ": "1 <2 \xa0　",
+        " \t1 <2 \r\n&nbsp;\u3000 ": "1 <2 \xa0\u3000",
         "cut<!-- off": "cut",
         "cut<script>off": "cut",
         'cut<a href="off': "cut",
@@ -63,4 +63,4 @@ def test_the_default_charset_applies_only_where_none_is_declared(spark):
     declared = '<meta charset="utf-8">中文'
     files = small_frame(spark, [("中文".encode("gbk"),), (declared.encode(),), (b"\xd6",)], "raw_bytes binary")
     decoded = decode_pages(files, "gbk").select("charset_used", "html", "damaged")
-    assert rows_of(decoded) == [("GBK", "中文", False), ("UTF-8", declared, False), ("GBK", "�", True)]
+    assert rows_of(decoded) == [("GBK", "中文", False), ("UTF-8", declared, False), ("GBK", "\ufffd", True)]

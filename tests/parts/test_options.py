@@ -43,3 +43,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_online_training_goes_through_a_large_collection_only_once():
+    schedules = [TrainingOptions().online_schedule(count) for count in (0, 1_000, 5_000_000, 10**12)]
+    assert schedules == [(8, 24), (8, 24), (50, 50), (100, 100)]

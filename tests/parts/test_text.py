@@ -28,7 +28,7 @@ def test_splitting_equals_a_walk_over_the_characters(spark, stop_characters):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("山水天", min_size=1, max_size=4), max_size=12), st.text("山水天地a1_ ́", max_size=30))
+@given(st.lists(st.text("山水天", min_size=1, max_size=4), max_size=12), st.text("山水天地a1_ \u0301", max_size=30))
 def test_readings_equal_a_search_for_every_entry(entries, text):
     lexicon, dictionary = han.Lexicon.of((entry, 1.0, False) for entry in entries), plain_text.Dictionary(entries, [])
     smart = han.smart_words(text, lexicon)

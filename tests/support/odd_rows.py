@@ -31,7 +31,7 @@ def _first_collision() -> tuple[str, str]:
 # Two words that fall into the same one of the default buckets.
 TWIN, OTHER_TWIN = _first_collision()
 _NATURE, _SCHOOL = ["山水", "天地", "river", "stone", "rain", TWIN], ["大学", "学生", "中文", "book", "chalk", OTHER_TWIN]
-_STRANGE = ["Book", " book", "é", "é", "￮", "\U00020000", "the", "x" * 300, " ", "a,b", "a\nb"]
+_STRANGE = ["Book", " book", "é", "e\u0301", "￮", "\U00020000", "the", "x" * 300, " ", "a,b", "a\nb"]
 
 
 def _prose(theme: list[str], sentences: int) -> str:
@@ -56,7 +56,7 @@ _FILES = {
         b'<meta http-equiv="content-type" content="charset=gbk"><a title="a>b">ri<!-- x -->v</a>er'
     ),
     "b/entities.html": b"&amp;lt; &#20013;&#x6587; &nbsp;a&copy b &unknown; 1 < 2 &#128512; &#150;",
-    "b/table.html": page("<table><tr><td>rain<td>book</table><div>x<span>y</span>z<img alt='no'> 　</div>"),
+    "b/table.html": page("<table><tr><td>rain<td>book</table><div>x<span>y</span>z<img alt='no'> \u3000</div>"),
     "b/gap.html": page(f"<p>{'river ' * 17}{'-' * 120} {'the ' * 30}{'-' * 120} stone</p>"),
     "b/cut off.html": "<p>山水天地".encode()[:-1],
     "b/plain.txt": b"no tags,\r\n\tjust   rain",
@@ -89,9 +89,9 @@ _BODIES = [
     "",
     " \t\r\n\x01",
     "。！？...",
-    "大学生中文的山水画，ＲＩＶＥＲ_Stone é x²½ don't THE",
+    "大学生中文的山水画，ＲＩＶＥＲ_Stone e\u0301 x²½ don't THE",
     "甲乙丙大学甲乙丙，甲乙的丁戊",
-    "甲乙丙 天地丁戊​己 \U00020000\U0001f600 a　",
+    "甲乙丙 天地丁戊\u200b己 \U00020000\U0001f600\u00a0a\u3000",
     "x" * 99 + "。" + "y" * 130 + "。z" + " " * 250 + "\U00020000" * 150 + "\ttab. end",
     _prose(_NATURE + _SCHOOL, 30),
 ]
@@ -136,6 +136,7 @@ _TERM_LISTS = [
     [None, ""],
     [],
     None,
+    ["RIVER", "rver", "rivr", "riverr", "rvier", "ook", "xbook", "大生", "学", "ＢＯＯＫ"],
 ]
 _REQUESTS = [(number, _TIMES[number % len(_TIMES)], terms) for number, terms in enumerate(_TERM_LISTS)]
 

@@ -87,7 +87,7 @@ def declared_charset(raw: bytes | None) -> tuple[str | None, str]:
 def decode(raw: bytes | None) -> tuple[str, str | None]:
     name = (declared_charset(raw)[0] or "").upper()
     name = name if name in KNOWN_CHARSETS else "UTF-8"
-    return name, None if raw is None else raw.decode(name, "replace").removeprefix("﻿")
+    return name, None if raw is None else raw.decode(name, "replace").removeprefix("\ufeff")
 
 
 def split(text: str, width: int, stop_characters: str = "") -> list[str]:
@@ -113,9 +113,12 @@ def kind_of(character: str) -> str:
     return "letters" if unicodedata.category(character)[0] in "LN" else "gap"
 
 
+def fold(text: str | None) -> str:
+    return "".join(chr(ord(c) - 0xFEE0) if "！" <= c <= "～" else c for c in text or "").lower()
+
+
 def runs(text: str | None) -> list[tuple[str, str]]:
-    folded = "".join(chr(ord(c) - 0xFEE0) if "！" <= c <= "～" else c for c in text or "").lower()
-    return [(kind, "".join(run)) for kind, run in groupby(folded, kind_of) if kind != "gap"]
+    return [(kind, "".join(run)) for kind, run in groupby(fold(text), kind_of) if kind != "gap"]
 
 
 class Dictionary:
