@@ -26,7 +26,7 @@ def model_distinctive_words(
 ) -> DataFrame:
     """Each stored topic's top words with those common to all topics discounted, so that people can tell them apart."""
     model, paragraphs = read_stored_model(spark, data_dir), read_paragraphs(spark, data_dir)
-    return diagnostics.top_terms_with_words(model, paragraphs, count, distinctness)
+    return diagnostics.top_terms_with_words(model, paragraphs, count, distinctness).withColumnRenamed("term", "bucket")
 
 
 def model_infer_topics(spark: SparkSession, data_dir: str, threshold: float = TOPIC_THRESHOLD) -> DataFrame:

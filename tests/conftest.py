@@ -22,6 +22,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:MaxNewSize=400m -XX:GCTimeRatio=4",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": 4,
         # No result may depend on the session's time zone.
