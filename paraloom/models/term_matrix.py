@@ -23,7 +23,7 @@ from paraloom.models.blocks import Block, count_blocks, relative_rows, stored_bl
 from paraloom.models.term_vectors import ReplicatedVectors, TermVectors, locate
 from paraloom.operators.features import TermFrequencies
 from paraloom.options import FeatureOptions
-from paraloom.runtime import materialize
+from paraloom.runtime import materialize, shuffle_partitions
 
 # A kernel gets a block and one row of numbers for each of its terms. Terms without a vector are left out of both.
 Kernel = Callable[[Block, np.ndarray], Any]
@@ -62,7 +62,7 @@ class TermMatrix:
             F.struct(*paragraphs.drop("words").columns).alias("paragraph"),
             terms_of(F.col("words"), features).alias("terms"),
         )
-        counts = cls(source, count_blocks, source.dtypes[0][1], "bigint" if features.hashed else "string")
+        counts = cls(source, count_blocks, source.dtypes[0][1], features.term_type)
         return counts.map_blocks(relative_rows) if features.relative else counts
 
     def map_blocks(self, function: Callable[[Block], Block]) -> TermMatrix:
@@ -93,9 +93,13 @@ class TermMatrix:
         return replace(self, source=numbered, read=stored_blocks)
 
     @contextmanager
-    def cached(self) -> Iterator[TermMatrix]:
+    def cached_for(self, vectors: TermVectors) -> Iterator[TermMatrix]:
         """The stored matrix, held on the executors for many passes. Lost blocks come back from the checkpoint."""
         matrix = self.stored()
+        if not isinstance(vectors, ReplicatedVectors):
+            # Laid out for the join once, the blocks stay where they are, and a pass shuffles only the vectors.
+            by_block = matrix.source.repartition(shuffle_partitions(self.source.sparkSession), "block")
+            matrix = replace(matrix, source=by_block.sortWithinPartitions("block"))
         matrix.source.persist()
         try:
             yield matrix

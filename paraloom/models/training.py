@@ -72,12 +72,13 @@ def _em_pass(
 def _fit_em(matrix: TermMatrix, start: TermVectors, base: TermVectors, runs: Sequence[TrainingOptions]) -> TermVectors:
     """Expectation maximisation: a topic's next weights are its expected term counts on top of ``base``."""
     weights, previous = start, np.full(len(runs), -np.inf)
-    for done in range(1, min(run.max_iterations for run in runs) + 1):
-        weights, fit = _em_pass(matrix, weights, base, runs)
-        logger.info("pass %d: log likelihood per unit of weight %s", done, fit)
-        if done >= _MIN_EM_PASSES and (np.abs(fit - previous) < [run.tolerance for run in runs]).all():
-            break
-        previous = fit
+    with matrix.cached_for(start) as cached:
+        for done in range(1, min(run.max_iterations for run in runs) + 1):
+            weights, fit = _em_pass(cached, weights, base, runs)
+            logger.info("pass %d: log likelihood per unit of weight %s", done, fit)
+            if done >= _MIN_EM_PASSES and (np.abs(fit - previous) < [run.tolerance for run in runs]).all():
+                break
+            previous = fit
     return weights
 
 
@@ -96,10 +97,9 @@ def train_side_by_side(
     base = start.map(lambda rows: np.broadcast_to(smoothing, rows.shape), start.width)
     if frequencies.paragraph_count > 4 * WARM_UP_PARAGRAPHS:
         some = paragraphs.sample(WARM_UP_PARAGRAPHS / frequencies.paragraph_count, runs[0].seed)
-        with weighted_matrix(some.repartition(_WARM_UP_TASKS, "label"), features, frequencies).cached() as matrix:
-            start = _fit_em(matrix, start, base, runs)
-    with weighted_matrix(paragraphs, features, frequencies).cached() as matrix:
-        return _fit_em(matrix, start, base, runs)
+        warm_up = weighted_matrix(some.repartition(_WARM_UP_TASKS, "label"), features, frequencies)
+        start = _fit_em(warm_up, start, base, runs)
+    return _fit_em(weighted_matrix(paragraphs, features, frequencies), start, base, runs)
 
 
 def _with_variational_counts(matrix: TermMatrix, weights: TermVectors, prior: float, effort: Effort) -> TermVectors:
@@ -170,8 +170,7 @@ def learn_more(model: TopicModel, paragraphs: DataFrame, options: TrainingOption
     prior_and_noise = F.concat("weights", random_numbers(F.col("term"), _topic_seeds([options])))
     both = TermVectors.of(model.table.select("term", prior_and_noise.alias("vector")), 2 * width)
     start = both.map(lambda rows: rows[:, :width] * (0.5 + rows[:, width:]), width)
-    with TermMatrix.of_frequencies(paragraphs, model.features).cached() as matrix:
-        weights = _fit_em(matrix, start, both.columns(0, width), [options])
+    weights = _fit_em(TermMatrix.of_frequencies(paragraphs, model.features), start, both.columns(0, width), [options])
     # Every occurrence is split among the topics, so a word's added weights sum to its count in the batch.
     added = F.aggregate(F.zip_with("vector", "weights", lambda new, old: new - old), F.lit(0.0), lambda a, b: a + b)
     table = model.table.join(weights.to_frame(), "term").withColumns(
@@ -197,7 +196,7 @@ def refine_topic_model(model: TopicModel, paragraphs: DataFrame, passes: int, pr
     latest = TopicModel.load(spark, folders[done - 1], model.features) if done else replace(model, table=start)
     if done < passes:
         weights = TermVectors.of(latest.table.withColumnRenamed("weights", "vector"), width)
-        with weighted_matrix(paragraphs, model.features, frequencies).cached() as matrix:
+        with weighted_matrix(paragraphs, model.features, frequencies).cached_for(weights) as matrix:
             for folder in folders[done:]:
                 counted = _with_variational_counts(matrix, weights, model.paragraph_prior, SOLVED)
                 weights = counted.map(lambda rows: word_prior + rows[:, width:], width)

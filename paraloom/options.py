@@ -87,6 +87,10 @@ class FeatureOptions:
     def hashed(self) -> bool:
         return self.bucket_count is not None
 
+    @property
+    def term_type(self) -> str:
+        return "bigint" if self.hashed else "string"
+
 
 HASHED_TFIDF = FeatureOptions()
 EXACT_TFIDF = FeatureOptions(bucket_count=None, relative=True)

@@ -6,13 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paraloom.functions.terms import best_first
 from paraloom.models.term_matrix import sparse_vectors
 from paraloom.operators import features, vocabulary
-from paraloom.operators.ranking import number_rows
 from paraloom.options import BUCKET_COUNT, FeatureOptions
 from paraloom.runtime import output_folder
-from paraloom.sources.search_index import index_postings
+from paraloom.sources.search_index import numbered_postings
 from paraloom.sources.sharded_table import ShardedTable
 from paraloom.sources.sinks import write_report, write_table
 from paraloom.sources.tables import read_paragraphs, read_spread_paragraphs, read_table
@@ -69,10 +67,9 @@ def tfidf_weighted_vectors(spark: SparkSession, data_dir: str, output_root: str
 
 def inverted_index(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Each word's paragraphs with positions, best first, as read back from ``inverted-index/``."""
-    postings = index_postings(read_spread_paragraphs(spark, data_dir), with_positions=True)
     schema = "word string, label string, positions array<int>, tfidf double, posting_no bigint"
     index = ShardedTable(spark, f"{output_folder(spark, output_root)}/inverted-index", "word", schema)
-    index.replace(number_rows(postings, ["word"], best_first("tfidf", "label"), "posting_no"), "posting_no")
+    index.replace_clustered(numbered_postings(read_spread_paragraphs(spark, data_dir)), "posting_no")
     return index.read()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.paraloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -34,7 +35,14 @@ def build_session(master: str | None = None, settings: dict[str, Any] | None = N
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("paraloom").config(map=defaults | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and not spark.conf.get(_PARTITIONS_SETTING, None):
+        spark.conf.set(_PARTITIONS_SETTING, core_count(spark))
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -47,7 +55,7 @@ def core_count(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,7 +63,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="paraloom-"))
     return context.getCheckpointDir()
@@ -91,9 +99,7 @@ def spread(source: DataFrame, key: str) -> DataFrame:
     A few small files can hold a single row group each, which would leave the costly per-row work to a few tasks.
     """
     cores = core_count(source.sparkSession)
-    if len(source.inputFiles()) >= cores or source.rdd.getNumPartitions() >= 2 * cores:
-        return source
-    return source.repartition(cores, key)
+    return source if source.rdd.getNumPartitions() >= 2 * cores else source.repartition(cores, key)
 
 
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

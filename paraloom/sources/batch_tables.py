@@ -6,6 +6,7 @@ anywhere and resumes therefore neither loses nor doubles rows.
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from paraloom.operators.joins import Lookup
 from paraloom.runtime import small_frame
-from paraloom.sources.folders import child_names, is_complete
+from paraloom.sources.folders import child_names, folder_bytes, is_complete
 from paraloom.sources.sinks import read_json_lines, write_json_lines
 
 
@@ -52,8 +53,9 @@ class AppendTable:
 class UpsertTable:
     """A Parquet table in which a batch replaces all earlier rows of the keys that it mentions.
 
-    A batch writes only its own rows. Every ``snapshot_interval``-th writes the whole table instead, so a reader
-    never merges more folders than that; folders before the last snapshot are no longer needed.
+    A batch writes only its own rows, and a reader merges them. Every ``snapshot_interval`` batches the merged table
+    is written to ``snapshots/``, but only if the batches since the last snapshot have reached half its size. So
+    rewriting costs in proportion to the changes, however large the table is. Older folders are then no longer read.
     """
 
     spark: SparkSession
@@ -63,39 +65,47 @@ class UpsertTable:
     snapshot_interval: int = 20
 
     def next_batch(self) -> int:
-        return max(finished_batches(self.spark, self.path), default=-1) + 1
+        return max(self._folders(), default=-1) + 1
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        rows = rows.select(self._columns())
+        self._write(rows, self.path, batch)
         if batch and batch % self.snapshot_interval == 0:
-            changed = Lookup.measured(rows)
-            rows = changed.frame.unionByName(changed.attach_to(self.read(before=batch), self.key, "left_anti"))
-        numbered = rows.withColumn("_batch", F.lit(batch).cast("long"))
-        numbered.write.mode("overwrite").parquet(batch_folder(self.path, batch))
+            base, *changes = (folder_bytes(self.spark, folder) for folder in self._folders().values())
+            if 2 * sum(changes) > base:
+                self._write(self.read(), self._snapshots, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch."""
-        batches = self._since_snapshot(before)
-        rows = self._scan(batches)
-        if len(batches) > 1:
-            newest = Lookup.measured(self._scan(batches[1:]).groupBy(self.key).agg(F.max("_batch").alias("_newest")))
+        folders = list(self._folders(before).values())
+        rows = self._scan(folders)
+        if len(folders) > 1:
+            newest = Lookup.measured(self._scan(folders[1:]).groupBy(self.key).agg(F.max("_batch").alias("_newest")))
             rows = newest.attach_to(rows, self.key, "left").where(F.col("_batch") == F.coalesce("_newest", "_batch"))
-        return rows.select(self._columns())
+        return rows.select(self._columns)
 
     def read_unmerged(self) -> DataFrame:
         """The current rows among some replaced ones, which is cheaper where those do no harm."""
-        return self._scan(self._since_snapshot()).select(self._columns())
+        return self._scan(list(self._folders().values())).select(self._columns)
 
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}/snapshots"
+
+    @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _since_snapshot(self, before: int | None = None) -> list[int]:
-        batches = finished_batches(self.spark, self.path, before)
-        snapshot = max((number for number in batches if number % self.snapshot_interval == 0), default=0)
-        return [number for number in batches if number >= snapshot]
+    def _folders(self, before: int | None = None) -> dict[int, str]:
+        """The last snapshot, if any, and the batches after it, by ascending number."""
+        snapshot = max(finished_batches(self.spark, self._snapshots, before), default=-1)
+        base = {snapshot: batch_folder(self._snapshots, snapshot)} if snapshot >= 0 else {}
+        later = (number for number in finished_batches(self.spark, self.path, before) if number > snapshot)
+        return base | {number: batch_folder(self.path, number) for number in later}
+
+    def _write(self, rows: DataFrame, parent: str, batch: int) -> None:
+        numbered = rows.select(*self._columns, F.lit(batch).cast("long").alias("_batch"))
+        numbered.write.mode("overwrite").parquet(batch_folder(parent, batch))
 
-    def _scan(self, batches: list[int]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, _batch bigint"
-        if not batches:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(batch_folder(self.path, number) for number in batches))
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)

@@ -29,3 +29,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(located):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(located)]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()

@@ -1,19 +1,41 @@
 """A stored inverted index, laid out so that a search reads only the parts that hold its words."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paraloom.operators.features import tfidf
+from paraloom.functions.terms import best_first
+from paraloom.operators.features import TermFrequencies, tfidf
 from paraloom.operators.joins import Lookup
+from paraloom.operators.ranking import number_rows
 from paraloom.operators.search import top_hits
-from paraloom.runtime import materialize
+from paraloom.options import EXACT_TFIDF
+from paraloom.runtime import materialize, shuffle_partitions
 from paraloom.sources.sharded_table import ShardedTable
 
 
-def index_postings(paragraphs: DataFrame, with_positions: bool = False) -> DataFrame:
-    """``(word, label, tfidf)``, the paragraphs' further columns, and the word's ``positions`` if asked for."""
-    weighted = tfidf(paragraphs, with_positions=with_positions).withColumnRenamed("term", "word")
-    return weighted.drop("length", "occurrences", "idf", "tf")
+def index_postings(paragraphs: DataFrame) -> DataFrame:
+    """``(word, label, tfidf)`` and the paragraphs' further columns."""
+    return tfidf(paragraphs).withColumnRenamed("term", "word").drop("length", "occurrences", "idf", "tf")
+
+
+def numbered_postings(paragraphs: DataFrame) -> DataFrame:
+    """``(word, label, positions, tfidf, posting_no)`` with each word's rows numbered best first, partitioned by word.
+
+    A window numbers the ordinary words. Only those that would fill half a task by themselves get a range sort.
+    """
+    frequencies, order = TermFrequencies.of(paragraphs, EXACT_TFIDF), best_first("tfidf", "label")
+    weighted = tfidf(paragraphs, frequencies=frequencies, with_positions=True)
+    postings = weighted.select(F.col("term").alias("word"), "label", "positions", "tfidf")
+    in_word = F.row_number().over(Window.partitionBy("word").orderBy(*order)).cast("long")
+
+    is_hot = F.col("df") > frequencies.posting_count / (2 * shuffle_partitions(paragraphs.sparkSession))
+    hot_words = Lookup.measured(frequencies.terms.frame.where(is_hot).select(F.col("term").alias("word")))
+    if not hot_words.size_bytes:
+        return postings.withColumn("posting_no", in_word)
+    postings = materialize(postings)
+    ordinary = hot_words.attach_to(postings, "word", "left_anti").withColumn("posting_no", in_word)
+    hot = number_rows(hot_words.attach_to(postings, "word", "left_semi"), ["word"], order, "posting_no")
+    return ordinary.unionByName(hot)
 
 
 def hits_from_index(postings: ShardedTable, keywords: Lookup, *extras: Column) -> DataFrame:

@@ -25,16 +25,16 @@ class ShardedTable:
     key: str
     schema: str
 
-    def replace(self, rows: DataFrame, *then_by: str) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` after a single shuffle. Rebalancing splits the shard of a hot key over many tasks."""
+        self.replace_clustered(rows.hint("rebalance", self.key))
+
+    def replace_clustered(self, rows: DataFrame, *then_by: str) -> None:
+        """Store ``rows`` without a shuffle. Unless they are partitioned by the key, that makes many small files."""
         count = shuffle_partitions(self.spark)
-        laid_out = (
-            rows.hint("rebalance", self.key)
-            .withColumns({"shards": F.lit(count), "shard": self._shard(count)})
-            .sortWithinPartitions("shards", "shard", self.key, *then_by)
-        )
-        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("shards", "shard").parquet(self.path)
+        sharded = rows.withColumns({"shards": F.lit(count), "shard": self._shard(count)})
+        writer = sharded.sortWithinPartitions("shards", "shard", self.key, *then_by).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy("shards", "shard").parquet(self.path)
 
     def exists(self) -> bool:
         return is_complete(self.spark, self.path)

@@ -5,9 +5,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from paraloom.models.term_matrix import TermMatrix, term_scales
+from paraloom.operators.features import TermFrequencies
 from paraloom.operators.joins import Lookup, salted_join
 from paraloom.operators.ranking import number_rows, top_rows
+from paraloom.options import WORD_COUNTS
 from paraloom.runtime import BROADCAST_LIMIT_SETTING, small_frame
+from paraloom.sources.tables import read_paragraphs
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 ROW_COUNT = 30_000
@@ -58,3 +62,14 @@ def test_numbering_spreads_the_hot_group(rows):
 def test_top_rows_for_small_and_large_limits(rows, count):
     top = top_rows(rows, ["key"], [F.desc("score"), F.col("id")], count, "rank")
     assert_same_rows(top, [row for row in numbered_by_sorting(rows) if row[-1] <= count])
+
+
+def test_cached_blocks_are_not_shuffled_again_for_a_joined_model(spark, odd_tables, nothing_is_small):
+    paragraphs = read_paragraphs(spark, odd_tables.folder)
+    vectors = term_scales(TermFrequencies.of(paragraphs, WORD_COUNTS), WORD_COUNTS)
+    with TermMatrix.of_frequencies(paragraphs, WORD_COUNTS).cached_for(vectors) as matrix:
+        matrix.source.count()
+        lengths = matrix.per_paragraph(vectors, lambda block, ones: {"sum": block.times(ones)[:, 0]}, "sum double")
+        above_the_cache = plan_of(lengths).split("InMemoryRelation")[0]
+        assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+        assert_same_rows(lengths, [(label, float(len(words))) for label, words in odd_tables.archive.items()])

@@ -47,11 +47,20 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
         expected = [row for row in before if row[0] not in keys] + rows
         assert_same_rows(table.read(), expected)
 
+    assert not any("batch=00000002" in path for path in table.read_unmerged().inputFiles())
     (tmp_path / "batch=00000004" / "_SUCCESS").unlink()
     assert table.next_batch() == 4
     assert_same_rows(table.read(), before)
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id", "id bigint", snapshot_interval=1)
+    for batch, size in enumerate([50_000, 1, 1, 40_000]):
+        assert not (tmp_path / "snapshots").exists()
+        table.upsert(spark.range(size), batch)
+    assert table.read_unmerged().count() == 50_000
+
+
 def test_a_sharded_table_reads_only_the_shards_of_the_wanted_keys(spark, settings, tmp_path):
     rows = [(f"it's\\ 中{number % 50}", number) for number in range(200)]
     table = ShardedTable(spark, str(tmp_path / "table"), "word", "word string, number int")
