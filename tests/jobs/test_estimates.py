@@ -46,13 +46,14 @@ def assert_near_neighbours(result, tables) -> None:
     for label, *rest in sorted(rows_of(result)):
         found[label].append(rest)
     assert found.keys() == shares.keys()
-    count = min(5, len(shares) - 1)
+    count, squares = min(5, len(shares) - 1), np.square(points).sum(axis=1)
     for label, rows in found.items():
         ranks, neighbours, distances = map(list, zip(*rows))
         assert ranks == list(range(1, count + 1)) and len({label, *neighbours}) == count + 1
         assert distances == sorted(distances)
         assert distances == pytest.approx([np.linalg.norm(shares[label] - shares[other]) for other in neighbours])
-        exact = np.sort(np.linalg.norm(points - shares[label], axis=1))[1 : count + 1]
+        closest = np.argpartition(squares - points @ (2 * shares[label]), count)[: count + 1]
+        exact = np.sort(np.linalg.norm(points[closest] - shares[label], axis=1))[1:]
         near += list(distances <= 0.01 + 1.25 * exact)
     assert np.mean(near) >= 0.9
 
