@@ -2,6 +2,7 @@
 
 import pytest
 
+from paraloom.operators.topic_reports import sections
 from paraloom.plans import (
     features,
     features_sql,
@@ -20,6 +21,7 @@ from paraloom.plans import (
     words,
     words_sql,
 )
+from paraloom.sources.tables import read_table
 from tests.support.compare import assert_same_table
 
 STATEMENTS = {
@@ -74,3 +76,12 @@ STATEMENTS = {
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_equals_its_statement(spark, tables, job):
     assert_same_table(job(spark, tables.folder), tables.sql(STATEMENTS[job]))
+
+
+@pytest.mark.parametrize("stretch", [1, 3])
+def test_sections_continue_across_stretches_of_ordinals(spark, tables_with, stretch):
+    topics = [0, 0, 0, 0, 1, 1, 0, None, None, None, None, 1]
+    shares = [None if topic is None else [1.0 - topic, float(topic)] for topic in topics]
+    tables = tables_with(topic_mixes=[(f"s/f/{2 * at + 1}", row) for at, row in enumerate(shares)])
+    result = sections(read_table(spark, tables.folder, "topic_mixes"), stretch=stretch)
+    assert_same_table(result, tables.sql(topics_sql.SECTIONS))

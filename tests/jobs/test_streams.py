@@ -1,5 +1,6 @@
 """Streaming jobs give the right final result, also when they are stopped halfway."""
 
+import shutil
 from collections import Counter
 from dataclasses import replace
 
@@ -8,6 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paraloom.plans import streams
+from paraloom.streaming.collection import word_frequency_job
+from paraloom.streaming.feeds import watch_folder
 from paraloom.streaming.job import StreamJob
 from tests.support.compare import assert_columns, assert_same_rows, rows_of
 from tests.support.plain_models import Lda, hashed, perplexity_ratio, tfidf, topic_list
@@ -39,6 +42,15 @@ def test_learning_finds_the_themes(spark, themed_tables):
     assert perplexity_ratio(counts, topics) <= 0.75
 
 
+def test_files_that_arrive_in_a_watched_folder_are_added(spark, tables_with, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = word_frequency_job(watch_folder(spark, str(inbox), "paragraph_words", 5), str(tmp_path / "out"))
+    for number, words, counts in ((1, ["a", "b", "a"], {"a": 2, "b": 1}), (2, ["b"], {"a": 2, "b": 2})):
+        delivery = tables_with(paragraph_words=[(f"s/f/{number}", "s", None, words)])
+        shutil.copy(delivery.path("paragraph_words"), inbox / f"{number}.parquet")
+        assert_same_rows(job.catch_up().select("word", "occurrences"), counts.items())
+
+
 @pytest.mark.parametrize(
     "job",
     [
