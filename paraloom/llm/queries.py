@@ -14,9 +14,12 @@ from paraloom.llm.chat_format import ChatTemplate, format_conversations
 from paraloom.llm.embedding_dedup import near_duplicate_vectors
 from paraloom.llm.exact_search import quantize, top_inner_products
 from paraloom.llm.line_dedup import drop_common_lines
+from paraloom.llm.packing import cut_pieces, pack_pieces
 from paraloom.llm.sharding import assign_shards
 from paraloom.llm.simhash_dedup import near_duplicate_groups
 from paraloom.llm.substring_dedup import remove_repeated_passages
+from paraloom.llm.toxicity import ToxicityModel, train_toxicity_model
+from paraloom.llm.word_tokenizer import WordTokenizer
 from paraloom.runtime import spread
 from paraloom.sources.tables import table_path
 
@@ -26,7 +29,10 @@ SIMHASH_DISTANCE, SHINGLE_WORDS = 3, 3
 QUANTIZER_SCALE, QUERY_EVERY, NEIGHBOURS = 64, 20, 20
 MIN_COSINE = 0.98
 SHARDS = 8
+SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 2
+TOXIC_FROM = 0.3
 BYTE_VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,6 +90,23 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``documents`` in pieces that fit a sequence, each with the ``ids_crc32`` of its ``ids``."""
+    tokenizer = WordTokenizer.from_file(_tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir))
+    return cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``documents`` lies in the packed sequences, with a checksum in place of its ids."""
+    packed = pack_pieces(document_pieces(documents, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The layout of all documents in sequences of 4096 tokens."""
+    return packing_layout(_texts(spark, data_dir), tokenizer_dir)
+
+
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per embedding: its near duplicates under the same label, its group, and whether it is the one to keep."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE, group_column="label")
@@ -102,6 +125,23 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(manifest, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model trained on the labelled documents, except the quarter that is held out to judge it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity_model(_texts(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out from training, its toxicity score, and the verdict."""
+    score = toxicity_model(spark, data_dir).score(F.col("text"))
+    scored = _texts(spark, data_dir).select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def chat_read_back(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format ``turns``, and digest what the result alone says: the turns, and the text under the loss mask."""
     read_back = format_conversations(turns, template).select(
