@@ -1,9 +1,9 @@
 """Groups near-duplicate embeddings with spherical-cap filters.
 
 A *filter* is a random direction, and a vector passes it if it lies in the cap around it. Near vectors pass many of
-the same filters and others almost none. The directions form a random product code (Becker et al., "New Directions
+the same filters and others almost none. The directions form random product codes (Becker et al., "New Directions
 in Nearest Neighbor Searching with Applications to Lattice Sieving", 2016): each joins one codeword from every
-section of the space. A vector can therefore list all filters that it passes, among a billion, from a few thousand
+section of the space. A vector can therefore list all filters that it passes, among billions, from some thousand
 inner products. Vectors are joined on their filters, and each filter verifies its pairs exactly.
 
 Equal vectors are merged first, and a vector travels only to filters that another one passes too. Pairs never leave
@@ -37,45 +37,49 @@ _VECTORS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class CapFilters:
-    """A product code of ``codewords ** sections`` directions. That number should not be far below a group's rows.
+    """Independent product ``codes`` of ``codewords ** sections`` directions, which should not be far below the rows.
 
-    The caps are so high that a random vector passes ``per_vector`` filters on average. A vector that would pass
-    fewer has its caps widened until it passes that many. With the defaults, a pair whose cosine is exactly 0.98 is
-    missed less than once in a thousand, and closer pairs far more rarely. Lower thresholds need more filters.
+    The caps are so high that a random vector passes ``per_code`` filters of each code on average. A vector that would
+    pass fewer has its caps widened until it passes that many. With the defaults, one code misses a pair whose cosine
+    is exactly 0.98 once in 20 times, so all four do once in 160,000. Lower thresholds need more codes.
     """
 
+    codes: int = 4
     sections: int = 3
     codewords: int = 1024
-    per_vector: int = 24
+    per_code: int = 8
     seed: int = 0
 
     def __post_init__(self):
-        if self.sections < 1 or not 1 <= self.per_vector <= self.codewords:
-            raise ValueError("sections must be positive, and per_vector must lie between 1 and codewords")
+        if min(self.codes, self.sections) < 1 or not 1 <= self.per_code <= self.codewords:
+            raise ValueError("codes and sections must be positive, and per_code must lie between 1 and codewords")
+
+    def for_width(self, width: int) -> list[ProductCode]:
+        return [ProductCode(self, width, number) for number in range(self.codes)]
 
 
 class ProductCode:
-    """The filter directions for vectors of one width."""
+    """One code's directions for vectors of one width. The numbers of its filters begin with its own."""
 
-    def __init__(self, filters: CapFilters, width: int):
-        random = np.random.default_rng([filters.seed, width])
+    def __init__(self, filters: CapFilters, width: int, number: int):
+        random = np.random.default_rng([filters.seed, width, number])
         section_width = max(_LEAST_SECTION_WIDTH, math.ceil(width / filters.sections))
         # A random isometry spreads any vector, even a sparse or short one, evenly over the sections.
         isometry, _ = np.linalg.qr(random.standard_normal((filters.sections * section_width, width)))
         codewords = random.standard_normal((filters.sections, section_width, filters.codewords))
-        self.filters = filters
+        self.filters, self.number = filters, number
         self.to_sections = isometry.reshape(filters.sections, section_width, width).transpose(0, 2, 1)
         self.codewords = codewords / np.linalg.norm(codewords, axis=1, keepdims=True) / math.sqrt(filters.sections)
-        self.cap_height = _cap_height(len(isometry), filters.per_vector / filters.codewords**filters.sections)
+        self.cap_height = _cap_height(len(isometry), filters.per_code / filters.codewords**filters.sections)
 
     def list_decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a row of ``units`` and the number of a filter that it passes, by row."""
         scores = units @ self.to_sections @ self.codewords
         tops = scores.max(axis=2, keepdims=True)
-        heights = np.minimum(self.cap_height, _highest_sums(scores, self.filters.per_vector).min(axis=1)) - 1e-12
+        heights = np.minimum(self.cap_height, _highest_sums(scores, self.filters.per_code).min(axis=1)) - 1e-12
         # A filter passes if its codewords together fall short of their sections' best by no more than this.
         allowance = tops.sum(axis=0).ravel() - heights
-        rows, codes, spare = np.arange(len(units)), np.zeros(len(units), np.int64), allowance
+        rows, numbers, spare = np.arange(len(units)), np.full(len(units), self.number), allowance
         for shortfalls in tops - scores:
             viable_rows, viable = np.nonzero(shortfalls <= allowance[:, None])
             counts = np.bincount(viable_rows, minlength=len(units))
@@ -83,8 +87,8 @@ class ProductCode:
             spare = spare[prefix] - shortfalls[rows[prefix], codeword]
             passes = spare >= 0
             rows, spare = rows[prefix[passes]], spare[passes]
-            codes = codes[prefix[passes]] * self.filters.codewords + codeword[passes]
-        return rows, codes
+            numbers = numbers[prefix[passes]] * self.filters.codewords + codeword[passes]
+        return rows, numbers
 
 
 def _cap_height(dimensions: int, share: float) -> float:
@@ -167,20 +171,21 @@ def _buckets(filters: CapFilters) -> Column:
     """One bucket for each filter that the row's vector passes, apart for each group and width."""
 
     def passed_filters(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        code_for = cache(partial(ProductCode, filters))
+        codes_for = cache(filters.for_width)
         for column in columns:
             for start in range(0, len(column), _VECTORS_AT_ONCE):
                 vectors = column.slice(start, _VECTORS_AT_ONCE)
                 widths, decoded = list_lengths(vectors), []
                 for width in np.unique(widths).tolist():
                     chosen = np.flatnonzero(widths == width)
-                    rows, codes = code_for(width).list_decode(_units(as_matrix(vectors.take(chosen), width)))
-                    decoded.append(np.stack([chosen[rows], codes]))
-                rows, codes = np.hstack(decoded)
-                yield lists_of(codes[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows)))
-
-    codes = F.arrow_udf(passed_filters, "array<bigint>")("vector")
-    return F.transform(codes, lambda code: F.xxhash64(code, F.size("vector"), "group"))
+                    units = _units(as_matrix(vectors.take(chosen), width))
+                    passed = (code.list_decode(units) for code in codes_for(width))
+                    decoded += [np.stack([chosen[rows], numbers]) for rows, numbers in passed]
+                rows, numbers = np.hstack(decoded)
+                yield lists_of(numbers[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows)))
+
+    numbers = F.arrow_udf(passed_filters, "array<bigint>")("vector")
+    return F.transform(numbers, lambda number: F.xxhash64(number, F.size("vector"), "group"))
 
 
 def _verified_links(points: DataFrame, min_cosine: float, stripe_rows: int) -> DataFrame:
