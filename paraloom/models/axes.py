@@ -87,7 +87,7 @@ def main_axes(paragraphs: DataFrame, count: int, tolerance: float = 1e-3, max_it
             scaled = rotation / (eigenvalues - shift)
             basis = _combined(both, -shift * scaled, scaled)
         else:
-            logger.warning("the axes have not converged after %d passes", max_iterations)
+            raise ArithmeticError(f"the axes have not converged after {max_iterations} passes")
 
     found = min(count, len(eigenvalues))
     axes = _combined(both, np.pad(rotation[:, :found], [(0, 0), (0, count - found)]))

@@ -126,6 +126,8 @@ def cluster_by_cosine(
             if seeded is None and moving_share <= max_moving_share:
                 break
             state, empty = _normalized(moved_on)
+        else:
+            raise ArithmeticError(f"the clusters have not settled after {max_iterations} passes")
 
     members = matrix.per_paragraph(state, _membership, "cluster_no int, similarity double")
     centres = state.columns(count, 2 * count).to_frame().join(terms, "term")

@@ -6,7 +6,6 @@ for Topic Models" (2009).
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 
@@ -15,6 +14,7 @@ from paraloom.functions.matrices import row_shares
 from paraloom.models.blocks import Block
 
 _STEPS_PER_CHECK = 5
+_STEPS_UNTIL_ERROR = 1_000_000
 _ENTRIES_PER_GROUP = 16_000
 _PADDED_LENGTHS = np.ceil(8 * 1.35 ** np.arange(64)).astype(np.int64)
 _TINY = 1e-100
@@ -22,17 +22,8 @@ _TINY = 1e-100
 # The parameter of a Dirichlet prior: the same for all topics, or one for each.
 Prior = float | Sequence[float]
 
-
-class Effort(NamedTuple):
-    """A paragraph is done when a step moves none of its numbers by ``tolerance``, or after ``max_steps``."""
-
-    max_steps: int
-    tolerance: float
-
-
-SOLVED = Effort(5_000, 1e-6)
-# While the topics still move, rough mixtures teach them as much as exact ones.
-ROUGH = Effort(10, 1e-2)
+# Reported shares are solved until no step moves a topic's weight in the paragraph by this much.
+SCORING_TOLERANCE = 1e-6
 
 
 def _padded_groups(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -52,24 +43,26 @@ def _padded_groups(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _solve(
-    block: Block, affinity: np.ndarray, prior: Prior, link: Callable[[np.ndarray], np.ndarray], effort: Effort
+    block: Block, affinity: np.ndarray, prior: Prior, link: Callable[[np.ndarray], np.ndarray], tolerance: float
 ) -> np.ndarray:
     """Iterate from equal ``g``. Each paragraph stops by itself, so its result does not depend on its block."""
     solved = np.full((len(block.paragraphs), affinity.shape[1]), prior, dtype=float)
     for rows, columns, values in _padded_groups(block):
         local = affinity[columns]
         g = linked = np.ones((len(rows), affinity.shape[1]))
-        for _ in range(0, effort.max_steps, _STEPS_PER_CHECK):
+        for _ in range(0, _STEPS_UNTIL_ERROR, _STEPS_PER_CHECK):
             for _ in range(_STEPS_PER_CHECK):
                 scaled = values / ((local @ linked[:, :, None])[:, :, 0] + _TINY)
                 before, g = g, prior + linked * (scaled[:, None, :] @ local)[:, 0, :]
                 linked = link(g)
             solved[rows] = g
-            moving = np.abs(g - before).max(axis=1) > effort.tolerance
+            moving = np.abs(g - before).max(axis=1) > tolerance
             if not moving.any():
                 break
             if not moving.all():
                 rows, local, values, g, linked = (part[moving] for part in (rows, local, values, g, linked))
+        else:
+            raise ArithmeticError(f"a paragraph's topic mixture does not converge to a tolerance of {tolerance}")
     return solved
 
 
@@ -79,14 +72,16 @@ def _expected_counts(block: Block, linked: np.ndarray, affinity: np.ndarray) ->
     return affinity * block.with_values(block.values / norms).transposed_times(linked), norms
 
 
-def mode_shares(block: Block, probabilities: np.ndarray, prior: float, effort: Effort) -> np.ndarray:
+def mode_shares(block: Block, probabilities: np.ndarray, prior: float, tolerance: float) -> np.ndarray:
     """Each paragraph's most probable topic shares, given the topics' term ``probabilities``."""
-    return row_shares(_solve(block, probabilities, prior - 1, lambda g: g, effort))
+    return row_shares(_solve(block, probabilities, prior - 1, lambda g: g, tolerance))
 
 
-def mode_counts(block: Block, probabilities: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+def mode_counts(
+    block: Block, probabilities: np.ndarray, prior: float, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Under ``mode_shares``, each term's expected weight in every topic, and its part of the log likelihood."""
-    counts, likelihoods = _expected_counts(block, mode_shares(block, probabilities, prior, ROUGH), probabilities)
+    counts, likelihoods = _expected_counts(block, mode_shares(block, probabilities, prior, tolerance), probabilities)
     return counts, block.term_sums(block.values * np.log(likelihoods))
 
 
@@ -94,7 +89,7 @@ class Posterior:
     """The variational posterior of a block's paragraphs, given topic ``weights`` and their sums over all terms."""
 
     def __init__(
-        self, block: Block, weights: np.ndarray, topic_totals: np.ndarray, prior: Prior, effort: Effort = SOLVED
+        self, block: Block, weights: np.ndarray, topic_totals: np.ndarray, prior: Prior, tolerance: float
     ) -> None:
         self._block, self._weights, self._topic_totals = block, weights, topic_totals
         self._prior = np.full(len(topic_totals), prior, dtype=float)
@@ -103,14 +98,14 @@ class Posterior:
         self._log_scale = log_affinity.max(axis=1)
         self._affinity = np.exp(log_affinity - self._log_scale[:, None])
         least = self._prior.min()
-        self._g = _solve(block, self._affinity, self._prior, lambda g: np.exp(digamma(g, least)), effort)
+        self._g = _solve(block, self._affinity, self._prior, lambda g: np.exp(digamma(g, least)), tolerance)
 
-    def _expected_log_shares(self) -> np.ndarray:
+    def expected_log_shares(self) -> np.ndarray:
         return digamma(self._g, self._prior.min()) - digamma(self._g.sum(axis=1, keepdims=True), self._prior.sum())
 
     def term_counts(self) -> np.ndarray:
         """Each term's expected weight in every topic."""
-        return _expected_counts(self._block, np.exp(self._expected_log_shares()), self._affinity)[0]
+        return _expected_counts(self._block, np.exp(self.expected_log_shares()), self._affinity)[0]
 
     def shares(self) -> np.ndarray:
         return row_shares(self._g)
@@ -125,7 +120,7 @@ class Posterior:
 
     def bounds(self) -> np.ndarray:
         """Each paragraph's part of the variational lower bound on the log likelihood."""
-        block, log_shares = self._block, self._expected_log_shares()
+        block, log_shares = self._block, self.expected_log_shares()
         log_norms = np.log(block.entry_products(np.exp(log_shares), self._affinity)) + self._log_scale[block.columns]
         parts = divergence_parts(self._g, self._prior).sum(axis=1)
         divergence = dirichlet_divergence(parts, self._g.sum(axis=1), self._prior.sum())

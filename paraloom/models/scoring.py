@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paraloom.models.blocks import Block
-from paraloom.models.mixtures import Posterior, dirichlet_divergence, divergence_parts
+from paraloom.models.mixtures import SCORING_TOLERANCE, Posterior, dirichlet_divergence, divergence_parts
 from paraloom.models.term_matrix import TermMatrix
 from paraloom.models.term_vectors import TermVectors
 from paraloom.models.topic_model import TopicModel
 from paraloom.operators.features import TermFrequencies
 from paraloom.options import ALL_SITES
+from paraloom.runtime import materialize
 
 
 class TopicScorer:
@@ -38,7 +39,8 @@ class TopicScorer:
         totals, prior = self._topic_totals, self._model.paragraph_prior
 
         def kernel(block: Block, per_term: np.ndarray) -> dict[str, np.ndarray]:
-            posterior = Posterior(block.scaled_by_term(per_term[:, -1]), per_term[:, :-1], totals, prior)
+            weighted = block.scaled_by_term(per_term[:, -1])
+            posterior = Posterior(weighted, per_term[:, :-1], totals, prior, SCORING_TOLERANCE)
             return {name: output(posterior) for name, output in outputs.items()}
 
         return TermMatrix.of_frequencies(paragraphs, self._model.features).per_paragraph(self._vectors, kernel, schema)
@@ -60,13 +62,12 @@ class TopicScorer:
     def fit_by_site(self, paragraphs: DataFrame) -> DataFrame:
         """Per site and for ``ALL_SITES``, the likelihood of the terms under their own paragraph's shares."""
         outputs = {"mass": Posterior.masses, "log_likelihood": Posterior.log_likelihoods}
-        return (
-            self._infer(paragraphs.select("site", "words"), "mass double, log_likelihood double", **outputs)
-            .rollup("site")
-            .agg(F.count("*").alias("paragraphs"), *(F.sum(name).alias(name) for name in outputs))
-            .fillna({"site": ALL_SITES})
-            .withColumn("log_perplexity", F.try_divide(-F.col("log_likelihood"), F.col("mass")))
-        )
+        sums = [F.sum(name).alias(name) for name in ("paragraphs", *outputs)]
+        fits = self._infer(paragraphs.select("site", "words"), "mass double, log_likelihood double", **outputs)
+        by_site = materialize(fits.withColumn("paragraphs", F.lit(1)).groupBy("site").agg(*sums))
+        overall = by_site.agg(F.lit(ALL_SITES).alias("site"), *sums).fillna(0)
+        log_perplexity = F.try_divide(-F.col("log_likelihood"), F.col("mass"))
+        return by_site.unionByName(overall).withColumn("log_perplexity", log_perplexity)
 
     def _topic_divergence(self) -> float:
         """How far all topics are from their prior. Only the model's terms count, so unused buckets do no harm."""

@@ -11,17 +11,16 @@ from paraloom.functions.arrays import collect_in_order, element_sums
 from paraloom.functions.matrices import as_matrix, divide_or_zero
 from paraloom.models.blocks import Block
 from paraloom.models.diagnostics import top_terms
-from paraloom.models.mixtures import Effort, mode_shares
+from paraloom.models.mixtures import mode_shares
 from paraloom.models.term_matrix import TermMatrix
 from paraloom.models.term_vectors import TermVectors
 from paraloom.models.topic_model import TopicModel
 from paraloom.models.training import as_model, topic_spans, train_side_by_side
 from paraloom.operators.features import TermFrequencies
+from paraloom.operators.vocabulary import word_counts
 from paraloom.options import WORD_COUNTS, FeatureOptions, TrainingOptions, require
 from paraloom.runtime import small_frame
 
-_HELD_OUT_EFFORT = Effort(200, 1e-3)
-
 
 def _every_other_word(first: int) -> Column:
     return F.filter("words", lambda _, at: at % 2 == first)
@@ -32,25 +31,18 @@ def _completion_scores(
 ) -> tuple[int, int, list[float | None]]:
     """Predict the words at even positions (from 1) from those at odd ones.
 
-    Returns the numbers of paragraphs and of predicted words, and the perplexity under each model and lastly under
-    plain word frequencies.
+    Returns the numbers of paragraphs and of predicted words, and the perplexity under each model.
     """
     spans, totals = topic_spans(runs), weights.column_sums()
-    prior, smoothing = runs[0].paragraph_prior, runs[0].word_prior - 1
-
-    def training_counts(rows: np.ndarray) -> np.ndarray:
-        return np.rint((rows[:, spans[0]] - smoothing).sum(axis=1))
-
-    training_words = weights.total(lambda rows: training_counts(rows).sum(keepdims=True))
+    prior, tolerance = runs[0].paragraph_prior, runs[0].mixture_tolerance
 
     def mixtures(block: Block, rows: np.ndarray) -> dict[str, np.ndarray]:
-        shares = [mode_shares(block, rows[:, span] / totals[span], prior, _HELD_OUT_EFFORT) for span in spans]
+        shares = [mode_shares(block, rows[:, span] / totals[span], prior, tolerance) for span in spans]
         return {"shares": np.hstack(shares)}
 
     def predictions(block: Block, rows: np.ndarray) -> dict[str, np.ndarray]:
         shares = as_matrix(block.paragraphs.field("shares"), len(totals))
         chances = [block.entry_products(shares[:, span], rows[:, span] / totals[span]) for span in spans]
-        chances.append(training_counts(rows)[block.columns] / training_words)
         logs = [block.row_sums(block.values * np.log(chance)) for chance in chances]
         return {"scored": block.row_sums(block.values), "logs": np.column_stack(logs)}
 
@@ -59,12 +51,20 @@ def _completion_scores(
     held_out = TermMatrix.of_frequencies(mixed.withColumnRenamed("held_out", "words"), WORD_COUNTS)
     paragraphs, scored, logs = (
         held_out.per_paragraph(weights, predictions, "scored double, logs array<double>")
-        .agg(F.count("*"), F.sum("scored").cast("long"), element_sums("logs", len(runs) + 1))
+        .agg(F.count("*"), F.sum("scored").cast("long"), element_sums("logs", len(runs)))
         .first()
     )
     return paragraphs, scored or 0, [float(np.exp(-total / scored)) if scored else None for total in logs]
 
 
+def _baseline_perplexity(train: DataFrame, test: DataFrame) -> float | None:
+    """The perplexity of the words that ``_completion_scores`` predicts, under their plain frequencies in training."""
+    seen = word_counts(train.select("words")).toDF("word", "seen")
+    predicted = word_counts(test.select(_every_other_word(1).alias("words"))).toDF("word", "predicted")
+    mean_log_count = F.try_divide(F.sum(F.col("predicted") * F.ln("seen")), F.sum("predicted"))
+    return seen.join(predicted, "word", "left").agg(F.sum("seen") / F.exp(mean_log_count)).first()[0]
+
+
 def compare_topic_counts(
     train: DataFrame, test: DataFrame, topic_counts: Sequence[int], options: TrainingOptions
 ) -> tuple[DataFrame, TopicModel]:
@@ -72,7 +72,8 @@ def compare_topic_counts(
     runs = [replace(options, topic_count=count) for count in sorted(set(topic_counts))]
     frequencies = TermFrequencies.of(train, WORD_COUNTS)
     weights = train_side_by_side(train, WORD_COUNTS, frequencies, runs)
-    tested, scored, (*perplexities, baseline) = _completion_scores(test, weights, runs)
+    tested, scored, perplexities = _completion_scores(test, weights, runs)
+    baseline = _baseline_perplexity(train, test)
     best = int(np.argmin(perplexities)) if scored else 0
     report = small_frame(
         train.sparkSession,

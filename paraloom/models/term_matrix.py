@@ -6,7 +6,7 @@ However frequent a term is, it occurs once per block, so neither that join nor t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
@@ -28,6 +28,8 @@ from paraloom.runtime import materialize, shuffle_partitions
 # A kernel gets a block and one row of numbers for each of its terms. Terms without a vector are left out of both.
 Kernel = Callable[[Block, np.ndarray], Any]
 
+_NUMBERS_PER_SUBTOTAL = 4_000_000
+
 
 @dataclass(frozen=True)
 class _Pass:
@@ -35,25 +37,51 @@ class _Pass:
 
     source: DataFrame
     read: Callable[[pa.RecordBatch], Iterator[tuple[Block, np.ndarray]]]
-    shared: Broadcast | None = None
 
-    def run(self, to_columns: Kernel, schema: str) -> DataFrame:
+    def run(self, to_columns: Kernel, schema: str, combine: Callable = iter) -> DataFrame:
         read = self.read
 
         def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(to_columns(*pair)) for batch in batches for pair in read(batch))
+            return combine(pa.record_batch(to_columns(*pair)) for batch in batches for pair in read(batch))
 
         return self.source.mapInArrow(each_block, schema)
 
 
+def _subtotals(parts: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Add up a task's ``(term, vector)`` rows before they leave Python, as far as a bounded buffer allows."""
+
+    def added_up(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        if len(held) == 1:
+            return held[0]
+        rows = pa.concat_batches(held)
+        terms = rows["term"].dictionary_encode()
+        sums = np.zeros((len(terms.dictionary), width))
+        for column, values in enumerate(as_matrix(rows["vector"], width).T):
+            sums[:, column] = np.bincount(terms.indices.to_numpy(), values)
+        return pa.record_batch({"term": terms.dictionary, "vector": as_lists(sums)})
+
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) * width > _NUMBERS_PER_SUBTOTAL:
+            yield added_up(held)
+            held = []
+    if held:
+        yield added_up(held)
+
+
 @dataclass(frozen=True)
 class TermMatrix:
-    """Rows, and how a task reads a batch of them as blocks. Steps pile up in ``read`` and run in one Python stage."""
+    """Rows, and how a task reads a batch of them as blocks. Steps pile up in ``read`` and run in one Python stage.
+
+    If ``located_in`` is set, each row is a block and has the ``positions`` of its terms in that vocabulary.
+    """
 
     source: DataFrame
     read: Callable[[pa.RecordBatch], Iterator[Block]]
     paragraph_type: str
     term_type: str
+    located_in: pa.Array | None = None
 
     @classmethod
     def of_frequencies(cls, paragraphs: DataFrame, features: FeatureOptions) -> TermMatrix:
@@ -77,7 +105,7 @@ class TermMatrix:
         def scaled(batch: pa.RecordBatch) -> Iterator[Block]:
             return (block.scaled_by_term(factor[:, 0]) for block, factor in read(batch))
 
-        return replace(self, source=paired.source, read=scaled)
+        return replace(self, source=paired.source, read=scaled, located_in=None)
 
     def stored(self) -> TermMatrix:
         """The same matrix with its blocks computed, numbered and checkpointed."""
@@ -90,13 +118,15 @@ class TermMatrix:
             " rows array<int>, columns array<int>, values array<double>",
         )
         numbered = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        return replace(self, source=numbered, read=stored_blocks)
+        return replace(self, source=numbered, read=stored_blocks, located_in=None)
 
     @contextmanager
     def cached_for(self, vectors: TermVectors) -> Iterator[TermMatrix]:
         """The stored matrix, held on the executors for many passes. Lost blocks come back from the checkpoint."""
         matrix = self.stored()
-        if not isinstance(vectors, ReplicatedVectors):
+        if isinstance(vectors, ReplicatedVectors):
+            matrix = matrix._located(vectors)
+        else:
             # Laid out for the join once, the blocks stay where they are, and a pass shuffles only the vectors.
             by_block = matrix.source.repartition(shuffle_partitions(self.source.sparkSession), "block")
             matrix = replace(matrix, source=by_block.sortWithinPartitions("block"))
@@ -129,32 +159,46 @@ class TermMatrix:
 
         The sums are appended to ``vectors``, or to other vectors of the same terms given as ``beside``.
         """
-        paired = self._pair(vectors)
-        parts = paired.run(
+        # The next pass has other vectors, so these get a broadcast of their own that ends with the pass.
+        shared = None
+        if isinstance(vectors, ReplicatedVectors):
+            terms = None if vectors.terms is self.located_in else vectors.terms
+            shared = vectors.spark.sparkContext.broadcast((terms, vectors.matrix))
+        parts = self._pair(vectors, shared).run(
             lambda block, per_term: {"term": block.terms, "vector": as_lists(kernel(block, per_term))},
             f"term {self.term_type}, vector array<double>",
+            lambda rows: _subtotals(rows, width),
         )
         summed = (beside or vectors).with_sums(parts, width)
-        if paired.shared:
-            paired.shared.destroy()
+        if shared:
+            shared.destroy()
         return summed
 
-    def _pair(self, vectors: TermVectors) -> _Pass:
+    def _located(self, vectors: ReplicatedVectors) -> TermMatrix:
+        shared = vectors.shared
+
+        @F.arrow_udf("array<int>")
+        def positions(term_lists: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(term_lists.offsets, locate(term_lists.values, shared.value[0]))
+
+        return replace(self, source=self.source.withColumn("positions", positions("terms")), located_in=vectors.terms)
+
+    def _pair(self, vectors: TermVectors, shared: Broadcast | None = None) -> _Pass:
         if isinstance(vectors, ReplicatedVectors):
-            return self._pair_by_broadcast(vectors)
+            return self._pair_by_broadcast(shared or vectors.shared, vectors.terms is self.located_in)
         return self._pair_by_join(vectors)
 
-    def _pair_by_broadcast(self, vectors: ReplicatedVectors) -> _Pass:
-        read, shared = self.read, vectors.spark.sparkContext.broadcast((vectors.terms, vectors.matrix))
+    def _pair_by_broadcast(self, shared: Broadcast, is_located: bool) -> _Pass:
+        read = self.read
 
         def paired(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray]]:
             terms, matrix = shared.value
-            for block in read(batch):
-                positions = locate(block.terms, terms)
+            for at, block in enumerate(read(batch)):
+                positions = batch["positions"][at].values.to_numpy() if is_located else locate(block.terms, terms)
                 known = np.flatnonzero(positions >= 0)
                 yield block.with_terms_at(known), matrix[positions[known]]
 
-        return _Pass(self.source, paired, shared)
+        return _Pass(self.source, paired)
 
     def _pair_by_join(self, vectors: TermVectors) -> _Pass:
         blocks, width = self.stored().source, vectors.width

@@ -9,10 +9,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ class TermVectors(ABC):
     @staticmethod
     def of(frame: DataFrame, width: int) -> TermVectors:
         """Take ``(term, vector)`` rows, measure them, and keep them in the form that suits their size."""
-        size = total_bytes(frame.select("term")) + F.count("*") * (8 * width)
+        # A pass appends its sums and a few tallies to each vector, and those must fit as well.
+        size = total_bytes(frame.select("term")) + F.count("*") * (8 * (2 * width + 4))
         stored, totals = materialize_with_totals(frame.select("term", "vector"), size=size)
         if totals["size"] > broadcast_limit(frame.sparkSession):
             return PartitionedVectors(stored, width)
@@ -86,6 +89,11 @@ class ReplicatedVectors(TermVectors):
     matrix: np.ndarray
     width: int
 
+    @cached_property
+    def shared(self) -> Broadcast:
+        """The terms and the matrix, sent to the executors once however often they are applied."""
+        return self.spark.sparkContext.broadcast((self.terms, self.matrix))
+
     def to_frame(self) -> DataFrame:
         return self.spark.createDataFrame(pa.table({"term": self.terms, "vector": as_lists(self.matrix)}))
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from paraloom.functions.matrices import divide_or_zero
 from paraloom.models.blocks import Block
-from paraloom.models.mixtures import ROUGH, SOLVED, Effort, Posterior, mode_counts
+from paraloom.models.mixtures import SCORING_TOLERANCE, Posterior, mode_counts
 from paraloom.models.term_matrix import TermMatrix, term_scales, weighted_matrix
 from paraloom.models.term_vectors import TermVectors, random_numbers
 from paraloom.models.topic_model import TopicModel
 from paraloom.operators.features import TermFrequencies
+from paraloom.operators.vocabulary import word_counts
 from paraloom.options import FeatureOptions, TrainingOptions
 from paraloom.runtime import scratch_folder
 from paraloom.sources.folders import is_complete
@@ -24,9 +25,6 @@ logger = logging.getLogger(__name__)
 
 # Topics need a few passes to leave their random start, and gain little during these.
 _MIN_EM_PASSES = 4
-# This many paragraphs are enough to find rough topics, from which a much larger collection starts.
-WARM_UP_PARAGRAPHS = 40_000
-_WARM_UP_TASKS = 8
 # Online update n moves the topics by a share of (n + delay)^-decay.
 _ONLINE_DELAY = 4
 _ONLINE_DECAY = 0.51
@@ -56,11 +54,11 @@ def _em_pass(
 ) -> tuple[TermVectors, np.ndarray]:
     """The next weights, and each model's log likelihood per unit of term weight under the current ones."""
     width, totals = weights.width, weights.column_sums()
-    models = [(span, run.paragraph_prior) for span, run in zip(topic_spans(runs), runs)]
+    models = [(span, run.paragraph_prior, run.mixture_tolerance) for span, run in zip(topic_spans(runs), runs)]
 
     def expectation(block: Block, current: np.ndarray) -> np.ndarray:
         probabilities = current / totals
-        counts, likelihoods = zip(*(mode_counts(block, probabilities[:, span], prior) for span, prior in models))
+        counts, likelihoods = zip(*(mode_counts(block, probabilities[:, span], *rest) for span, *rest in models))
         return np.column_stack([*counts, *likelihoods, block.term_sums(block.values)])
 
     summed = matrix.sum_per_term(weights, expectation, width + len(runs) + 1, beside=base)
@@ -85,28 +83,20 @@ def _fit_em(matrix: TermMatrix, start: TermVectors, base: TermVectors, runs: Seq
 def train_side_by_side(
     paragraphs: DataFrame, features: FeatureOptions, frequencies: TermFrequencies, runs: Sequence[TrainingOptions]
 ) -> TermVectors:
-    """The weights of several models, laid out by ``topic_spans``. They share every pass over the paragraphs.
-
-    From a random start, most passes go into finding the rough topics. A large collection therefore takes its start
-    from a warm-up on a sample. The fit itself always runs over all paragraphs until it has converged.
-    """
+    """The weights of several models, laid out by ``topic_spans``. They share every pass over the paragraphs."""
     if any(run.optimizer != "em" for run in runs):
         raise ValueError("only the em optimizer can train models side by side")
     smoothing = np.repeat([run.word_prior - 1 for run in runs], [run.topic_count for run in runs])
     start = _random_topics(frequencies, runs)
     base = start.map(lambda rows: np.broadcast_to(smoothing, rows.shape), start.width)
-    if frequencies.paragraph_count > 4 * WARM_UP_PARAGRAPHS:
-        some = paragraphs.sample(WARM_UP_PARAGRAPHS / frequencies.paragraph_count, runs[0].seed)
-        warm_up = weighted_matrix(some.repartition(_WARM_UP_TASKS, "label"), features, frequencies)
-        start = _fit_em(warm_up, start, base, runs)
     return _fit_em(weighted_matrix(paragraphs, features, frequencies), start, base, runs)
 
 
-def _with_variational_counts(matrix: TermMatrix, weights: TermVectors, prior: float, effort: Effort) -> TermVectors:
+def _with_variational_counts(matrix: TermMatrix, weights: TermVectors, prior: float, tolerance: float) -> TermVectors:
     """The weights followed by the expected term counts under them."""
     totals = weights.column_sums()
     return matrix.sum_per_term(
-        weights, lambda block, current: Posterior(block, current, totals, prior, effort).term_counts(), weights.width
+        weights, lambda block, own: Posterior(block, own, totals, prior, tolerance).term_counts(), weights.width
     )
 
 
@@ -114,7 +104,7 @@ def _online_update(
     batch: TermMatrix, batch_count: int, weights: TermVectors, options: TrainingOptions, rate: float
 ) -> TermVectors:
     width, word_prior = options.topic_count, options.word_prior
-    return _with_variational_counts(batch, weights, options.paragraph_prior, ROUGH).map(
+    return _with_variational_counts(batch, weights, options.paragraph_prior, options.mixture_tolerance).map(
         lambda rows: (1 - rate) * rows[:, :width] + rate * (word_prior + batch_count * rows[:, width:]), width
     )
 
@@ -129,7 +119,7 @@ def _fit_online(
     spark, folder = paragraphs.sparkSession, scratch_folder(paragraphs.sparkSession)
     batch_count, updates = options.online_schedule(frequencies.paragraph_count)
     dealt = paragraphs.select("words", F.pmod(F.xxhash64("label", F.lit(options.seed)), batch_count).alias("batch"))
-    dealt.write.partitionBy("batch").parquet(folder)
+    dealt.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder)
     stored, scales = spark.read.schema(dealt.schema).parquet(folder), term_scales(frequencies, features)
     matrices = (
         TermMatrix.of_frequencies(stored.where(F.col("batch") == number), features).scaled_by(scales)
@@ -171,25 +161,30 @@ def learn_more(model: TopicModel, paragraphs: DataFrame, options: TrainingOption
     both = TermVectors.of(model.table.select("term", prior_and_noise.alias("vector")), 2 * width)
     start = both.map(lambda rows: rows[:, :width] * (0.5 + rows[:, width:]), width)
     weights = _fit_em(TermMatrix.of_frequencies(paragraphs, model.features), start, both.columns(0, width), [options])
-    # Every occurrence is split among the topics, so a word's added weights sum to its count in the batch.
-    added = F.aggregate(F.zip_with("vector", "weights", lambda new, old: new - old), F.lit(0.0), lambda a, b: a + b)
-    table = model.table.join(weights.to_frame(), "term").withColumns(
-        {"occurrences": F.col("occurrences") + F.rint(added).cast("long"), "weights": F.col("vector")}
-    )
-    return replace(model, table=table.drop("vector"))
+    added = word_counts(paragraphs.select("words")).toDF("term", "added")
+    table = model.table.join(weights.to_frame(), "term").join(added, "term", "left").fillna({"added": 0})
+    updated = table.withColumns({"occurrences": F.col("occurrences") + F.col("added"), "weights": F.col("vector")})
+    return replace(model, table=updated.drop("vector", "added"))
+
+
+def _fingerprint(model: TopicModel, paragraphs: DataFrame) -> str:
+    """Changes with any paragraph, weight, prior or feature option."""
+    settings = F.lit(repr((model.features, model.paragraph_prior, model.word_prior)))
+    hashes = model.table.select(F.xxhash64("term", "weights")).union(paragraphs.select(F.xxhash64("label", "words")))
+    return hashes.toDF("hash").agg(F.hex(F.xxhash64(F.bit_xor("hash"), settings))).first()[0]
 
 
 def refine_topic_model(model: TopicModel, paragraphs: DataFrame, passes: int, progress_folder: str) -> TopicModel:
     """Continue a model on new paragraphs by ``passes`` steps of batch variational Bayes, keeping its topic numbers.
 
-    New terms start with weight 1. Every pass is saved below ``progress_folder``, under a fingerprint of the start
-    and the term frequencies; a run that finds passes of the same work there goes on from the last.
+    New terms start with weight 1. Every pass is saved below ``progress_folder``, under a fingerprint of the model
+    and the paragraphs; a run that finds passes of the same work there goes on from the last.
     """
     spark, width, word_prior = paragraphs.sparkSession, model.topic_count, model.word_prior
     frequencies = TermFrequencies.of(paragraphs, model.features)
     start = model.table.select("term", "weights").join(frequencies.terms.frame, "term", "full")
     start = start.withColumn("weights", F.coalesce("weights", F.array_repeat(F.lit(1.0), width)))
-    fingerprint = start.agg(F.hex(F.bit_xor(F.xxhash64(*start.columns)))).first()[0]
+    fingerprint = _fingerprint(model, paragraphs)
     folders = [f"{progress_folder}/{fingerprint}/pass-{number}" for number in range(1, passes + 1)]
 
     done = next((number for number in range(passes, 0, -1) if is_complete(spark, folders[number - 1])), 0)
@@ -198,7 +193,7 @@ def refine_topic_model(model: TopicModel, paragraphs: DataFrame, passes: int, pr
         weights = TermVectors.of(latest.table.withColumnRenamed("weights", "vector"), width)
         with weighted_matrix(paragraphs, model.features, frequencies).cached_for(weights) as matrix:
             for folder in folders[done:]:
-                counted = _with_variational_counts(matrix, weights, model.paragraph_prior, SOLVED)
+                counted = _with_variational_counts(matrix, weights, model.paragraph_prior, SCORING_TOLERANCE)
                 weights = counted.map(lambda rows: word_prior + rows[:, width:], width)
                 latest = replace(model, table=_weight_table(weights)).save(folder)
     return replace(latest, table=latest.table.select("term", "weights")).with_idf(frequencies)

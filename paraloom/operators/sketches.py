@@ -24,8 +24,10 @@ def vocabulary_sizes(paragraphs: DataFrame, bits: int = VOCABULARY_SKETCH_BITS)
         .groupBy("site")
         .agg(F.count("*").alias("occurrences"), F.theta_sketch_agg("word", bits).alias("sketch"))
     )
-    overall = per_site.groupBy(F.lit(ALL_SITES).alias("site")).agg(
-        F.sum("occurrences").alias("occurrences"), F.theta_union_agg("sketch", bits).alias("sketch")
+    overall = per_site.agg(
+        F.lit(ALL_SITES).alias("site"),
+        F.coalesce(F.sum("occurrences"), F.lit(0)).alias("occurrences"),
+        F.theta_union_agg("sketch", bits).alias("sketch"),
     )
     # A sketch that was never merged can hold extra hashes; the union with itself trims them.
     estimate = F.theta_sketch_estimate(F.theta_union("sketch", "sketch", bits))

@@ -104,6 +104,7 @@ class TrainingOptions:
     ``em`` passes over all paragraphs until a pass gains less than ``tolerance`` in log likelihood per unit of
     weight. ``online`` deals them into at least ``min_batches`` batches of about ``batch_size`` and makes one update
     per batch, going through them again only to reach ``min_updates``. Neither exceeds ``max_iterations`` updates.
+    Within an update, each paragraph's topic weights are solved until no step moves one by ``mixture_tolerance``.
     """
 
     topic_count: int = 10
@@ -112,6 +113,7 @@ class TrainingOptions:
     paragraph_prior: float = 6.0
     word_prior: float = 1.1
     tolerance: float = 0.002
+    mixture_tolerance: float = 0.05
     batch_size: int = 100_000
     min_batches: int = 8
     min_updates: int = 24
@@ -124,6 +126,7 @@ class TrainingOptions:
             min(self.max_iterations, self.batch_size, self.min_batches, self.min_updates) >= 1,
             "iterations, batch size, batches and updates must be at least 1",
         )
+        require(self.mixture_tolerance > 0, f"mixture tolerance must be positive: {self.mixture_tolerance}")
         floor = 1 if self.optimizer == "em" else 0
         require(
             min(self.paragraph_prior, self.word_prior) > floor,

@@ -3,14 +3,20 @@
 import json
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from paraloom.models.axes import main_axes
+from paraloom.models.clusters import cluster_by_cosine
 from paraloom.models.topic_model import TopicModel
-from paraloom.options import EXACT_TFIDF, WORD_COUNTS
+from paraloom.models.training import train_topic_model
+from paraloom.options import COUNT_TRAINING, EXACT_TFIDF, WORD_COUNTS
 from paraloom.plans import training
+from paraloom.sources.tables import read_paragraphs
 from tests.support import plain_models
 from tests.support.compare import assert_columns, assert_same_rows, rows_of, written_lines
 from tests.support.plain_models import Lda, hashed, tfidf, topic_list
@@ -47,8 +53,8 @@ def test_em_finds_the_themes(spark, themed_tables):
     assert_themes_found(probabilities, hashed(themed_tables.archive))
 
 
-def test_em_after_a_warm_up_still_fits_every_paragraph(spark, themed_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr("paraloom.models.training.WARM_UP_PARAGRAPHS", 600)
+def test_em_spreads_every_paragraph_over_the_topics(spark, themed_tables, tmp_path, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 300})
     probabilities = dict(rows_of(training.train_topics_em(spark, themed_tables.folder, str(tmp_path))))
     assert_themes_found(probabilities, hashed(themed_tables.archive))
     masses = Counter()
@@ -58,6 +64,22 @@ def test_em_after_a_warm_up_still_fits_every_paragraph(spark, themed_tables, tmp
     assert_same_rows([(term, sum(weight - 0.1 for weight in row)) for term, row in weights], masses.items())
 
 
+def test_a_large_collection_is_fitted_like_a_small_one(spark):
+    theme, count = F.col("id") % 2, 170_000
+    words = F.array(*(F.concat_ws("-", theme, F.pmod(F.hash("id", F.lit(place)), 20)) for place in range(6)))
+    paragraphs = spark.range(count).select(F.col("id").cast("string").alias("label"), words.alias("words"))
+    options = replace(COUNT_TRAINING, topic_count=2, max_iterations=15, tolerance=0)
+    weights = dict(rows_of(train_topic_model(paragraphs, WORD_COUNTS, options).table))
+    assert sum(sum(row) - 0.2 for row in weights.values()) == pytest.approx(6 * count)
+    assert {(word[0], np.argmax(row)) for word, row in weights.items()} in ({("0", 0), ("1", 1)}, {("0", 1), ("1", 0)})
+
+
+@pytest.mark.parametrize("fit", [cluster_by_cosine, main_axes])
+def test_a_fit_that_has_not_converged_is_an_error(spark, themed_tables, fit):
+    with pytest.raises(ArithmeticError, match="after 1 passes"):
+        fit(read_paragraphs(spark, themed_tables.folder), 3, max_iterations=1)
+
+
 def test_online_training_saves_its_vocabulary(spark, tables, tmp_path):
     result = training.train_topics_online(spark, tables.folder, str(tmp_path))
     assert_columns(result, "word string, probabilities array<double>")
@@ -112,6 +134,16 @@ def test_refinement_resumes_from_the_last_finished_pass(spark, odd_tables, tmp_p
     assert len(list((tmp_path / "refinement").rglob("_SUCCESS"))) == 3
 
 
+def test_refinement_does_not_resume_from_other_word_counts(spark, tables_with, tmp_path):
+    before, after = (
+        tables_with(paragraph_words=[("s/f/1", "s", None, ["a"] * repeats), ("s/f/2", "s", None, ["b"])])
+        for repeats in (1, 50)
+    )
+    training.refine_stored_model(spark, before.folder, str(tmp_path), passes=1)
+    weights = dict(rows_of(training.refine_stored_model(spark, after.folder, str(tmp_path), passes=1)))
+    assert sum(weights[plain_models.bucket("a")]) == pytest.approx(11 + 50 * math.log(3 / 2))
+
+
 def test_topic_counts_are_compared_on_held_out_words(spark, tables, tmp_path):
     result = training.choose_topic_count(spark, tables.folder, str(tmp_path))
     assert_columns(
