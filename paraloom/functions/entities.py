@@ -1,6 +1,8 @@
-"""HTML character entities, decoded by native expressions."""
+"""HTML character entities, decoded by native expressions, and by the same rules in Python."""
 
 import json
+import re
+from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from paraloom.functions.arrays import let
 
 _TOKEN = "[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z0-9]+;?)?"
+_REFERENCE = re.compile("&(?:#([0-9]+);?|#[xX]([0-9a-fA-F]+);?|[A-Za-z0-9]+;?)")
 _REPLACEMENT = "\ufffd"
 
 # The oldest names are valid without their semicolon, even at the start of a longer word.
@@ -54,3 +57,19 @@ def decode_entities(text: Column) -> Column:
         )
 
     return F.array_join(let(F.from_json(F.lit(_NAMED), "map<string,string>"), decoded), "")
+
+
+def _referenced(reference: re.Match) -> str:
+    decimal, hexadecimal = reference.groups()
+    if not (decimal or hexadecimal):
+        return unescape(reference[0])
+    # Eight digits are already beyond Unicode, and Python refuses to read thousands.
+    code = int((decimal or hexadecimal).lstrip("0")[:8] or "0", 10 if decimal else 16)
+    if not 1 <= code <= 0x10FFFF or 0xD800 <= code <= 0xDFFF:
+        return _REPLACEMENT
+    return _C1_AS_WINDOWS[code - 0x80] if 0x80 <= code < 0xA0 else chr(code)
+
+
+def decode_entities_in(text: str) -> str:
+    """``decode_entities`` for one text."""
+    return _REFERENCE.sub(_referenced, text)

@@ -35,12 +35,27 @@ def _literal_element(name: str, content: str = "(?:{})") -> str:
     return f"{name}{_NAME_END}{TAG_REST}{body}(?:<{closing}{TAG_REST})?+"
 
 
+def _script_element() -> str:
+    """A script after its ``<``. Within a comment inside it, a further script may open and close without ending it."""
+    closing = f"/script{_NAME_END}"
+    commented = "[^<-]++|-(?!->)"
+    inner_script = f"<script{_NAME_END}(?:{commented}|<(?!{closing}))*+(?:<{closing})?+"
+    comment = f"<!(?=--)(?:{commented}|{inner_script}|<(?!{closing}))*+"
+    return f"script{_NAME_END}{TAG_REST}(?:[^<]++|{comment}|<(?!{closing}))*+(?:<{closing}{TAG_REST})?+"
+
+
+# Inside a drawing or formula, unlike in HTML, a title, style or script that closes itself is empty.
+FOREIGN_START = f"<(?:svg|math){_NAME_END}"
+FOREIGN_BORDER = f"(?=</?(?:svg|math){_NAME_END})"
+SELF_CLOSED = f"<(?:title|style|script){_NAME_END}[^<>]*+(?<=/)>"
+EMPTY_ELEMENT = "<wbr>"
+
 # The next patterns match what follows a "<".
 HIDDEN = "|".join(
     [
         f"!--(?>-?>|.*?(?:--!?>|{_INPUT_END}))",
         "(?:[!?]|/(?=[^a-z]))[^>]*+>?+",
-        _literal_element("script"),
+        _script_element(),
         _literal_element("style"),
     ]
 )
@@ -54,10 +69,18 @@ _BLOCK_TAG = f"/?(?:{'|'.join(sorted(BLOCK_TAGS))}){_NAME_END}{TAG_REST}"
 _SEAM = "\x00"
 
 
+def _with_foreign_elements_closed(html: Column) -> Column:
+    def closed(stretch: Column) -> Column:
+        emptied = F.regexp_replace(stretch, f"(?i){SELF_CLOSED}", EMPTY_ELEMENT)
+        return F.when(stretch.rlike(rf"(?i)\A{FOREIGN_START}"), emptied).otherwise(stretch)
+
+    return F.array_join(F.transform(F.split(html, f"(?i){FOREIGN_BORDER}"), closed), "")
+
+
 def visible_text(html: Column) -> Column:
     """The readable text of a page in document order, with entities decoded and white space collapsed."""
     kept_or_removed = f"(?is)(<(?:{TEXT_ONLY}|{_BLOCK_TAG}))|<(?:{HIDDEN}|{_TAG})"
-    blocks_only = F.regexp_replace(html, kept_or_removed, f"$1{_SEAM}")
+    blocks_only = F.regexp_replace(_with_foreign_elements_closed(html), kept_or_removed, f"$1{_SEAM}")
     text = F.regexp_replace(blocks_only, f"(?is)<(?:{TEXT_ONLY}|{_TAG})", " $1$2 ")
     return F.coalesce(tidy_spaces(F.replace(decode_entities(text), F.lit(_SEAM))), F.lit(""))
 

@@ -4,12 +4,13 @@ import re
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from paraloom.functions import markup
+from paraloom.functions.entities import decode_entities_in
 from paraloom.functions.markup import BLOCK_TAGS, HIDDEN, TAG_NAME, TAG_REST, TEXT_ONLY
 from paraloom.functions.text import BLANKS
 
@@ -133,17 +134,25 @@ class _Outline:
             block.texts, block.moved_down = [], block.texts + block.moved_down
 
 
+def _with_foreign_elements_closed(html: str) -> str:
+    def closed(stretch: str) -> str:
+        is_foreign = re.match(f"(?ai){markup.FOREIGN_START}", stretch)
+        return re.sub(f"(?ai){markup.SELF_CLOSED}", markup.EMPTY_ELEMENT, stretch) if is_foreign else stretch
+
+    return "".join(map(closed, re.split(f"(?ai){markup.FOREIGN_BORDER}", html)))
+
+
 def page_text_nodes(html: str) -> list[str]:
     """The non-blank text nodes of one page, white space collapsed: ``<p>a<b>b</b>c</p>`` gives a, c, b."""
     outline = _Outline()
-    for title, text_area, slash, name, text in _TOKEN.findall(html.replace("\x00", "")):
+    for title, text_area, slash, name, text in _TOKEN.findall(_with_foreign_elements_closed(html).replace("\0", "")):
         if text:
             outline.text(text)
         elif name:
             (outline.end if slash else outline.start)(name.lower())
         elif title or text_area:
             outline.elements.append(_Element("title" if title else "textarea", [title or text_area]))
-    texts = (unescape(text) for element in outline.elements for text in element.texts + element.moved_down)
+    texts = (decode_entities_in(text) for element in outline.elements for text in element.texts + element.moved_down)
     return [_SPACES.sub(" ", text) for text in texts if text.strip(BLANKS)]
 
 

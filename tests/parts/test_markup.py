@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paraloom.functions.markup import visible_text
 from paraloom.functions.text_nodes import page_text_nodes
 from paraloom.operators.pages import decode_pages
+from paraloom.plans import ingest
 from paraloom.runtime import small_frame
 from tests.support.compare import rows_of
 
@@ -34,10 +35,26 @@ def test_visible_text(spark):
     assert dict(zip(expected, texts_of(spark, expected))) == expected
 
 
+def test_drawings_nested_scripts_and_odd_references_through_the_jobs(spark, tables_with):
+    pages = [
+        ("<p>a<svg><title/></svg>b</p><p>c<script>x=1</script></p>", "ab c", ["a", "b", "c"]),
+        ("a<SVG><style x='1' /><script/><text>b</text></svg>c<script/>hidden</script>", "abc", ["a", "c", "b"]),
+        ("a<script><!--<script>x</script>y--></script>b", "ab", ["a", "b"]),
+        ("a<script><!-- x </script>b<script><!--><script></script>c", "abc", ["a", "b", "c"]),
+        ("a&#" + "9" * 5000 + ";b&#" + "0" * 5000 + "65;", "a\ufffdbA", ["a\ufffdbA"]),
+        ("a&#1;b&#xFFFF;c&#128;", "a\x01b\uffffc€", ["a\x01b\uffffc€"]),
+    ]
+    tables = tables_with(html_files=[(f"s/{at}", "s", None, page.encode()) for at, (page, *_) in enumerate(pages)])
+    bodies, nodes = (sorted(rows_of(job(spark, tables.folder))) for job in (ingest.visible_text, ingest.split_text_nodes))
+    assert [body for _, body in bodies] == [body for _, body, _ in pages]
+    assert [node for _, node in nodes] == [node for *_, own in pages for node in own]
+
+
 def test_huge_broken_markup_neither_overflows_nor_backtracks(spark):
     repeats = 50_000
     pages = ["<a " + "x=y " * repeats + ">end", "end" + "<!--" * repeats, "<script>" + "<" * repeats + "</script>end"]
     pages += ["end" + "<p " * repeats, "<div>" * repeats + "end", "</b>" * repeats + "end"]
+    pages += ["<svg>" + "<title/>" * repeats + "end", "end<script>" + "<!--<script>-" * repeats]
     assert texts_of(spark, pages) == ["end"] * len(pages)
     assert [page_text_nodes(page) for page in pages] == [["end"]] * len(pages)
 
