@@ -8,6 +8,15 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, authority and absolute path that Spark takes ``path`` to mean. A ``%`` in it is no escape."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not (located.toUri().getScheme() and located.toUri().getAuthority()):
+        located = _locate(spark, path)[0].makeQualified(located)
+    address = located.toUri()
+    return address.getScheme(), address.getAuthority() or "", address.getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paraloom.functions.text import is_one_of
 from paraloom.runtime import shuffle_partitions, small_frame
-from paraloom.sources.folders import child_names, exists, is_complete
+from paraloom.sources.folders import child_names, is_complete
 
 # Up to this many keys are handed to the Parquet reader, which skips the row groups and pages without them.
 _MAX_PUSHED_KEYS = 2_000
@@ -49,11 +49,11 @@ class ShardedTable:
             return self.read()
         shard_of_key = self._shard(int(layout.removeprefix("shards=")))
         keys = dict(wanted.select(self.key, shard_of_key).distinct().take(_MAX_PUSHED_KEYS + 1))
-        if len(keys) > _MAX_PUSHED_KEYS:
-            return self.read()
-        folders = (f"{self.path}/{layout}/shard={shard}" for shard in set(keys.values()))
-        filled = [folder for folder in folders if exists(self.spark, folder)]
-        return self._scan(filled).where(is_one_of(self.key, keys))
+        are_few = len(keys) <= _MAX_PUSHED_KEYS
+        shards = keys.values() if are_few else wanted.agg(F.collect_set(shard_of_key)).first()[0]
+        filled = set(child_names(self.spark, f"{self.path}/{layout}")) & {f"shard={shard}" for shard in shards}
+        rows = self._scan([f"{self.path}/{layout}/{name}" for name in sorted(filled)])
+        return rows.where(is_one_of(self.key, keys)) if are_few else rows
 
     def _shard(self, count: int) -> Column:
         return F.pmod(F.hash(self.key), count)

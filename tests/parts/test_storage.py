@@ -10,7 +10,7 @@ from paraloom.plans.ingest import file_inventory
 from paraloom.plans.topics import topic_lists
 from paraloom.runtime import small_frame
 from paraloom.sources.batch_tables import UpsertTable
-from paraloom.sources.file_tree import read_file_tree, write_file_tree
+from paraloom.sources.file_tree import arrow_address, read_file_tree, write_file_tree
 from paraloom.sources.sharded_table import ShardedTable
 from paraloom.sources.sinks import read_json_lines
 from paraloom.sources.tables import read_table
@@ -25,6 +25,12 @@ def test_a_file_tree_keeps_odd_names_and_empty_files(spark, odd_tables, tmp_path
     assert_same_rows(file_inventory(spark, root), inventory)
 
 
+def test_roots_mean_what_they_mean_to_spark(spark):
+    assert arrow_address(spark, "s3a://bucket/a b/100%") == "s3://bucket/a%20b/100%25"
+    assert arrow_address(spark, "hdfs://host:8020/crawl") == "hdfs://host:8020/crawl"
+    assert arrow_address(spark, "/crawl/") == arrow_address(spark, "file:/crawl") == "file:///crawl"
+
+
 def test_a_missing_root_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="root folder"):
         read_file_tree(spark, str(tmp_path / "nowhere"))
@@ -78,6 +84,15 @@ def test_a_sharded_table_reads_only_the_shards_of_the_wanted_keys(spark, setting
     assert "EqualTo(word," in plan_of(found)
 
 
+def test_a_lookup_of_many_keys_still_reads_only_their_shards(spark, tmp_path):
+    table = ShardedTable(spark, str(tmp_path), "word", "word string")
+    table.replace(spark.range(12_000).select(F.col("id").cast("string").alias("word")))
+    wanted = spark.read.parquet(str(tmp_path / "shards=4" / "shard=1"))
+    found = table.read_for(wanted)
+    assert found.count() == wanted.count() > 2_001
+    assert all("shard=1" in path for path in found.inputFiles())
+
+
 def test_the_shard_of_a_hot_key_is_written_by_several_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
     table = ShardedTable(spark, str(tmp_path), "word", "word string, id bigint")
