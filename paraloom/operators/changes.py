@@ -32,11 +32,11 @@ def newer_than_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
 def overlay_changes(files: DataFrame, decided: DataFrame) -> DataFrame:
     """The files that exist after the ``decided`` changes, with their ``status`` and the deciding ``change_id``."""
     changed_paths = Lookup.measured(decided.select("file_path"))
-    kept = changed_paths.attach_to(files, "file_path", "left_anti").withColumn("status", F.lit("kept"))
-    replaced = changed_paths.attach_to(files.select("file_path"), "file_path", "left_semi")
+    kept = changed_paths.remove_from_unique(files, "file_path").withColumn("status", F.lit("kept"))
+    replaced = changed_paths.attach_to_unique(files.select("file_path"), "file_path", "left_semi")
     put = (
         changed_paths.derive(replaced.withColumn("status", F.lit("replaced")))
-        .attach_to(decided.where(is_put()), "file_path", "left")
+        .attach_to_unique(decided.where(is_put()), "file_path", "left")
         .fillna({"status": "added"})
         .withColumns({"site": F.substring_index("file_path", "/", 1), "modified_at": F.col("changed_at")})
     )

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from paraloom.runtime import broadcast_limit, materialize_with_totals, shuffle_partitions
+from paraloom.runtime import broadcast_limit, materialize, materialize_with_totals, shuffle_partitions
 
 _FIELD_BYTES = 8
 _HOT_KEY_SAMPLE = 0.01
+_FILTER_BITS = 4
+_LEAST_FILTER_WORDS = 4096
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
@@ -67,6 +70,28 @@ class Lookup:
             return rows.join(F.broadcast(self.frame), keys, how)
         return salted_join(rows, self.frame, keys, how)
 
+    def attach_to_unique(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """``attach_to`` for ``rows`` whose key is unique, and so needs no salt."""
+        return rows.join(F.broadcast(self.frame) if self.is_small else self.frame.hint("merge"), key, how)
+
+    def remove_from_unique(self, rows: DataFrame, key: str) -> DataFrame:
+        """The ``rows`` whose unique key is not here, without shuffling the bulk of them.
+
+        Keys too many to broadcast are summed up in a Bloom filter of bounded size, a table of 64-bit words. Only the
+        rows that it cannot rule out are joined.
+        """
+        if self.is_small:
+            return self.attach_to_unique(rows, key, "left_anti")
+        word_count = max(_LEAST_FILTER_WORDS, broadcast_limit(rows.sparkSession) // (3 * _FIELD_BYTES))
+        word = F.pmod(F.xxhash64(key), word_count).alias("_word")
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key, F.lit(n))) for n in range(_FILTER_BITS))
+        own_bits = reduce(lambda one, other: one.bitwiseOR(other), bits)
+        bloom_filter = materialize(self.frame.groupBy(word).agg(F.bit_or(own_bits).alias("_bits")))
+        probed = rows.select("*", word).join(F.broadcast(bloom_filter), "_word", "left")
+        is_suspect = own_bits.bitwiseAND(F.col("_bits")).eqNullSafe(own_bits)
+        cleared = self.attach_to_unique(probed.where(is_suspect).select(rows.columns), key, "left_anti")
+        return probed.where(~is_suspect).select(rows.columns).unionByName(cleared)
+
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals each hot key of ``rows`` over as many tasks as its share of the rows calls for.

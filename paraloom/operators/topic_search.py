@@ -6,7 +6,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paraloom.functions.arrays import collect_in_order
@@ -19,9 +19,7 @@ from paraloom.operators.search import best_hit
 from paraloom.options import TOPIC_THRESHOLD
 from paraloom.runtime import materialize_with_totals
 
-# Related paragraphs are counted through the subsets of a topic list. Shares that sum to 1 stay within this
-# length for any threshold from 0.05 up.
-MAX_RELATED_TOPICS = 20
+TOPIC_SETS_PER_BLOCK = 20_000
 _PROFILES_PER_PASS = 10_000
 _SCORES_AT_A_TIME = 2_000_000
 
@@ -38,7 +36,7 @@ def paragraph_topics(mixes: DataFrame, threshold: float = TOPIC_THRESHOLD) -> Da
 
 def with_topics(hits: DataFrame, topics: DataFrame) -> DataFrame:
     """Add ``topics`` to the hits that have some row there. Few hits go to the topics, which then need no shuffle."""
-    return Lookup.measured(hits).attach_to(topics, "label").select(*hits.columns, "topics")
+    return Lookup.measured(hits).attach_to_unique(topics, "label").select(*hits.columns, "topics")
 
 
 def best_per_topic_list(hits: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def best_per_topic_list(hits: DataFrame) -> DataFrame:
 def topic_facets(hits: DataFrame, topics: DataFrame) -> DataFrame:
     """Each request's hits by topic. A hit counts under each of its topics, or else under ``NO_TOPIC``."""
     found = Lookup.measured(hits)
-    topics_of_hits = found.derive(found.frame.select("label")).attach_to(topics, "label", "left_semi")
+    topics_of_hits = found.derive(found.frame.select("label")).attach_to_unique(topics, "label", "left_semi")
     return (
         found.frame.join(topics_of_hits, "label", "left")
         .withColumn("topic", F.explode_outer("topics"))
@@ -60,26 +58,39 @@ def topic_facets(hits: DataFrame, topics: DataFrame) -> DataFrame:
     )
 
 
-def with_related_count(hits: DataFrame, topics: DataFrame) -> DataFrame:
+def _count_overlapping(asked: pa.Table, held: pa.Table) -> pa.Table:
+    """For each ``topic_set`` in ``asked``, the summed ``count`` of those in ``held`` that share a topic with it."""
+    asked_sets, held_sets = (table["topic_set"].combine_chunks() for table in (asked, held))
+    topics = held_sets.flatten().to_numpy()
+    width = 1 + max(topics.max(initial=0), asked_sets.flatten().to_numpy().max(initial=0))
+    holds, counts = np.zeros((width, len(held)), bool), held["count"].to_numpy()
+    holds[topics, held_sets.value_parent_indices().to_numpy()] = True
+    sums = [counts @ holds[own].any(axis=0) for own in asked_sets.to_pylist()]
+    return pa.table({"topic_set": asked_sets.cast(pa.list_(pa.int32())), "count": pa.array(sums, pa.int64())})
+
+
+def with_related_count(hits: DataFrame, topics: DataFrame, sets_per_block: int = TOPIC_SETS_PER_BLOCK) -> DataFrame:
     """Add the number of other paragraphs that share one of a hit's ``topics``; drop hits without any.
 
-    No hit is paired with any paragraph. Paragraphs are counted per topic set, and by inclusion and exclusion the
-    number that meet a set is the alternating sum, over its subsets, of the paragraphs that hold the whole subset.
+    No hit is paired with any paragraph. Both are reduced to their distinct topic sets, and each block of the hits'
+    sets meets each block of the paragraphs' sets in a task that returns one sum per set.
     """
     topic_set = F.sort_array("topics").alias("topic_set")
-    sets, totals = materialize_with_totals(topics.groupBy(topic_set).count(), longest=F.max(F.size("topic_set")))
-    if totals["longest"] > MAX_RELATED_TOPICS:
-        raise ValueError(f"a paragraph has more than {MAX_RELATED_TOPICS} topics; raise the topic threshold")
-    masks = F.sequence(F.lit(0), F.pow(2, F.size("topic_set")).cast("int") - 1)
-    subset = F.filter("topic_set", lambda _, at: F.bit_get("mask", at) == 1)
-    sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
+
+    def distinct_sets(rows: DataFrame) -> tuple[DataFrame, Column, Column]:
+        """The sets with their ``count``, the block of a set, and all blocks."""
+        sets, totals = materialize_with_totals(rows.groupBy(topic_set).count(), sets=F.count("*"))
+        blocks = 1 + totals["sets"] // sets_per_block
+        return sets, F.pmod(F.hash("topic_set"), blocks), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    (asked, own_row, every_row), (held, own_column, every_column) = distinct_sets(hits), distinct_sets(topics)
     related = (
-        sets.withColumn("mask", F.explode(masks))
-        .where(F.col("mask") > 0)
-        .withColumn("subset", subset)
-        .withColumn("holders", F.sum("count").over(Window.partitionBy("subset")))
+        asked.select("topic_set", own_row.alias("row"), every_column.alias("column"))
+        .groupBy("row", "column")
+        .cogroup(held.select("*", every_row.alias("row"), own_column.alias("column")).groupBy("row", "column"))
+        .applyInArrow(_count_overlapping, "topic_set array<int>, count bigint")
         .groupBy("topic_set")
-        .agg((F.sum(sign * F.col("holders")) - 1).alias("related_count"))
+        .agg((F.sum("count") - 1).alias("related_count"))
         .where(F.col("related_count") > 0)
     )
     counted = Lookup.measured(related).attach_to(hits.select("*", topic_set), "topic_set")
@@ -132,7 +143,7 @@ def _profile_candidates(mixes: DataFrame, hits: DataFrame, profiles: DataFrame,
 
     asked = F.broadcast(profiles.select("request_id"))
     hit_of = hits.join(asked, "request_id").groupBy("label").agg(F.collect_list("request_id").alias("hit_of"))
-    marked = Lookup.measured(hit_of).attach_to(mixes, "label", "left")
+    marked = Lookup.measured(hit_of).attach_to_unique(mixes, "label", "left")
     return marked.mapInArrow(candidates, "request_id bigint, label string, score double")
 
 
@@ -140,7 +151,7 @@ def matches_by_topic_mix(hits: DataFrame, mixes: DataFrame, count: int) -> DataF
     """Per request, the ``count`` paragraphs outside its hits whose shares best match the hits' weighted mean."""
     mixes, found = mixes.where(F.isnotnull("shares")).select("label", "shares"), Lookup.measured(hits)
     profiles, totals = materialize_with_totals(
-        found.attach_to(mixes, "label")
+        found.attach_to_unique(mixes, "label")
         .select("request_id", "hit", F.posexplode("shares").alias("topic", "share"))
         .groupBy("request_id", "topic")
         .agg((F.sum(F.col("hit") * F.col("share")) / F.sum("hit")).alias("share"))

@@ -2,6 +2,7 @@
 
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from paraloom.models.term_matrix import TermMatrix, term_scales
 from paraloom.operators.features import TermFrequencies
 from paraloom.operators.joins import Lookup, salted_join
 from paraloom.operators.ranking import number_rows, top_rows
+from paraloom.operators.topic_search import paragraph_topics, with_related_count
 from paraloom.options import WORD_COUNTS
 from paraloom.runtime import BROADCAST_LIMIT_SETTING, small_frame
 from paraloom.sources.tables import read_paragraphs
@@ -47,6 +49,25 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows, settings):
         assert ("SortMergeJoin" not in plan_of(lookup.attach_to(rows, "key"))) == is_broadcast
 
 
+def test_removing_many_keys_shuffles_few_of_the_rows_that_stay(spark, nothing_is_small):
+    kept = Lookup.measured(spark.range(0, ROW_COUNT, 10)).remove_from_unique(spark.range(ROW_COUNT, numPartitions=1), "id")
+    assert sorted(rows_of(kept)) == [(number,) for number in range(ROW_COUNT) if number % 10]
+    assert fullest_task(kept) > 0.89 * ROW_COUNT
+
+
+@pytest.mark.parametrize("sets_per_block", [40, 20_000])
+def test_related_counts_of_long_topic_lists_equal_comparing_all_pairs(spark, sets_per_block):
+    random = np.random.default_rng(0)
+    shares = [random.dirichlet([0.01 if number % 4 else 2.0] * 50).tolist() for number in range(200)] + [None]
+    mixes = small_frame(spark, [(str(at), row) for at, row in enumerate(shares)], "label string, shares array<double>")
+    topics = paragraph_topics(mixes, threshold=0.01)
+    lists = dict(rows_of(topics))
+    assert max(map(len, lists.values())) > 30
+    counts = {label: sum(bool(set(own) & set(other)) for other in lists.values()) - 1 for label, own in lists.items()}
+    related = with_related_count(topics, topics, sets_per_block).select("label", "related_count")
+    assert_same_rows(related, [row for row in counts.items() if row[1] > 0])
+
+
 def numbered_by_sorting(rows) -> list[tuple]:
     in_order = sorted(rows_of(rows), key=lambda row: (row[0], -row[2], row[1]))
     return [(*row, at) for _, group in groupby(in_order, lambda row: row[0]) for at, row in enumerate(group, start=1)]
