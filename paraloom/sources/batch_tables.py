@@ -87,6 +87,10 @@ class UpsertTable:
         """The current rows among some replaced ones, which is cheaper where those do no harm."""
         return self._scan(list(self._folders().values())).select(self._columns)
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._scan([batch_folder(self.path, batch)]).select(self._columns)
+
     @property
     def _snapshots(self) -> str:
         return f"{self.path}/snapshots"

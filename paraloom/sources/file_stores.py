@@ -1,7 +1,8 @@
 """Stored tables about files, kept current from the crawler's changes.
 
 Every changed file keeps a row with the version of its deciding change, even if it was deleted or has no text.
-That row is what stops a late, older change from overwriting or reviving the file.
+That row is what stops a late, older change from overwriting or reviving the file. The versions are also kept in a
+narrow table of their own, so that applying changes never reads through the stored contents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,23 +24,33 @@ class _FileStore:
     """Rows by ``file_path``; a subclass says which rows stand for a change."""
 
     def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
-        schema = f"file_path string, changed_at timestamp, change_id bigint, {columns}"
-        self._table = UpsertTable(spark, path, "file_path", schema)
+        version = "file_path string, changed_at timestamp, change_id bigint"
+        self._table = UpsertTable(spark, path, "file_path", f"{version}, {columns}")
+        self._versions = UpsertTable(spark, f"{path}/versions", "file_path", version)
 
     def apply(self, changes: DataFrame) -> int:
         """Store what ``changes`` newly decide, and return the number of files affected. A repeat writes nothing."""
         news, totals = materialize_with_totals(
             deciding_changes(changes), files=F.count("*"), path_bytes=total_bytes(changes.select("file_path"))
         )
-        batch = self._table.next_batch()
+        batch = self._record_versions()
         if batch:
             paths = Lookup(news.select("file_path"), totals["path_bytes"])
-            stored = paths.attach_to(self._table.read_unmerged(), "file_path", "left_semi")
+            stored = paths.attach_to_unique(self._versions.read_unmerged(), "file_path", "left_semi")
             news, totals = materialize_with_totals(newer_than_stored(news, stored), files=F.count("*"))
         if totals["files"]:
             self._table.upsert(self._rows_for(news), batch)
+            self._versions.upsert(news, batch)
         return totals["files"]
 
+    def _record_versions(self) -> int:
+        """Make up for versions that a first scan or a stopped run did not record. Returns the next batch's number."""
+        next_batch = self._table.next_batch()
+        for batch in range(self._versions.next_batch(), next_batch):
+            changed = self._table.read_batch(batch).select("file_path", *VERSION_COLUMNS)
+            self._versions.upsert(changed.dropna("all", subset=list(VERSION_COLUMNS)).distinct(), batch)
+        return next_batch
+
     def _rows_for(self, changes: DataFrame) -> DataFrame:
         return changes
 

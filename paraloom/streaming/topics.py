@@ -1,7 +1,11 @@
 """Streaming topics: assigning them, following their volume, and learning them."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paraloom.functions.dates import utc_day
 from paraloom.functions.shares import leading_shares
@@ -18,6 +22,7 @@ from paraloom.streaming.job import StreamJob
 
 # The row of a day that counts all its paragraphs, with or without topics.
 _WHOLE_DAY = -1
+_SIDES = pd.Index(["left", "right"])
 
 
 def scoring_job(
@@ -34,11 +39,40 @@ def scoring_job(
     return StreamJob(clean_paragraphs(archive).select("label", "words"), output_root, store_batch, assigned.read)
 
 
+def _meet(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    halves = list(state.getOption or (None, None))
+    for rows in arrivals:
+        for side, half in zip(rows["side"], rows["half"]):
+            halves[side] = half
+    if None in halves:
+        state.update(tuple(halves))
+    else:
+        state.remove()
+        yield pd.DataFrame([halves], columns=_SIDES)
+
+
+def join_once(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The other columns of two streams, joined on a ``key`` that is unique in each.
+
+    A row waits in the state for as long as its partner takes, and leaves it when they meet. Spark's own join would
+    keep both for ever unless it may drop late rows. The rows wait as JSON, which Python need not look into.
+    """
+    sides = (left, right)
+    first, second = (
+        rows.select(key, F.lit(side).alias("side"), F.to_json(F.struct(*rows.drop(key).columns)).alias("half"))
+        for side, rows in enumerate(sides)
+    )
+    pair, by_key = "left string, right string", first.union(second).groupBy(key)
+    met = by_key.applyInPandasWithState(_meet, pair, pair, "append", GroupStateTimeout.NoTimeout)
+    halves = (F.from_json(name, rows.drop(key).schema).alias(name) for name, rows in zip(met.columns, sides))
+    return met.select(*halves).select("left.*", "right.*")
+
+
 def trend_job(archive: DataFrame, mixes: DataFrame, output_root: str, threshold: float = TOPIC_THRESHOLD) -> StreamJob:
     """Join both streams by label, and keep each topic's daily sums current in ``daily-topics/``.
 
-    Either side may come any time later, so the join has no watermark. Its state holds only a day for each
-    paragraph and the few leading shares.
+    Either side may come any time later, so there is no watermark. The state holds only the labels that are still
+    unmatched, each with its day or its few leading shares.
     """
     days = archive.where(F.isnotnull("fetched_at")).select("label", utc_day(F.col("fetched_at")).alias("fetch_day"))
     topics = mixes.select("label", leading_shares(F.col("shares"), threshold).alias("topics"))
@@ -63,7 +97,7 @@ def trend_job(archive: DataFrame, mixes: DataFrame, output_root: str, threshold:
             .drop("share_sum")
         )
 
-    return StreamJob(days.join(topics, "label"), output_root, store_batch, read_result)
+    return StreamJob(join_once(days, topics, "label"), output_root, store_batch, read_result)
 
 
 def learning_job(

@@ -3,6 +3,7 @@
 import shutil
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -10,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from paraloom.plans import streams
 from paraloom.streaming.collection import word_frequency_job
-from paraloom.streaming.feeds import watch_folder
+from paraloom.streaming.feeds import replay_table, watch_folder
 from paraloom.streaming.job import StreamJob
+from paraloom.streaming.topics import trend_job
 from tests.support.compare import assert_columns, assert_same_rows, rows_of
 from tests.support.plain_models import Lda, hashed, perplexity_ratio, tfidf, topic_list
 
@@ -51,6 +53,16 @@ def test_files_that_arrive_in_a_watched_folder_are_added(spark, tables_with, tmp
         assert_same_rows(job.catch_up().select("word", "occurrences"), counts.items())
 
 
+def test_matched_labels_leave_the_state(spark, tables_with, tmp_path):
+    paragraphs = [(label, "s", datetime(2024, 1, 1), []) for label in "abcd"]
+    tables, root = tables_with(paragraph_words=paragraphs, topic_mixes=[(x, [1.0]) for x in "ecba"]), str(tmp_path)
+    job = trend_job(*(replay_table(spark, tables.folder, n, root, 2) for n in ("paragraph_words", "topic_mixes")), root)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [4, 2]
+    assert rows_of(job.read_result().select("paragraphs")) == [(3,)]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -2,8 +2,11 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from paraloom.plans import streams, updates
+from paraloom.sources.file_stores import DecidedChanges
+from paraloom.sources.tables import read_table
 from tests.support import odd_rows, plain_models, plain_text
 from tests.support.compare import assert_columns, assert_same_rows, rows_of
 
@@ -47,6 +50,17 @@ def test_a_refresh_reads_no_unchanged_file_and_a_repeat_changes_nothing(spark, o
         assert_same_rows(result, current_features(odd_tables))
 
 
+def test_changes_are_applied_without_reading_the_stored_contents(spark, odd_tables, tmp_path):
+    store, changes = DecidedChanges(spark, str(tmp_path)), read_table(spark, odd_tables.folder, "file_changes")
+    files = store.apply(changes)
+    (tmp_path / "versions" / "batch=00000000" / "_SUCCESS").unlink()
+    assert store.apply(changes) == 0
+    for part in (tmp_path / "batch=00000000").glob("part-*"):
+        part.write_bytes(b"made unreadable for the test")
+    assert store.apply(changes) == 0
+    assert store.apply(changes.withColumn("change_id", F.col("change_id") + 1000)) == files
+
+
 def test_streamed_changes_leave_the_paragraphs_of_the_deciding_versions(spark, tables):
     result = streams.stream_file_paragraphs(spark, tables.folder)
     assert_columns(result, "label string, change_id bigint, paragraph string, words array<string>")
