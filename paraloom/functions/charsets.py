@@ -1,5 +1,7 @@
 """Decoding bytes by the charset that each row names."""
 
+import codecs
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,13 +13,61 @@ HONOURED_CHARSETS = (
     *(f"ISO-8859-{part}" for part in (*range(1, 11), *range(13, 17))),
     *(f"WINDOWS-{page}" for page in range(1250, 1259)),
 )
+# The registered aliases of the most common charsets, and two widespread spellings.
+ALIASES = {
+    "UTF-8": ("CSUTF8", "UTF8"),
+    "GBK": ("CP936", "MS936", "WINDOWS-936", "CSGBK"),
+    "GB2312": ("CSGB2312",),
+    "GB18030": ("CSGB18030",),
+    "BIG5": ("CSBIG5",),
+    "ISO-8859-1": ("ISO_8859-1:1987", "ISO-IR-100", "ISO_8859-1", "LATIN1", "L1", "IBM819", "CP819", "CSISOLATIN1"),
+    "WINDOWS-1252": ("CSWINDOWS1252", "CP1252"),
+}
+# What a file that fits neither its declaration nor UTF-8 may be written in. The earlier one wins a tie.
+DETECTABLE_CHARSETS = ("WINDOWS-1252", "GB18030", "BIG5")
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def charset_to_use(declared: Column, default: str) -> Column:
-    """The declared charset in upper case, or the default if it is missing or unknown."""
+def recognised_charset(declared: Column) -> Column:
+    """The main name of the declared charset in upper case, or null if it is missing or unknown."""
     name = F.upper(declared)
-    return F.when(name.isin(*HONOURED_CHARSETS), name).otherwise(default.upper())
+    by_alias = (F.when(name.isin(*aliases), main_name) for main_name, aliases in ALIASES.items())
+    return F.coalesce(F.when(name.isin(*HONOURED_CHARSETS), name), *by_alias)
+
+
+def charset_to_use(declared: Column, default: str) -> Column:
+    return F.coalesce(recognised_charset(declared), F.lit(default.upper()))
+
+
+def _fits(raw: bytes, charset: str) -> bool:
+    """Whether all bytes form characters of ``charset``, apart from a last one that is cut off."""
+    decoder = codecs.getincrementaldecoder(charset)()
+    try:
+        decoder.decode(raw)
+    except UnicodeDecodeError:
+        return False
+    # Multibyte decoders wait for more even after a byte that begins no character.
+    return decoder.getstate()[0][:1] not in (b"\x80", b"\xff")
+
+
+def _readings(raw: bytes, declared: str | None) -> list[tuple[str, str]]:
+    for status, charset in (("declared", declared), ("default", "UTF-8")):
+        if charset and _fits(raw, charset):
+            return [(status, charset)]
+    detected = [("detected", charset) for charset in DETECTABLE_CHARSETS if _fits(raw, charset)]
+    return [*detected, ("damaged", declared or "UTF-8")]
+
+
+def plausible_readings(raw: Column, declared: Column) -> Column:
+    """The ``(status, charset)`` pairs worth trying for a file; just one if there is no doubt."""
+
+    def each_file(files: pa.Array, names: pa.Array) -> pa.Array:
+        pairs = zip(files.to_pylist(), names.to_pylist())
+        found = [[("unread", None)] if data is None else _readings(data, name) for data, name in pairs]
+        return pa.array(found, pa.list_(pa.struct({"status": pa.string(), "charset": pa.string()})))
+
+    # Without the marker, a filter on the readings would be pushed down and try every file twice.
+    return F.arrow_udf(each_file, "array<struct<status: string, charset: string>>").asNondeterministic()(raw, declared)
 
 
 @F.arrow_udf(StringType())

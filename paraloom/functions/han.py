@@ -93,6 +93,20 @@ def _cheapest_entries(run: str, lexicon: Lexicon) -> list[str]:
     return words
 
 
+def _settled_entries(run: str, lexicon: Lexicon) -> list[str]:
+    """The longest entries, except in stretches where entries partly overlap; there the cheapest reading."""
+    words, start = [], 0
+    while start < len(run):
+        longest = [*lexicon.entries_at(run, start), run[start]][0]
+        inner, end = start + 1, start + len(longest)
+        while inner < end:
+            end = max([end, *(inner + len(word) for word in lexicon.entries_at(run, inner))])
+            inner += 1
+        words += [longest] if end == start + len(longest) else _cheapest_entries(run[start:end], lexicon)
+        start = end
+    return words
+
+
 def _read(text: str, lexicon: Lexicon, cut_run: Reading) -> list[str]:
     words = []
     for han, other in _RUNS.findall(text):
@@ -115,12 +129,12 @@ def likeliest_words(text: str, lexicon: Lexicon) -> list[str]:
     return _read(text, lexicon, _cheapest_entries)
 
 
-def likeliest_words_with_quantities(text: str, lexicon: Lexicon) -> list[str]:
-    """``likeliest_words``, with each numeral joined to the numerals and the measure word right after it."""
+def disambiguated_words(text: str, lexicon: Lexicon) -> list[str]:
+    """``smart_words`` with competing readings weighed, and numerals joined to the measure word right after them."""
     words = []
     for stretch in _UNBROKEN.findall(text):
         after_numeral = False
-        for word in likeliest_words(stretch, lexicon):
+        for word in _read(stretch, lexicon, _settled_entries):
             is_numeral = _NUMERAL.fullmatch(word) is not None
             if after_numeral and (is_numeral or word in _MEASURE_WORDS):
                 words[-1] += word
@@ -130,6 +144,12 @@ def likeliest_words_with_quantities(text: str, lexicon: Lexicon) -> list[str]:
     return words
 
 
+def distinct_entries(text: str, lexicon: Lexicon) -> list[str]:
+    """Each entry of two or more characters that occurs anywhere in the text, once."""
+    runs = (han for han, _ in _RUNS.findall(text))
+    return sorted({word for run in runs for start in range(len(run)) for word in lexicon.entries_at(run, start)})
+
+
 def unknown_stretches(text: str, lexicon: Lexicon) -> list[str]:
     """Stretches of two or more Han characters that ``smart_words`` leaves single and that no word list knows."""
 
@@ -140,4 +160,4 @@ def unknown_stretches(text: str, lexicon: Lexicon) -> list[str]:
     return [stretch for unknown, words in groups if unknown and len(stretch := "".join(words)) > 1]
 
 
-READING_BY_GRANULARITY = {"smart": smart_words, "fine": fine_words}
+READING_BY_GRANULARITY = {"smart": smart_words, "fine": fine_words, "disambiguated": disambiguated_words}

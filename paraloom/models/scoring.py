@@ -8,13 +8,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paraloom.functions.gamma import digamma
+from paraloom.functions.terms import term_of
 from paraloom.models.blocks import Block
 from paraloom.models.mixtures import SCORING_TOLERANCE, Posterior, dirichlet_divergence, divergence_parts
 from paraloom.models.term_matrix import TermMatrix
 from paraloom.models.term_vectors import TermVectors
 from paraloom.models.topic_model import TopicModel
-from paraloom.operators.features import TermFrequencies
-from paraloom.options import ALL_SITES
+from paraloom.operators.features import TermFrequencies, postings
+from paraloom.operators.joins import Lookup
+from paraloom.options import ALL_SITES, WORD_COUNTS
 from paraloom.runtime import materialize
 
 
@@ -49,6 +52,26 @@ class TopicScorer:
         """The paragraphs with their topic ``shares`` in place of their words."""
         return self._infer(paragraphs, "shares array<double>", shares=Posterior.shares)
 
+    def explain(self, paragraphs: DataFrame) -> DataFrame:
+        """``(label, word, occurrences, term)`` with the ``topic`` that each word supports most in its paragraph.
+
+        ``probability`` is the part of the word that goes to that topic. Both are null for a term outside the model.
+        """
+        totals, width = self._topic_totals, self._model.topic_count
+        affinities = self._vectors.map(lambda rows: digamma(rows[:, :-1]) - digamma(totals), width).to_frame()
+        kept = paragraphs.select("label", F.col("words").alias("kept"), "words")
+        solved = self._infer(kept, "leanings array<double>", leanings=Posterior.expected_log_shares)
+        words = postings(solved.withColumnRenamed("kept", "words"), WORD_COUNTS).withColumnRenamed("term", "word")
+        odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
+        return (
+            Lookup.measured(affinities)
+            .attach_to(words.withColumn("term", term_of(F.col("word"), self._model.features)), "term", "left")
+            .withColumn("logits", F.zip_with("leanings", "vector", lambda leaning, affinity: leaning + affinity))
+            .withColumn("top", F.array_max("logits"))
+            .withColumns({"topic": (F.array_position("logits", F.col("top")) - 1).cast("int"), "probability": 1 / odds})
+            .select("label", "word", "occurrences", "term", "topic", "probability")
+        )
+
     def evaluate(self, paragraphs: DataFrame) -> DataFrame:
         """One row with the variational ``log_likelihood`` of all paragraphs and their ``log_perplexity``."""
         return (

@@ -18,7 +18,7 @@ from paraloom.models.topic_model import TopicModel
 from paraloom.models.training import as_model, topic_spans, train_side_by_side
 from paraloom.operators.features import TermFrequencies
 from paraloom.operators.vocabulary import word_counts
-from paraloom.options import WORD_COUNTS, FeatureOptions, TrainingOptions, require
+from paraloom.options import WORD_COUNTS, WORD_TFIDF, TrainingOptions, require
 from paraloom.runtime import small_frame
 
 
@@ -103,10 +103,9 @@ def compare_random_starts(
 ) -> DataFrame:
     """For each topic of a first model, the cosine to its partner in models fitted from other random starts."""
     require(starts >= 2, f"comparing takes at least 2 random starts: {starts}")
-    features = FeatureOptions(bucket_count=None)
     runs = [replace(options, seed=options.seed + start) for start in range(starts)]
-    frequencies = TermFrequencies.of(paragraphs, features)
-    weights = train_side_by_side(paragraphs, features, frequencies, runs)
+    frequencies = TermFrequencies.of(paragraphs, WORD_TFIDF)
+    weights = train_side_by_side(paragraphs, WORD_TFIDF, frequencies, runs)
 
     products = weights.total(lambda rows: rows.T @ rows)
     cosines = divide_or_zero(products, np.sqrt(np.outer(products.diagonal(), products.diagonal())))
@@ -121,7 +120,7 @@ def compare_random_starts(
         "topic int, mean_similarity double, min_similarity double, found_again int, other_runs int",
     )
     words = (
-        top_terms(as_model(weights.columns(first.start, first.stop), features, frequencies, options), word_count)
+        top_terms(as_model(weights.columns(first.start, first.stop), WORD_TFIDF, frequencies, options), word_count)
         .groupBy("topic")
         .agg(collect_in_order(F.col("term"), F.col("term_rank")).alias("top_words"))
     )

@@ -17,8 +17,12 @@ from paraloom.runtime import require_columns
 from paraloom.sources import spark_ml
 from paraloom.sources.folders import require_path
 from paraloom.sources.sinks import table_properties, write_table
+from paraloom.sources.spark_ml import SavedLda
 from paraloom.sources.tables import table_path
 
+# Stands in for a weight of zero, whose expected logarithm is not finite.
+_TINY = 1e-12
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -35,14 +39,23 @@ class TopicModel:
         return cls(table, features, options.topic_count, options.paragraph_prior, options.word_prior)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, features: FeatureOptions = HASHED_TFIDF) -> TopicModel:
+    def load(
+        cls,
+        spark: SparkSession,
+        path: str,
+        features: FeatureOptions = HASHED_TFIDF,
+        vocabulary: DataFrame | None = None,
+    ) -> TopicModel:
         """Load a model for use with ``features``, and refuse one that was made for other features.
 
         ``path`` holds what ``save`` wrote, a bare table ``(bucket_no, weights)`` over the default hashed features,
-        or an LDA model that Spark ML trained on hashed features.
+        or an LDA model of Spark ML. That is taken as hashed, unless a ``vocabulary`` of ``(word, word_id)`` is given.
         """
         require_path(spark, path, "topic model")
-        model = cls._from_spark_ml(spark, path) if spark_ml.is_model_folder(spark, path) else cls._read(spark, path)
+        if spark_ml.is_model_folder(spark, path):
+            model = cls._from_spark_ml(spark_ml.read_lda(spark, path), features, vocabulary)
+        else:
+            model = cls._read(spark, path)
         if model.features != features:
             raise ValueError(f"the model at {path} was made for {model.features}, not for {features}")
         return model
@@ -59,9 +72,16 @@ class TopicModel:
         return cls(table.withColumnRenamed(_term_column(features), "term"), features, **settings)
 
     @classmethod
-    def _from_spark_ml(cls, spark: SparkSession, path: str) -> TopicModel:
-        lda = spark_ml.read_lda(spark, path)
-        return cls(lda.weights, FeatureOptions(lda.feature_count), lda.topic_count, lda.paragraph_prior, lda.word_prior)
+    def _from_spark_ml(cls, lda: SavedLda, features: FeatureOptions, vocabulary: DataFrame | None) -> TopicModel:
+        table = lda.weights.withColumn("weights", F.transform("weights", lambda own: F.greatest(own, F.lit(_TINY))))
+        if vocabulary is not None:
+            size, last_id = vocabulary.agg(F.count("*"), F.max("word_id")).first()
+            if not size == lda.feature_count == (last_id or 0) + 1:
+                raise ValueError(f"the model has {lda.feature_count} features, the vocabulary {size} up to {last_id}")
+            table = table.toDF("word_id", "weights").join(vocabulary, "word_id")
+            table = table.select(F.col("word").alias("term"), "word_id", "weights")
+        made_for = replace(features, bucket_count=lda.feature_count if vocabulary is None else None)
+        return cls(table, made_for, lda.topic_count, lda.paragraph_prior, lda.word_prior)
 
     def save(self, path: str) -> TopicModel:
         """Replace ``path`` by this model with its options, and return the saved copy.

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from paraloom.functions.arrays import term_counts, term_positions
 from paraloom.functions.terms import best_first, inverse_frequency, terms_of
 from paraloom.functions.text import file_of
-from paraloom.operators.joins import Lookup, total_bytes
+from paraloom.operators.joins import Lookup, salted_join, total_bytes
 from paraloom.operators.ranking import top_rows
 from paraloom.options import EXACT_TFIDF, FeatureOptions
-from paraloom.runtime import broadcast_limit, materialize_with_totals, require_columns
+from paraloom.runtime import materialize_with_totals, require_columns
 
 UNUSABLE_REASONS = ("unknown_word", "missing_weight", "bad_words_count")
 
@@ -70,21 +70,11 @@ class TermFrequencies:
         return cls(Lookup(terms, totals["size"]), totals["paragraphs"], totals["postings"])
 
     def with_idf(self, rows: DataFrame) -> DataFrame:
-        """Add the ``idf`` of each row's ``term``.
-
-        Of a vocabulary too large to broadcast, the frequent terms still are: they are few, yet they hold most
-        postings and all hot keys. Only the postings of rare terms go through a shuffle.
-        """
+        """Add the ``idf`` of each row's ``term``. The frequencies tell which terms need salts, if a shuffle is due."""
         idf = self.terms.frame.select("term", "idf")
         if self.terms.is_small:
             return rows.join(F.broadcast(idf), "term")
-        max_frequent_terms = max(1_000, broadcast_limit(rows.sparkSession) // 64)
-        is_frequent = F.col("df") > self.posting_count / max_frequent_terms
-        frequent = Lookup.measured(self.terms.frame.where(is_frequent).select("term", "idf"))
-        rare = self.terms.frame.where(~is_frequent).select("term", "idf").hint("merge")
-        return frequent.attach_to(rows, "term").unionByName(
-            frequent.attach_to(rows, "term", "left_anti").join(rare, "term")
-        )
+        return salted_join(rows, idf, ["term"], key_counts=self.terms.frame.select("term", F.col("df").alias("count")))
 
 
 def tfidf(
@@ -100,6 +90,15 @@ def tfidf(
     return weighted.withColumns({"tf": tf, "tfidf": tf * F.col("idf")})
 
 
+def weigh_bucket_counts(paragraphs: DataFrame) -> DataFrame:
+    """``(label, bucket, tf, tfidf)`` from paragraphs whose ``counts`` are the ``term_counts`` of their buckets."""
+    frequencies = TermFrequencies.of_term_sets(paragraphs.select(F.col("counts.term").alias("terms")))
+    tf = F.col("occurrences").cast("long")
+    return frequencies.with_idf(paragraphs.select("label", F.inline("counts"))).select(
+        "label", F.col("term").alias("bucket"), tf.alias("tf"), (tf * F.col("idf")).alias("tfidf")
+    )
+
+
 def assemble_vectors(weighted: DataFrame) -> DataFrame:
     """Gather ``(label, term, tf, tfidf)`` into ``(label, terms, raw_features, features)``, by ascending term."""
     entry = F.struct("term", F.col("tf").cast("double").alias("tf"), "tfidf")

@@ -93,18 +93,20 @@ class Lookup:
         return probed.where(~is_suspect).select(rows.columns).unionByName(cleared)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that deals each hot key of ``rows`` over as many tasks as its share of the rows calls for.
 
-    A sample only chooses the salts; every row is joined. With P shuffle partitions fewer than P keys can hold more
-    than one partition's share, which bounds the broadcast list of hot keys. A salt depends on nothing but the
-    row's values, so a retried task sends every row to the same place.
+    The shares come from ``key_counts``, the keys with their ``count``, or else from a sample; every row is joined.
+    With P shuffle partitions fewer than P keys can hold more than one partition's share, which bounds the broadcast
+    list of hot keys. A salt depends on nothing but the row's values, so a retried task sends it to the same place.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
-    counts, totals = materialize_with_totals(
-        rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("_key")).count(), rows=F.sum("count")
-    )
+    if key_counts is None:
+        key_counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    counts, totals = materialize_with_totals(key_counts.select(key_hash.alias("_key"), "count"), rows=F.sum("count"))
     salts = F.ceil(F.col("count") * partitions / max(1, totals["rows"]))
     hot = F.broadcast(counts.select("_key", salts.alias("_salts")).where(F.col("_salts") > 1))
 

@@ -61,6 +61,12 @@ class Segmenter:
         both = entries.unionByName(list_entries(stop_words), allowMissingColumns=True)
         return cls(both.groupBy("word").agg(F.max("cost").alias("cost"), F.bool_or(F.isnull("cost")).alias("stop")))
 
+    def with_words(self, words: DataFrame, stop: bool = False) -> Segmenter:
+        """This dictionary with each ``word`` as a further entry, or else as a further stop word."""
+        added = words.select("word", F.lit(None if stop else 1.0).alias("cost"), F.lit(stop).alias("stop"))
+        both = self.entries.frame.unionByName(added).groupBy("word")
+        return Segmenter(both.agg(F.max("cost").alias("cost"), F.bool_or("stop").alias("stop")))
+
     def cut(
         self, texts: DataFrame, column: str, reading: Reading = smart_words, keep_stop_words: bool = False
     ) -> DataFrame:

@@ -56,6 +56,20 @@ def widespread_words(paragraphs: DataFrame, stop_words: DataFrame, min_percent:
     )
 
 
+def changed_words(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The words whose ``occurrences`` or ``df`` differ between two sets of paragraphs, with both of each."""
+    sides = {"before": before, "after": after}
+    old, new = (rows.select(F.lit(side).alias("side"), "words") for side, rows in sides.items())
+    figures = [
+        F.sum(F.when(F.col("side") == side, amount).otherwise(0)).alias(f"{name}_{side}")
+        for name, amount in (("occurrences", F.col("occurrences")), ("df", F.lit(1)))
+        for side in sides
+    ]
+    counted = old.union(new).select("side", F.inline(term_counts(F.col("words"))))
+    differs = (F.col("occurrences_before") != F.col("occurrences_after")) | (F.col("df_before") != F.col("df_after"))
+    return counted.groupBy(F.col("term").alias("word")).agg(*figures).where(differs)
+
+
 def adjacent_pairs(paragraphs: DataFrame, min_occurrences: int) -> DataFrame:
     """Pairs of adjacent words that occur often enough, with their pointwise mutual information."""
     pair_count = F.size("words") - 1

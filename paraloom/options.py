@@ -14,6 +14,8 @@ BUCKET_COUNT = 262_144
 TOPIC_THRESHOLD = 0.1
 # Stands for the whole collection in reports by site.
 ALL_SITES = "(all)"
+# Ways to cut Han text: longest word first, every word, or the likeliest of the competing readings.
+GRANULARITIES = ("smart", "fine", "disambiguated")
 
 
 def require(condition: bool, message: str) -> None:
@@ -54,7 +56,7 @@ class TextOptions:
 
     def __post_init__(self) -> None:
         SplitRule.parse(self.split_type, self.stop_characters)
-        require(self.granularity in ("smart", "fine"), f"granularity must be 'smart' or 'fine': {self.granularity!r}")
+        require(self.granularity in GRANULARITIES, f"granularity must be one of {GRANULARITIES}: {self.granularity!r}")
         try:
             codecs.lookup(self.default_charset)
         except LookupError:
@@ -94,6 +96,7 @@ class FeatureOptions:
 
 HASHED_TFIDF = FeatureOptions()
 EXACT_TFIDF = FeatureOptions(bucket_count=None, relative=True)
+WORD_TFIDF = FeatureOptions(bucket_count=None)
 WORD_COUNTS = FeatureOptions(bucket_count=None, use_idf=False)
 
 
@@ -146,12 +149,19 @@ ONLINE_TRAINING = TrainingOptions(optimizer="online", paragraph_prior=3.0, word_
 
 @dataclass(frozen=True)
 class JobOptions:
-    """Everything that shapes the job from saved files to search results."""
+    """Everything that shapes the job from saved files to search results.
+
+    ``learn_lexicon`` adds the Han words that the files themselves suggest to the dictionary. With a ``stop_share``,
+    the words held by more than that share of the paragraphs join the stop list.
+    """
 
     text: TextOptions = field(default_factory=TextOptions)
     features: FeatureOptions = HASHED_TFIDF
     training: TrainingOptions = field(default_factory=TrainingOptions)
     topic_threshold: float = TOPIC_THRESHOLD
+    learn_lexicon: bool = False
+    stop_share: float | None = None
 
     def __post_init__(self) -> None:
         require(0 <= self.topic_threshold < 1, f"topic threshold must be in [0, 1): {self.topic_threshold}")
+        require(self.stop_share is None or 0 < self.stop_share < 1, f"stop share must be in (0, 1): {self.stop_share}")

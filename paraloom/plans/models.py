@@ -1,16 +1,18 @@
 """Jobs that apply the stored topic model to the archive and check how well it still fits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paraloom.models import diagnostics
 from paraloom.models.publishing import publish_topic_words
 from paraloom.models.scoring import TopicScorer
 from paraloom.models.topic_model import read_stored_model
+from paraloom.operators.features import TermFrequencies
 from paraloom.operators.topic_reports import topic_count_of
 from paraloom.operators.topic_search import with_topic_list
 from paraloom.options import TOPIC_THRESHOLD
 from paraloom.runtime import output_folder
-from paraloom.sources.tables import read_paragraphs, read_table
+from paraloom.sources.tables import read_paragraphs, read_spread_paragraphs, read_table
 
 
 def model_topic_words(
@@ -36,6 +38,15 @@ def model_infer_topics(spark: SparkSession, data_dir: str, threshold: float = TO
     return with_topic_list(mixes, threshold)
 
 
+def explain_paragraph_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why paragraphs get their topics: each word's weight, the topic that it supports there, and how clearly."""
+    model, paragraphs = read_stored_model(spark, data_dir), read_spread_paragraphs(spark, data_dir)
+    frequencies = TermFrequencies.of(paragraphs, model.features)
+    explained = frequencies.with_idf(TopicScorer(model.with_idf(frequencies)).explain(paragraphs))
+    weight = F.col("occurrences") * F.col("idf")
+    return explained.select("label", "word", weight.alias("weight"), "topic", "probability")
+
+
 def model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's variational log likelihood and log perplexity on the whole archive."""
     paragraphs = read_paragraphs(spark, data_dir)

@@ -20,7 +20,7 @@ from paraloom.options import (
     HASHED_TFIDF,
     ONLINE_TRAINING,
     TOPIC_THRESHOLD,
-    FeatureOptions,
+    WORD_TFIDF,
     TrainingOptions,
 )
 from paraloom.runtime import output_folder, small_frame
@@ -44,7 +44,7 @@ def train_topics_online(
     spark: SparkSession, data_dir: str, output_root: str | None = None, options: TrainingOptions = ONLINE_TRAINING
 ) -> DataFrame:
     """Fit topics over the exact vocabulary batch by batch, and save them with it to ``lda-model/``."""
-    model = train_topic_model(read_spread_paragraphs(spark, data_dir), FeatureOptions(bucket_count=None), options)
+    model = train_topic_model(read_spread_paragraphs(spark, data_dir), WORD_TFIDF, options)
     saved = model.save(model_folder(output_folder(spark, output_root)))
     return saved.with_probabilities().select(F.col("term").alias("word"), "probabilities")
 

@@ -1,4 +1,4 @@
-"""Batch jobs that bring stored data up to date with the crawler's change log."""
+"""Batch jobs that bring stored data up to date with the crawler's change log or with a new dictionary."""
 
 from collections.abc import Iterator
 
@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paraloom.operators.changes import overlay_changes
+from paraloom.operators.segmenter import Segmenter, list_entries
+from paraloom.operators.word_statistics import changed_words
 from paraloom.options import require
 from paraloom.runtime import output_folder
 from paraloom.sources.file_stores import DecidedChanges, FeatureStore
 from paraloom.sources.sinks import write_table
 from paraloom.sources.tables import read_segmenter, read_table
+from paraloom.sources.word_store import WordStore
 
 
 def _logged_periods(changes: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -46,3 +49,17 @@ def refresh_search_index(spark: SparkSession, data_dir: str, output_root: str |
     store.initialize(read_table(spark, data_dir, "html_files"))
     store.apply(changes)
     return store.read()
+
+
+def reindex_after_dictionary_change(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The words whose counts change when the user's dictionary joins the main one, applied to ``word-store/``."""
+    lexicon = read_table(spark, data_dir, "lexicon", "origin string")
+    main, stop_words = lexicon.where(F.col("origin") == "main"), read_table(spark, data_dir, "stop_words")
+    store = WordStore(spark, f"{output_folder(spark, output_root)}/word-store")
+    store.initialize(read_table(spark, data_dir, "html_files"), Segmenter.from_lists(main, stop_words))
+    store.recut(Segmenter.from_lists(lexicon, stop_words))
+
+    changed = changed_words(store.paragraphs(as_initialized=True), store.paragraphs())
+    added = list_entries(lexicon).subtract(list_entries(main)).withColumn("new_entry", F.lit(True))
+    marked = changed.join(added, "word", "left").fillna({"new_entry": False})
+    return marked.select("word", "new_entry", *changed.columns[1:])

@@ -29,7 +29,7 @@ def segment_disambiguated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plain text in its likeliest reading by the collection's word frequencies, with quantities kept whole."""
     texts = read_table(spark, data_dir, "plain_texts")
     segmenter = weigh_entries(texts, read_segmenter(spark, data_dir))
-    return segmenter.cut(texts, "body", han.likeliest_words_with_quantities).select("file_path", "words", "stopped")
+    return segmenter.cut(texts, "body", han.disambiguated_words).select("file_path", "words", "stopped")
 
 
 def segment_learned(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paraloom.functions.arrays import term_counts
 from paraloom.functions.terms import terms_of
 from paraloom.operators.changes import VERSION_COLUMNS, deciding_changes, is_put, newer_than_stored
-from paraloom.operators.features import TermFrequencies
+from paraloom.operators.features import weigh_bucket_counts
 from paraloom.operators.ingest import ingest_files
 from paraloom.operators.joins import Lookup, total_bytes
 from paraloom.operators.segmenter import Segmenter
@@ -126,9 +126,4 @@ class FeatureStore(_ParsedStore):
 
     def read(self) -> DataFrame:
         """``(label, bucket, tf, tfidf)`` over the current paragraphs."""
-        paragraphs = self._paragraphs()
-        frequencies = TermFrequencies.of_term_sets(paragraphs.select(F.col("counts.term").alias("terms")))
-        tf = F.col("occurrences").cast("long")
-        return frequencies.with_idf(paragraphs.select("label", F.inline("counts"))).select(
-            "label", F.col("term").alias("bucket"), tf.alias("tf"), (tf * F.col("idf")).alias("tfidf")
-        )
+        return weigh_bucket_counts(self._paragraphs())

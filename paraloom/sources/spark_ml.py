@@ -1,20 +1,25 @@
-"""Exchange with Spark ML: feature vectors for its estimators, and the LDA models that it has saved."""
+"""Exchange with Spark ML: feature vectors for its estimators, and LDA models in its format.
 
-from typing import NamedTuple
+Spark ML's own classes hand over a model's topics as one matrix. Its folders hold Parquet and JSON, so here tasks
+read and write them, and a model may have any size.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import DistributedLDAModel, LocalLDAModel
+import json
+import time
+from typing import Any, NamedTuple
+
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paraloom.functions.matrices import as_lists
-from paraloom.runtime import broadcast_limit
+from paraloom.functions.arrays import collect_in_order, element_sums
+from paraloom.runtime import small_frame
 from paraloom.sources.folders import exists
-
-_SMALLEST_WEIGHT = 1e-12
+from paraloom.sources.sinks import write_table, write_text_lines
 
 
 def as_ml_vectors(vectors: DataFrame, feature_count: int) -> DataFrame:
@@ -33,7 +38,16 @@ def as_ml_vectors(vectors: DataFrame, feature_count: int) -> DataFrame:
     return vectors.select("label", sparse("raw_features").alias("rawFeatures"), sparse("features").alias("features"))
 
 
+def with_ml_bucket(words: DataFrame, bucket_count: int) -> DataFrame:
+    """Add the ``ml_bucket`` into which Spark ML's ``HashingTF`` puts each ``word``."""
+    hashing = HashingTF(inputCol="_words", outputCol="_vector", numFeatures=bucket_count)
+    bucket = F.unwrap_udt("_vector")["indices"][0].cast("long").alias("ml_bucket")
+    return hashing.transform(words.withColumn("_words", F.array("word"))).select(*words.columns, bucket)
+
+
 class SavedLda(NamedTuple):
+    """``weights`` has ``(term, weights)`` for the feature numbers that have any weight."""
+
     weights: DataFrame
     feature_count: int
     topic_count: int
@@ -45,22 +59,71 @@ def is_model_folder(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/metadata")
 
 
+def _read_metadata(spark: SparkSession, path: str) -> dict[str, Any]:
+    return json.loads(spark.read.text(f"{path}/metadata").first()[0])
+
+
+def _write_metadata(spark: SparkSession, path: str, metadata: dict[str, Any]) -> None:
+    write_text_lines(spark.range(1, numPartitions=1), F.lit(json.dumps(metadata)), f"{path}/metadata")
+
+
 def read_lda(spark: SparkSession, path: str) -> SavedLda:
-    """Read a distributed or local LDA model. ``weights`` has ``(term, weights)`` for the features it has seen."""
-    description = spark.read.json(f"{path}/metadata").first()
-    distributed = description["class"].endswith("DistributedLDAModel")
-    model = (DistributedLDAModel if distributed else LocalLDAModel).load(path)
-    topic_count = model.getK()
-    if model.vocabSize() * topic_count * 8 > broadcast_limit(spark):
-        raise ValueError(f"Spark ML hands over its topics as one matrix; raise the broadcast limit to read {path}")
-    matrix = model.topicsMatrix().toArray()
-    seen = np.flatnonzero(matrix.any(axis=1))
-    weights = pa.table({"term": seen, "weights": as_lists(np.maximum(matrix[seen], _SMALLEST_WEIGHT))})
-    default_word_prior = 1.1 if distributed else 1 / topic_count
-    return SavedLda(
-        spark.createDataFrame(weights),
-        model.vocabSize(),
-        topic_count,
-        model.estimatedDocConcentration().toArray().tolist(),
-        model.getTopicConcentration() if model.isSet("topicConcentration") else default_word_prior,
-    )
+    """Read a saved ``DistributedLDAModel`` or ``LocalLDAModel``."""
+    kind = _read_metadata(spark, path)["class"].rpartition(".")[2]
+    readers = {"DistributedLDAModel": _read_distributed, "LocalLDAModel": _read_local}
+    if kind not in readers:
+        raise ValueError(f"the model at {path} is a {kind}, not a topic model")
+    lda = readers[kind](spark, path)
+    return lda._replace(weights=lda.weights.where(F.array_max("weights") > 0))
+
+
+def _read_distributed(spark: SparkSession, path: str) -> SavedLda:
+    """The model is a graph, in which feature n is the vertex -1 - n."""
+    settings = _read_metadata(spark, f"{path}/oldModel")
+    vertices = spark.read.parquet(f"{path}/oldModel/data/topicCounts").where(F.col("id") < 0)
+    weights = vertices.select((-1 - F.col("id")).alias("term"), vector_to_array("topicWeights").alias("weights"))
+    return SavedLda(weights, *(settings[name] for name in ("vocabSize", "k", "docConcentration", "topicConcentration")))
+
+
+def _read_local(spark: SparkSession, path: str) -> SavedLda:
+    """The model is one row, with a dense matrix of features by topics."""
+    stored = spark.read.parquet(f"{path}/data").withColumn("matrix", F.unwrap_udt("topicsMatrix"))
+    priors = (vector_to_array("docConcentration"), "topicConcentration")
+    feature_count, topic_count, by_row, *priors = stored.select(
+        "matrix.numRows", "matrix.numCols", "matrix.isTransposed", *priors
+    ).first()
+    at = F.col("at").cast("long")
+    term = F.floor(at / topic_count) if by_row else at % feature_count
+    cells = stored.select(F.posexplode("matrix.values").alias("at", "weight"))
+    weights = cells.groupBy(term.alias("term")).agg(collect_in_order(F.col("weight"), at).alias("weights"))
+    return SavedLda(weights, feature_count, topic_count, *priors)
+
+
+def write_lda(lda: SavedLda, path: str) -> None:
+    """Save a model so that ``DistributedLDAModel.load`` reads it. It has no training documents."""
+    spark, graph = lda.weights.sparkSession, f"{path}/oldModel"
+    vertices = lda.weights.select((-1 - F.col("term")).alias("id"), array_to_vector("weights").alias("topicWeights"))
+    sums = F.transform(element_sums("weights", lda.topic_count), lambda total: F.coalesce(total, F.lit(0.0)))
+    totals = lda.weights.agg(array_to_vector(sums).alias("globalTopicTotals"))
+    for name, table in (("topicCounts", vertices), ("globalTopicTotals", totals)):
+        write_table(MLUtils.convertVectorColumnsFromML(table), f"{graph}/data/{name}")
+    write_table(small_frame(spark, [], "srcId bigint, dstId bigint, tokenCounts double"), f"{graph}/data/tokenCounts")
+
+    shape = {"k": lda.topic_count, "docConcentration": lda.paragraph_prior, "topicConcentration": lda.word_prior}
+    graph_metadata = {
+        "class": "org.apache.spark.mllib.clustering.DistributedLDAModel",
+        "version": "1.0",
+        "vocabSize": lda.feature_count,
+        "iterationTimes": [],
+        "gammaShape": 100.0,
+    }
+    metadata = {
+        "class": "org.apache.spark.ml.clustering.DistributedLDAModel",
+        "timestamp": time.time_ns() // 1_000_000,
+        "sparkVersion": spark.version,
+        "uid": "lda_paraloom",
+        "paramMap": shape | {"optimizer": "em"},
+        "defaultParamMap": {},
+    }
+    _write_metadata(spark, graph, graph_metadata | shape)
+    _write_metadata(spark, path, metadata)

@@ -37,18 +37,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_as(spark: SparkSession, path: str, name: str, *further_columns: str) -> DataFrame:
     """Read ``path`` as a table of the kind ``name``. A missing path or column is an error at once."""
     require_path(spark, path, f"table {name}")
-    schema = StructType.fromDDL(SCHEMAS[name])
+    schema = StructType.fromDDL(", ".join([SCHEMAS[name], *further_columns]))
     stored = spark.read.parquet(path)
     require_columns(stored, schema.names, f"table {name}")
     table = stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
     return spread(table, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_as(spark, table_path(data_dir, name), name)
+def read_table(spark: SparkSession, data_dir: str, name: str, *further_columns: str) -> DataFrame:
+    """The table ``name``, with any ``further_columns`` that only some jobs need, each given as name and type."""
+    return read_as(spark, table_path(data_dir, name), name, *further_columns)
 
 
 def clean_paragraphs(archive: DataFrame) -> DataFrame:

@@ -70,3 +70,19 @@ def test_topic_words_are_written_by_topic_as_json_or_text(spark, tables_with, tm
     assert written_json(tmp_path / "topic-word") == [(0, [first, second]), (1, [second, first])]
     models.model_topic_words(spark, tables.folder, str(tmp_path), as_text=True)
     assert written_lines(tmp_path / "topic-word") == ["0\ta:227410\tab:202107", "1\tab:202107\ta:227410"]
+
+
+def test_each_word_is_explained_by_the_topic_that_gets_most_of_it(spark, tables):
+    result = models.explain_paragraph_topics(spark, tables.folder)
+    assert_columns(result, "label string, word string, weight double, topic int, probability double")
+    rows, model, buckets = rows_of(result), Lda(dict(tables.rows("topic_model"))), hashed(tables.archive)
+    parts, expected = {}, []
+    for label, vector in tfidf(buckets).items():
+        split = model.parts(vector)
+        for word, term in dict(zip(tables.archive[label], buckets[label])).items():
+            parts[label, word] = split.get(term)
+            weight = vector[term] * tables.archive[label].count(word) / buckets[label].count(term)
+            expected.append((label, word, weight, split[term].max() if term in split else None))
+    assert_same_rows([(*row[:3], row[4]) for row in rows], expected, tolerance=1e-5)
+    chosen = [(*row[:3], None if row[3] is None else parts[row[:2]][row[3]]) for row in rows]
+    assert_same_rows(chosen, expected, tolerance=1e-5)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from paraloom.plans import streams, updates
 from paraloom.sources.file_stores import DecidedChanges
 from paraloom.sources.tables import read_table
+from paraloom.sources.word_store import WordStore
 from tests.support import odd_rows, plain_models, plain_text
 from tests.support.compare import assert_columns, assert_same_rows, rows_of
 
@@ -71,3 +72,25 @@ def test_streamed_changes_leave_the_paragraphs_of_the_deciding_versions(spark, t
         if kind == "put"
     ]
     assert_same_rows(result, expected)
+
+
+def test_a_new_dictionary_is_applied_without_the_files(spark, tables_with, tmp_path):
+    lists = {
+        "lexicon": [("山水", "main"), ("天地", "main"), (" 山水天", "ext"), ("山水", "ext"), ("的了", None), ("", "ext")],
+        "stop_words": [("的",), ("了",)],
+    }
+    pages = ["山水天地 山水 x", "山水天地 山水 x", "的了", "天地"]
+    files = [(f"s/{at}", "s", None, page.encode()) for at, page in enumerate(pages)]
+    tables = tables_with(html_files=files, **lists)
+    expected = [
+        ("山水", False, 4, 2, 2, 2),
+        ("天地", False, 3, 1, 3, 1),
+        ("山水天", True, 0, 2, 0, 2),
+        ("地", False, 0, 2, 0, 2),
+        ("的了", True, 0, 1, 0, 1),
+    ]
+    for folder in (tables.folder, tables_with(html_files=[], **lists).folder):
+        assert_same_rows(updates.reindex_after_dictionary_change(spark, folder, str(tmp_path)), expected)
+    assert [pq.read_table(batch).num_rows for batch in sorted((tmp_path / "word-store").iterdir())] == [4, 3]
+    features = WordStore(spark, str(tmp_path / "word-store")).features()
+    assert_same_rows(features, plain_models.hashed_feature_rows(tables.site_words))

@@ -9,7 +9,7 @@ from paraloom.models.scoring import TopicScorer
 from paraloom.models.term_matrix import sparse_vectors
 from paraloom.models.topic_model import TopicModel
 from paraloom.options import FeatureOptions
-from paraloom.runtime import materialize
+from paraloom.runtime import BROADCAST_LIMIT_SETTING, materialize
 from paraloom.sources.spark_ml import as_ml_vectors
 from paraloom.sources.tables import read_paragraphs
 from tests.support.compare import assert_same_rows, rows_of
@@ -34,7 +34,8 @@ def test_the_idf_is_that_of_spark_ml(vectors):
 
 
 @pytest.mark.parametrize("optimizer", ["em", "online"])
-def test_a_saved_spark_ml_model_gives_the_same_shares(spark, paragraphs, vectors, tmp_path, optimizer):
+def test_a_saved_spark_ml_model_gives_the_same_shares(spark, paragraphs, vectors, tmp_path, settings, optimizer):
+    settings({BROADCAST_LIMIT_SETTING: 0})
     trained = LDA(k=2, maxIter=5, optimizer=optimizer, docConcentration=[6.0], subsamplingRate=1.0, seed=1).fit(vectors)
     trained.save(str(tmp_path / "model"))
     expected = rows_of(trained.transform(vectors).select("label", vector_to_array("topicDistribution")))

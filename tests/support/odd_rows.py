@@ -174,6 +174,6 @@ ROWS = {
     "topic_model": [(bucket(word), _weights(word)) for word in [*_NATURE, *_SCHOOL[:-1], "often", "retired", "\u00e9"]],
     "lexicon": [(entry,) for entry in ["山水", " 山水\t", "山水画", "天地", "大学", "学生", "大学生", "中文", "中", "", "t恤"]],
     "stop_words": [(entry,) for entry in ["THE", " the ", "的", "学生", "don't", " "]],
-    "keyword_lines": [(line,) for line in ["ＲＩＶＥＲ  山水天地", "", "river the missing", TWIN, "river the missing"]],
+    "keyword_lines": [("ＲＩＶＥＲ  山水天地", 1), ("", 2), ("river the missing", 5), (TWIN, 4), ("river the missing", 3)],
     "search_requests": _REQUESTS + _REQUESTS[:4],
 }

@@ -96,6 +96,12 @@ class Lda:
             if np.abs(g - before).max() < 1e-9:
                 return g, split
 
+    def parts(self, vector: dict) -> dict[object, np.ndarray]:
+        """The fractions in which each known term is split over the topics."""
+        leanings = digamma(self.solve(vector)[0])
+        odds = {term: np.exp(leanings + self._log_topics[self.row_of[term]]) for term in vector if term in self.row_of}
+        return {term: own / own.sum() for term, own in odds.items()}
+
     def shares(self, vector: dict) -> list[float]:
         g, _ = self.solve(vector)
         return (g / g.sum()).tolist()

@@ -27,9 +27,9 @@ COLUMNS = {
     "word_rows": dict(label=_TEXT, words_count=pa.int32(), word=_TEXT, weight=pa.float64()),
     "saved_vocabulary": dict(word=_TEXT, word_id=_LONG),
     "topic_model": dict(bucket_no=_LONG, weights=_NUMBERS),
-    "lexicon": dict(entry=_TEXT),
+    "lexicon": dict(entry=_TEXT, origin=_TEXT),
     "stop_words": dict(entry=_TEXT),
-    "keyword_lines": dict(line_text=_TEXT),
+    "keyword_lines": dict(line_text=_TEXT, line_no=_LONG),
     "search_requests": dict(request_id=_LONG, asked_at=_TIME, terms=pa.list_(_TEXT)),
 }
 
