@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paraloom.llm.columnar import sized_blocks
-from paraloom.llm.rows import keyed_texts, restore
+from paraloom.llm.rows import keyed_texts, restore, with_findings
 from paraloom.operators.joins import salted_join
 from paraloom.runtime import materialize
 
@@ -56,9 +56,7 @@ def drop_common_lines(
         .agg(F.collect_set("position").alias("dropped"))
     )
 
-    split = texts.join(dropped.hint("shuffle_hash"), "key", "left").withColumn(
-        "lines", F.split(F.coalesce("text", F.lit("")), "\n")
-    )
+    split = with_findings(texts, dropped).withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n"))
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     reassembled = F.array_join(F.transform(kept_positions, lambda position: F.col("lines")[position]), "\n")
     results = {

@@ -38,6 +38,14 @@ def keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataF
     return documents.select(key.alias("key"), text.alias("text"), carried(documents, without=text_column))
 
 
+def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Join ``keyed_texts`` with at most one row of findings per key, without sorting the texts.
+
+    The findings are dealt out anew first. Only then may Spark split a task that very many repeats of one row overfill.
+    """
+    return texts.join(findings.hint("rebalance").hint("shuffle_hash"), "key", "left")
+
+
 def stored_rows(frame: DataFrame, **working: Column) -> DataFrame:
     """``carried`` and the ``working`` columns under a unique ``row`` number, which a checkpoint makes permanent."""
     columns = [column.alias(name) for name, column in working.items()]

@@ -36,7 +36,7 @@ from paraloom.llm.columnar import (
     structs_of,
     whole_groups,
 )
-from paraloom.llm.rows import keyed_texts, restore
+from paraloom.llm.rows import keyed_texts, restore, with_findings
 from paraloom.llm.words import Words, xxh64
 from paraloom.operators.joins import salted_join
 from paraloom.runtime import materialize
@@ -79,7 +79,7 @@ def remove_repeated_passages(
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "windows")).alias("unique"))
     )
-    judged = texts.join(suspects.join(cleared, "key", "left").hint("shuffle_hash"), "key", "left")
+    judged = with_findings(texts, suspects.join(cleared, "key", "left"))
     cut = judged.mapInArrow(
         partial(_cut_repeats, window_words=window_words), f"{texts.select('carried').schema.toDDL()}, {_CUT_COLUMNS}"
     )

@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from paraloom.llm.line_dedup import drop_common_lines
@@ -35,5 +37,14 @@ def test_the_largest_id_keeps_the_line_and_results_replace_their_namesakes(spark
     assert_same_rows(cleaned, [("a", "", 1, 1), ("b", "x\ny", 3, 1), ("c", "menu\nmenu", 2, 0)])
 
 
+def test_very_many_repeats_of_one_row_are_split_over_tasks(spark, nothing_is_small, settings):
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    settings({f"spark.sql.adaptive.{name}": "1k" for name in sizes})
+    documents = spark.range(40_000, numPartitions=4).select(F.least("id", F.lit(9)), F.lit(FOOTER)).toDF("doc_id", "text")
+    cleaned = drop_common_lines(documents).select("n_dropped", F.spark_partition_id())
+    dropped, tasks = zip(*rows_of(cleaned))
+    assert sum(dropped) == 9 and max(Counter(tasks).values()) < 20_000
+
+
 def test_an_empty_table(spark):
     assert rows_of(drop_common_lines(table(spark, []))) == []

@@ -28,10 +28,11 @@ ROWS = [
 
 
 @pytest.mark.parametrize("bucket_runs", [3, 1000])
-def test_equals_counting_every_window(spark, nothing_is_small, bucket_runs):
+def test_equals_counting_every_window_and_shuffles_the_texts_once(spark, nothing_is_small, bucket_runs):
     cut = remove_repeated_passages(with_clashing_columns(table(spark, ROWS)), bucket_runs=bucket_runs)
     expected = [(doc_id, text, *CLASHING_NAMES, *counts) for doc_id, text, *counts in without_repeats(ROWS, 35)]
-    assert_same_rows(cut.drop("removed_spans"), expected)
+    assert_same_rows([row[:-1] for row in cut.collect()], expected)
+    assert "ReusedExchange" in plan_of(cut)
 
 
 def test_ties_between_minimisers_in_texts_of_two_words(spark):
@@ -40,13 +41,12 @@ def test_ties_between_minimisers_in_texts_of_two_words(spark):
     assert_same_rows(cut.drop("removed_spans"), without_repeats(rows, 14))
 
 
-def test_spans_are_reported_and_the_texts_are_shuffled_once(spark, nothing_is_small):
+def test_spans_are_reported_and_results_replace_their_namesakes(spark):
     rows = [(1, "a b\nc  d e a b", "old"), (2, "x  c d y", "old")]
     documents = table(spark, rows, "name int, body string, N_Words string")
     cut = remove_repeated_passages(documents, 2, id_column="name", text_column="body")
     assert cut.columns == ["name", "body", "n_words", "n_removed", "removed_spans"]
     assert sorted(cut.collect()) == [(1, "e ", 7, 6, [(0, 4), (5, 2)]), (2, "x  y", 4, 2, [(1, 2)])]
-    assert "ReusedExchange" in plan_of(cut)
 
 
 def test_an_empty_table(spark):
