@@ -83,7 +83,8 @@ def encode(text: Column, vocabulary: ByteVocabulary) -> Column:
     """The token ids of ``text``, without special tokens. Each match of the split pattern is encoded by itself.
 
     A null or empty text has no ids, and long texts and words are encoded whole. Where the same merge applies at
-    overlapping places, the leftmost wins. Rows do not affect each other, and no other column is read.
+    overlapping places, the leftmost wins. Rows do not affect each other, and no other column is read. What counts as
+    a letter or number follows the Unicode version of the installed ``regex`` package.
     """
     return map_texts(text, lambda texts: encode_block(texts, vocabulary), "array<int>", _REPLAY_BYTES)
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paraloom.functions.arrays import let
 from paraloom.llm.columnar import (
     as_bytes,
     from_bytes,
@@ -79,10 +80,11 @@ class ChatTemplate:
 
     def learned_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The original text under each span of the loss mask."""
-        return F.transform(
-            loss_spans,
-            lambda span: self.unescape(formatted.cast("binary").substr(span["start"] + 1, span["length"]).cast("string")),
-        )
+
+        def text_at(encoded: Column, span: Column) -> Column:
+            return self.unescape(encoded.substr(span["start"] + 1, span["length"]).cast("string"))
+
+        return let(formatted.cast("binary"), lambda encoded: F.transform(loss_spans, lambda at: text_at(encoded, at)))
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
