@@ -100,7 +100,7 @@ def top_inner_products(
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     require_columns(vectors, [id_column, vector_column], "vectors")
-    rows = vectors.select(named(id_column).cast("long"), named(vector_column).cast("array<bigint>")).toDF("id", "vector")
+    rows = vectors.select(named(id_column).cast("long"), named(vector_column).cast("array<long>")).toDF("id", "vector")
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     return rows.where(F.col("id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
 

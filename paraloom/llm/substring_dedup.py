@@ -97,8 +97,8 @@ def _runs_with_shared_minimisers(texts: DataFrame, window_words: int, minimiser_
     by_text = materialize(texts.select("key", "text").mapInArrow(find_runs, _with_key(texts, f"runs {_RUNS}")))
     runs = by_text.select("key", F.inline("runs"))
     shared = runs.groupBy("minimiser").agg(F.count("*").alias("peers")).where(F.col("peers") > 1)
-    suspect = F.struct("start", "windows", "minimiser", "peers")
-    return materialize(salted_join(runs, shared, ["minimiser"]).groupBy("key").agg(F.collect_set(suspect).alias("runs")))
+    suspects = F.collect_set(F.struct("start", "windows", "minimiser", "peers")).alias("runs")
+    return materialize(salted_join(runs, shared, ["minimiser"]).groupBy("key").agg(suspects))
 
 
 def _find_runs(batches: Iterable[pa.RecordBatch], window_words: int, minimiser_words: int) -> Iterator[pa.RecordBatch]:

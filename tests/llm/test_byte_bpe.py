@@ -42,7 +42,10 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     assert_same_rows(coded.withColumn("decoded", decode(F.col("ids"), vocabulary)), expected)
 
 
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25), st.lists(st.text("aab ", max_size=40)))
+@given(
+    tokens=st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=25),
+    texts=st.lists(st.text("aab ", max_size=40)),
+)
 @settings(deadline=None, max_examples=300)
 def test_ranks_in_any_order_are_replayed_like_tiktoken(tokens, texts):
     single_bytes = [bytes([value]) for value in range(256)]

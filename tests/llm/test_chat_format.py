@@ -54,7 +54,8 @@ def test_no_text_can_forge_a_turn(spark, nothing_is_small, template):
         return "".join(chance.choices(parts, k=length))
 
     roles = ["user", "assistant", "assistant", nasty(3)]
-    turns = [(n % 40, n, chance.choice(roles), nasty(n % 9)) for n in range(400)] + [(0, 400, "assistant", nasty(50_000))]
+    turns = [(n % 40, n, chance.choice(roles), nasty(n % 9)) for n in range(400)]
+    turns.append((0, 400, "assistant", nasty(50_000)))
     report = queries.chat_read_back(table(spark, turns, TURNS), template)
     assert_same_rows(report.drop("formatted_chars"), digests(turns))
 

@@ -27,7 +27,8 @@ def test_equals_comparing_all_pairs(spark, stripe_rows):
     centres = random.normal(size=(40, 32))[[*range(40), *[0] * 60, *range(20)]]
     vectors = (centres + random.normal(size=centres.shape) * random.uniform(0.02, 0.2, (120, 1))).tolist()
     rows = [(500 - number, vector, int(number % 5 == 4)) for number, vector in enumerate(vectors)]
-    rows += [rows[0], rows[0], (600, vectors[0], 0), (500, vectors[30], 0), (None, vectors[1], 0), (None, vectors[2], 7)]
+    rows += [rows[0], rows[0], (600, vectors[0], 0), (500, vectors[30], 0)]
+    rows += [(None, vectors[1], 0), (None, vectors[2], 7)]
     lonely = [(700, None, 0), (701, vectors[0], None), (702, vectors[0], None), (703, [], 0), (704, vectors[0][:-1], 0)]
     lonely += [(710 + n, [[0.0, None, np.nan, np.inf][n // 2], 0.0], 0) for n in range(8)]
     extreme = [(800, [1e300, 2e300], 0), (801, [1e-300, 2e-300], 0)]

@@ -40,8 +40,8 @@ def test_the_largest_id_keeps_the_line_and_results_replace_their_namesakes(spark
 def test_very_many_repeats_of_one_row_are_split_over_tasks(spark, nothing_is_small, settings):
     sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
     settings({f"spark.sql.adaptive.{name}": "1k" for name in sizes})
-    documents = spark.range(40_000, numPartitions=4).select(F.least("id", F.lit(9)), F.lit(FOOTER)).toDF("doc_id", "text")
-    cleaned = drop_common_lines(documents).select("n_dropped", F.spark_partition_id())
+    documents = spark.range(40_000, numPartitions=4).select(F.least("id", F.lit(9)), F.lit(FOOTER))
+    cleaned = drop_common_lines(documents.toDF("doc_id", "text")).select("n_dropped", F.spark_partition_id())
     dropped, tasks = zip(*rows_of(cleaned))
     assert sum(dropped) == 9 and max(Counter(tasks).values()) < 20_000
 

@@ -10,7 +10,7 @@ from tests.llm.plain import CLASHING_NAMES, stored, table, with_clashing_columns
 from tests.support.compare import assert_columns, assert_same_rows, rows_of
 
 SOURCES = "doc_id bigint, source string"
-ROWS = [(number, ["hot", "hot", "hot", "web", None, "hot", "web", f"s{number % 3}"][number % 8]) for number in range(997)]
+ROWS = [(n, ["hot", "hot", "hot", "web", None, "hot", "web", f"s{n % 3}"][n % 8]) for n in range(997)]
 
 
 def assert_even_and_gapless(places: list[tuple], shards: int) -> None:
