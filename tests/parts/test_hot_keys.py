@@ -50,7 +50,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows, settings):
 
 
 def test_removing_many_keys_shuffles_few_of_the_rows_that_stay(spark, nothing_is_small):
-    kept = Lookup.measured(spark.range(0, ROW_COUNT, 10)).remove_from_unique(spark.range(ROW_COUNT, numPartitions=1), "id")
+    removed = Lookup.measured(spark.range(0, ROW_COUNT, 10))
+    kept = removed.remove_from_unique(spark.range(ROW_COUNT, numPartitions=1), "id")
     assert sorted(rows_of(kept)) == [(number,) for number in range(ROW_COUNT) if number % 10]
     assert fullest_task(kept) > 0.89 * ROW_COUNT
 

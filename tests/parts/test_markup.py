@@ -45,7 +45,8 @@ def test_drawings_nested_scripts_and_odd_references_through_the_jobs(spark, tabl
         ("a&#1;b&#xFFFF;c&#128;", "a\x01b\uffffc€", ["a\x01b\uffffc€"]),
     ]
     tables = tables_with(html_files=[(f"s/{at}", "s", None, page.encode()) for at, (page, *_) in enumerate(pages)])
-    bodies, nodes = (sorted(rows_of(job(spark, tables.folder))) for job in (ingest.visible_text, ingest.split_text_nodes))
+    jobs = (ingest.visible_text, ingest.split_text_nodes)
+    bodies, nodes = (sorted(rows_of(job(spark, tables.folder))) for job in jobs)
     assert [body for _, body in bodies] == [body for _, body, _ in pages]
     assert [node for _, node in nodes] == [node for *_, own in pages for node in own]
 
