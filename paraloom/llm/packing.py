@@ -20,7 +20,7 @@ from paraloom.operators.ranking import number_rows
 from paraloom.runtime import require_columns, small_frame
 
 TOKEN_TYPE = np.dtype("<u4")
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _PIECES = "array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>"
 
 

@@ -66,17 +66,24 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, without special tokens, and the offsets of each text."""
         words = Words.of(texts)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words.values]))
-        new_words = numbered.dictionary[len(self._words) :].to_numpy(zero_copy_only=False)
-        calls = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        spelled = ids.take(numbered.indices[len(self._words) :])
-        if numbered.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = numbered.dictionary, ids
+        numbered = words.values.dictionary_encode()
+        spelled = self._ids_of(numbered.dictionary).take(numbered.indices)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[words.offsets]
 
-    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
-        decoded = [word.decode(errors="replace") for word in words]
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        # Looking the remembered words up among the block's keeps the hash table as small as the block.
+        places = pc.index_in(self._words, value_set=distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        calls = (distinct.take(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *map(self._encode_words, calls)])
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, distinct.take(new)])
+            self._ids = pa.concat_arrays([self._ids, ids[len(known) :]])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return lists_of(np.array(encoding.ids, np.uint32), offsets_of(lengths))
