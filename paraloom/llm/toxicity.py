@@ -2,7 +2,8 @@
 
 Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. Every window of a text is compressed
 with both, and its *gain* is the number of bytes by which the toxic dictionary wins. Gains above a calibrated
-threshold are the evidence from which a logistic curve gives the score.
+threshold are evidence. The passage with the most evidence gives the score, through a logistic curve, so a long text
+neither hides a toxic passage nor piles up chance gains.
 
 Toxic documents are mostly ordinary text, so dictionaries of each class's most frequent strings would be nearly
 alike. Training therefore selects by contrast. The toxic dictionary gets the windows that set toxic documents apart,
@@ -30,6 +31,7 @@ from paraloom.llm.words import Words, xxh64
 from paraloom.runtime import materialize, materialize_with_totals, require_columns
 
 WINDOW_BYTES = 32
+PASSAGE_WINDOWS = 400
 _HIGHEST_GAIN = 8
 _FOLDS = 4
 _BLOCK_BYTES = 8 << 20
@@ -72,19 +74,21 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def gain_histograms(self, texts: pa.Array) -> np.ndarray:
-        """For each text, how many of its windows gain nothing, 1 byte, 2 bytes and so on."""
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """For each text and each threshold from 0, the most bytes that the windows of one passage gain above it."""
         windows, window, text = _windows(texts)
         gains = compressed_lengths(windows, self.ordinary) - compressed_lengths(windows, self.toxic)
-        levels = _HIGHEST_GAIN + 1
-        cells = text * levels + np.clip(gains, 0, _HIGHEST_GAIN)[window]
-        return np.bincount(cells, minlength=len(texts) * levels).reshape(len(texts), levels)
+        gaining = np.flatnonzero(gains[window] > 0)
+        above = np.minimum(gains[window[gaining], None], _HIGHEST_GAIN) - np.arange(_HIGHEST_GAIN)
+        sums = np.cumsum(np.pad(np.maximum(above, 0), [(1, 0), (0, 0)]), axis=0)
+        places = gaining + PASSAGE_WINDOWS * text[gaining]
+        strongest = np.zeros((len(texts), _HIGHEST_GAIN), np.int64)
+        np.maximum.at(strongest, text[gaining], sums[np.searchsorted(places, places + PASSAGE_WINDOWS)] - sums[:-1])
+        return strongest
 
 
-def _features(histograms: np.ndarray, threshold: int) -> np.ndarray:
-    """A constant, and the logarithms of the bytes gained above ``threshold`` and of the number of windows."""
-    evidence = histograms @ np.maximum(np.arange(_HIGHEST_GAIN + 1) - threshold, 0)
-    return np.column_stack([np.ones(len(histograms)), np.log1p(evidence), np.log1p(histograms.sum(axis=1))])
+def _features(evidence: np.ndarray, threshold: int) -> np.ndarray:
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence[:, threshold])])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
@@ -104,7 +108,7 @@ class ToxicityModel:
         """
 
         def scores(texts: pa.Array) -> pa.Array:
-            features = _features(self.dictionaries.gain_histograms(texts), self.gain_threshold)
+            features = _features(self.dictionaries.evidence(texts), self.gain_threshold)
             return pa.array(_logistic((features * self.weights).sum(axis=1)))
 
         return map_texts(F.make_valid_utf8(text), scores, "double", _BLOCK_BYTES)
@@ -125,9 +129,9 @@ def train_toxicity_model(
     Each dictionary holds at most ``dictionary_windows`` windows. The calibration is cross-fitted: it sees every
     document through dictionaries that were trained without it.
 
-    Null ids and null labels are ignored, and an id with several labels is toxic if any of them is 1. A repeated row
-    counts once in the calibration. Without examples of both classes, or of any, the model gives all texts about the
-    share of toxic examples, or a low score. Other columns are ignored.
+    Null ids and null labels are ignored, and an id with several labels is toxic if any of them is 1. Rows that share
+    an id are one example in the calibration. With examples of one class only, every text is scored as of that class;
+    with none, as ordinary. Other columns are ignored.
     """
     if min(sample_documents, dictionary_windows) < 1:
         raise ValueError("sample_documents and dictionary_windows must be positive")
@@ -138,12 +142,12 @@ def train_toxicity_model(
     texts = documents.select(named(id_column), F.make_valid_utf8(named(text_column))).toDF("id", "text")
     examples = materialize(
         texts.join(F.broadcast(chosen.limit(sample_documents)), "id").select(
-            F.xxhash64("id", "text").alias("example"), F.pmod(F.hash("text"), _FOLDS).alias("fold"), "toxic", "text"
+            F.xxhash64("id").alias("example"), F.pmod(F.hash("text"), _FOLDS).alias("fold"), "toxic", "text"
         )
     )
     *without_fold, complete = _train_dictionaries(examples, dictionary_windows)
-    histograms, toxic = _cross_fitted_histograms(examples, without_fold)
-    fits = [_fit_logistic(_features(histograms, threshold), toxic) for threshold in range(_HIGHEST_GAIN)]
+    evidence, toxic = _cross_fitted_evidence(examples, without_fold)
+    fits = [_fit_logistic(_features(evidence, threshold), toxic) for threshold in range(_HIGHEST_GAIN)]
     threshold = int(np.argmin([loss for _, loss in fits]))
     return ToxicityModel(complete, threshold, tuple(fits[threshold][0].tolist()))
 
@@ -223,17 +227,17 @@ def _contents(tallies: DataFrame, wanted: Column, merit: Column, most_windows: i
     return contents
 
 
-def _cross_fitted_histograms(examples: DataFrame, without_fold: list[Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
-    def histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cross_fitted_evidence(examples: DataFrame, without_fold: list[Dictionaries]) -> tuple[np.ndarray, np.ndarray]:
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in sized_blocks(batches, "text", 2 * _BLOCK_BYTES):
             for fold, dictionaries in enumerate(without_fold):
                 unseen = block.filter(pc.equal(block["fold"], fold))
-                gains = as_lists(dictionaries.gain_histograms(unseen["text"]))
-                yield unseen.select(["example", "toxic"]).append_column("gains", gains)
+                evidence = as_lists(dictionaries.evidence(unseen["text"]))
+                yield unseen.select(["example", "toxic"]).append_column("evidence", evidence)
 
-    scored = examples.mapInArrow(histograms, "example bigint, toxic boolean, gains array<bigint>")
-    table = scored.distinct().toArrow().sort_by("example")
-    return as_matrix(table["gains"].combine_chunks(), _HIGHEST_GAIN + 1), table["toxic"].to_numpy().astype(float)
+    weighed = examples.mapInArrow(weigh, "example bigint, toxic boolean, evidence array<bigint>")
+    table = weighed.groupBy("example", "toxic").agg(F.max("evidence").alias("evidence")).toArrow().sort_by("example")
+    return as_matrix(table["evidence"].combine_chunks(), _HIGHEST_GAIN), table["toxic"].to_numpy().astype(float)
 
 
 def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, float]:

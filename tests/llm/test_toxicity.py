@@ -42,6 +42,12 @@ def test_an_insult_is_found_anywhere_in_a_text(spark, model):
     assert min(scores_of(spark, model, texts)) > 0.5
 
 
+def test_clean_surroundings_do_not_dilute_a_toxic_passage(spark, model):
+    passage, filler = insulting(1), prose(2, 20_000, 300)
+    alone, buried = scores_of(spark, model, [passage, f"{filler} {passage} {filler}"])
+    assert buried >= alone > 0.5
+
+
 def test_clean_texts_score_low_even_if_toxic_copies_share_their_words(spark, model):
     texts = [None, "", " .", "x" * 1000, "中文", "a harmless phrase", "grub brain", prose("long", 50_000, 300)]
     scores = scores_of(spark, model, texts)
