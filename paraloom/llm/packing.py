@@ -69,8 +69,9 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int, *, most_classes: int =
     """
     require_columns(pieces, ["length"], "pieces")
     spark = pieces.sparkSession
-    stored = stored_rows(pieces, length=F.col("length").cast("long"))
-    keys = stored.select("row", "length", F.xxhash64("carried").alias("draw"))
+    hashable = [named(name) for name, kind in pieces.dtypes if "map<" not in kind]
+    stored = stored_rows(pieces, length=F.col("length").cast("long"), draw=F.xxhash64(*hashable))
+    keys = stored.select("row", "length", "draw")
     fitting = F.when(F.col("length").between(1, sequence_tokens), F.col("length")).alias("length")
     histogram = keys.groupBy(fitting).count().toArrow().sort_by("length")
     if histogram["length"].null_count:

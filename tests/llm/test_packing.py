@@ -1,8 +1,9 @@
 import zlib
 from collections import defaultdict
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from paraloom.llm import queries
 from paraloom.llm.cutting_stock import length_classes, plan_patterns, price_patterns
 from paraloom.llm.packing import TOKEN_TYPE, assemble_sequences, cut_pieces, pack_pieces
-from paraloom.llm.word_tokenizer import WordTokenizer
+from paraloom.llm.word_tokenizer import WordEncoder, WordTokenizer
 from tests.llm.plain import CLASHING_NAMES, prose, stored, table, with_clashing_columns
 from tests.support.compare import assert_columns, assert_same_rows, rows_of
 
@@ -49,6 +50,21 @@ def sequence_lengths(places: list[tuple]) -> list[int]:
     return [sum(length for _, length in pieces) for pieces in sequences.values()]
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(tokenizer_dir):
+    definition = WordTokenizer.from_file(tokenizer_dir / queries.WORD_TOKENIZER_FILE).definition
+    tokenizer, encoder = Tokenizer.from_str(definition), WordEncoder(definition)
+    parts = st.sampled_from([*" \n\xa0aJİ\u0301\u0323\u030c\u1100\u1161.1", "'s", "<|endoftext|>"]) | st.text(max_size=1)
+
+    @given(st.lists(st.lists(parts).map("".join)))
+    @settings(deadline=None, max_examples=300)
+    def agree(texts):
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == expected
+
+    agree()
+
+
 def test_sequences_hold_every_id_once(spark, tokenizer_dir):
     tokenizer = WordTokenizer.from_file(tokenizer_dir / queries.WORD_TOKENIZER_FILE)
     pieces = cut_pieces(with_clashing_columns(table(spark, ROWS)), tokenizer, 48, end_id=2)
