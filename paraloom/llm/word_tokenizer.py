@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -84,6 +85,8 @@ class WordEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return lists_of(np.array(encoding.ids, np.uint32), offsets_of(lengths))
+        # One long text is encoded faster than many short ones.
+        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        word_starts = offsets_of(np.fromiter(map(len, decoded), np.int64) + 1)
+        return lists_of(np.array(encoding.ids, np.uint32), np.searchsorted(token_starts, word_starts))
