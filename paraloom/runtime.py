@@ -15,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.paraloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -85,6 +86,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_free_shuffles(frame: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark drop the shuffles behind it at once instead of at some garbage collection."""
+    settings = frame.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # Spark reads the setting when a DataFrame is made.
+        return materialize(frame.select("*"))
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and take the named aggregates in the same pass. Aggregates of no rows are 0."""
     observation = Observation()
