@@ -39,7 +39,7 @@ from paraloom.llm.columnar import (
 from paraloom.llm.rows import keyed_texts, restore, with_findings
 from paraloom.llm.words import Words, xxh64
 from paraloom.operators.joins import salted_join
-from paraloom.runtime import materialize
+from paraloom.runtime import materialize, materialize_and_free_shuffles
 
 _RUNS = "array<struct<start: int, windows: int, minimiser: bigint>>"
 _CUT_COLUMNS = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, length: int>>"
@@ -98,7 +98,7 @@ def _runs_with_shared_minimisers(texts: DataFrame, window_words: int, minimiser_
     runs = by_text.select("key", F.inline("runs"))
     shared = runs.groupBy("minimiser").agg(F.count("*").alias("peers")).where(F.col("peers") > 1)
     suspects = F.collect_set(F.struct("start", "windows", "minimiser", "peers")).alias("runs")
-    return materialize(salted_join(runs, shared, ["minimiser"]).groupBy("key").agg(suspects))
+    return materialize_and_free_shuffles(salted_join(runs, shared, ["minimiser"]).groupBy("key").agg(suspects))
 
 
 def _find_runs(batches: Iterable[pa.RecordBatch], window_words: int, minimiser_words: int) -> Iterator[pa.RecordBatch]:
