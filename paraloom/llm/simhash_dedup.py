@@ -25,7 +25,7 @@ from paraloom.llm.rows import keyed_texts, restore
 from paraloom.llm.tiles import TILE, in_tiles
 from paraloom.llm.words import Words, xxh64
 from paraloom.operators.joins import Lookup
-from paraloom.runtime import materialize
+from paraloom.runtime import materialize, shuffle_partitions
 
 SHINGLE_SEED = 42
 _BITS = 64
@@ -105,7 +105,9 @@ def _members(texts: DataFrame, max_distance: int, shingle_words: int) -> DataFra
 
 def near_links(fingerprints: DataFrame, max_distance: int, stripe_rows: int = 2048) -> DataFrame:
     """Links that connect the distinct fingerprints in ``node`` as all pairs within ``max_distance`` bits would."""
-    visits = _visit_anchors(materialize(fingerprints), max_distance)
+    # Spark would size the tasks by the fingerprints, not by their many copies.
+    dealt = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "node")
+    visits = _visit_anchors(materialize(dealt), max_distance)
     sizes = visits.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     crowded = Lookup.measured(sizes.where(F.col("bucket_size") > stripe_rows))
     tiles = in_tiles(crowded.attach_to(visits, "bucket", "left"), stripe_rows)
