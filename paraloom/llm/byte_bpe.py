@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain, count, pairwise
 from pathlib import Path
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from paraloom.llm.columnar import (
     as_bytes,
@@ -35,6 +37,7 @@ from paraloom.llm.columnar import (
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_ALPHANUMERIC = r"[\p{L}\p{N}]"
 _REPLAY_BYTES = 8 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -84,7 +87,7 @@ def encode(text: Column, vocabulary: ByteVocabulary) -> Column:
 
     A null or empty text has no ids, and long texts and words are encoded whole. Where the same merge applies at
     overlapping places, the leftmost wins. Rows do not affect each other, and no other column is read. What counts as
-    a letter or number follows the Unicode version of the installed ``regex`` package.
+    a letter or number follows the Unicode version of the installed ``tokenizers`` package.
     """
     return map_texts(text, lambda texts: encode_block(texts, vocabulary), "array<int>", _REPLAY_BYTES)
 
@@ -122,8 +125,30 @@ def decode_block(lists: pa.Array, vocabulary: ByteVocabulary) -> pa.Array:
 
 
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, the number of each word as it occurs, and how many words each text has."""
-    find_words, numbers, word_counts = regex.compile(pattern).findall, defaultdict(count().__next__), []
+    """The distinct words, the number of each word as it occurs, and how many words each text has.
+
+    ``regex`` is the faster engine, but its Unicode tables can be newer than those of the tokenizer libraries. A text
+    with a character that only one side takes for a letter or number is therefore split by ``tokenizers``.
+    """
+    find_fast = regex.compile(pattern).findall
+    words, occurrences, word_counts = _number_words(texts, find_fast)
+    alphabet = "".join(set("".join(words)))
+    disputed = set(regex.findall(_ALPHANUMERIC, alphabet)) ^ set(_tokenizer_matches(_ALPHANUMERIC)(alphabet))
+    if disputed:
+        find_exactly = _tokenizer_matches(pattern)
+        words, occurrences, word_counts = _number_words(
+            texts, lambda text: find_fast(text) if disputed.isdisjoint(text) else find_exactly(text)
+        )
+    return pa.array(words, pa.binary()), occurrences, word_counts
+
+
+def _tokenizer_matches(pattern: str) -> Callable[[str], list[str]]:
+    splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    return lambda text: [match for match, _ in splitter.pre_tokenize_str(text)]
+
+
+def _number_words(texts: pa.Array, find_words: Callable[[str], list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    numbers, word_counts = defaultdict(count().__next__), []
 
     def words_of(text: bytes) -> list[str]:
         words = find_words(text.decode(errors="replace"))
@@ -132,7 +157,7 @@ def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndar
 
     encoded = texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
     occurrences = np.fromiter(map(numbers.__getitem__, chain.from_iterable(map(words_of, encoded))), np.int32)
-    return pa.array(list(numbers), pa.binary()), occurrences, np.array(word_counts, np.int64)
+    return list(numbers), occurrences, np.array(word_counts, np.int64)
 
 
 class _MergeReplay:

@@ -55,6 +55,13 @@ def test_ranks_in_any_order_are_replayed_like_tiktoken(tokens, texts):
     assert encode_block(pa.array(texts, pa.string()), vocabulary).to_pylist() == expected
 
 
+def test_recently_assigned_characters_split_as_in_tiktoken(vocabulary):
+    # The apostrophe starts a contraction after a letter or number, but joins any other character before it.
+    code_points = [*range(0x80, 0xD800, 7), *range(0xE000, 0x40000, 7)]
+    texts = [f"{chr(code_point)}'s" for code_point in code_points]
+    assert encode_block(pa.array(texts), vocabulary).to_pylist() == list(map(library_encoder(vocabulary), texts))
+
+
 def test_lists_with_null_or_unknown_ids_decode_to_null(spark, vocabulary):
     lists = table(spark, [([],), ([64],), (None,), ([64, None],), ([-1],), ([60_000],)], "ids array<int>")
     assert_same_rows(lists.select(decode(F.col("ids"), vocabulary)), [(b"",), (b"a",), *[(None,)] * 4])
