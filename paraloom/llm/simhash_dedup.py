@@ -92,7 +92,8 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the smallest id."""
     texts = keyed_texts(documents, id_column, text_column)
     leaders = _members(texts, max_distance, shingle_words).select(F.col("leader").alias("key")).distinct()
-    kept = texts.join(leaders.hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"])
+    # Repeats of a row are merged before the shuffle, and the join reuses its partitioning.
+    kept = texts.dropDuplicates(["key"]).join(leaders.hint("shuffle_hash"), "key")
     return restore(kept, documents, {text_column: F.col("text")})
 
 
