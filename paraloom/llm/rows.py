@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paraloom.runtime import materialize, require_columns
+from paraloom.runtime import require_columns, scratch_folder
 
 
 def named(name: str) -> Column:
@@ -47,6 +47,12 @@ def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def stored_rows(frame: DataFrame, **working: Column) -> DataFrame:
-    """``carried`` and the ``working`` columns under a unique ``row`` number, which a checkpoint makes permanent."""
+    """``carried`` and the ``working`` columns under a unique ``row`` number, which storing them makes permanent.
+
+    They go to a Parquet table in shared scratch space, so a pass over the working columns does not read the payload.
+    """
     columns = [column.alias(name) for name, column in working.items()]
-    return materialize(frame.select(F.monotonically_increasing_id().alias("row"), *columns, carried(frame)))
+    numbered = frame.select(F.monotonically_increasing_id().alias("row"), *columns, carried(frame))
+    folder = scratch_folder(frame.sparkSession)
+    numbered.write.parquet(folder)
+    return frame.sparkSession.read.schema(numbered.schema).parquet(folder)
