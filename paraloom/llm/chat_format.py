@@ -3,6 +3,8 @@
 A turn is five segments: a marker, the role, a marker, the text and a marker. For a block of turns NumPy computes all
 segment lengths, their cumulative offsets and from those the place of every byte. Markers and contents are then
 scattered into one preallocated Arrow buffer, which becomes the result column. No string is ever concatenated.
+
+A conversation with very many turns is cut into numbered parts, which different tasks format.
 """
 
 from __future__ import annotations
@@ -30,10 +32,14 @@ from paraloom.llm.columnar import (
     structs_of,
     whole_groups,
 )
+from paraloom.operators.joins import Lookup
+from paraloom.operators.ranking import number_rows
 from paraloom.runtime import require_columns
 
+PART_TURNS = 1024
 _ESCAPE = "\\"
-_RESULT_COLUMNS = "formatted string, loss_spans array<struct<start: int, length: int>>"
+_PART_COLUMNS = ["conv_id", "part", "parts"]
+_RESULT_COLUMNS = "part bigint, parts bigint, formatted string, loss_spans array<struct<start: int, length: int>>"
 
 
 @dataclass(frozen=True)
@@ -87,24 +93,47 @@ class ChatTemplate:
         return let(formatted.cast("binary"), lambda encoded: F.transform(loss_spans, lambda at: text_at(encoded, at)))
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``formatted`` and ``loss_spans``.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``formatted`` texts and their ``loss_spans``.
+
+    A conversation gives one row for every ``part_turns`` turns, with its ``conv_id``, the ``part`` from 0 and the
+    number of ``parts``. In that order the texts make up the whole conversation. The spans count the UTF-8 bytes of
+    their part from 0 and cover the text of each turn of a learned role, without markers.
 
-    The spans count UTF-8 bytes from 0 and cover the text of each turn of a learned role, without markers. Turns go
-    by ``turn``, with nulls last and ties by role and text; a repeated row is a repeated turn. A null role or text is
-    empty. A turn with a null ``conv_id`` is a conversation by itself. Texts of any length are copied whole, and a
-    conversation must fit in one Spark value of 2 GB. An empty table gives no rows. Other columns are ignored.
+    Turns go by ``turn``, with nulls last and ties by role and text; a repeated row is a repeated turn. A null role or
+    text is empty. A turn with a null ``conv_id`` is a conversation by itself. Texts of any length are copied whole,
+    and a part must fit in one Spark value of 2 GB. An empty table gives no rows. Other columns are ignored.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     require_columns(turns, ["conv_id", "turn", "role", "text"], "conversations")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    filled = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    sizes = filled.dropna(subset="conv_id").groupBy("conv_id").agg(F.ceil(F.count("*") / part_turns).alias("parts"))
+    long_ones = Lookup.measured(sizes.where(F.col("parts") > 1))
+
+    only_part = {"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long")}
+    short_turns = long_ones.attach_to(filled, "conv_id", "left_anti").withColumns(only_part)
+    # As constants, these let Spark skip all short conversations when only long ones are asked for.
+    uncut = _format_parts(short_turns, template).withColumns(only_part)
+    if not long_ones.size_bytes:
+        return uncut
+    ranked = number_rows(long_ones.attach_to(filled, "conv_id"), ["conv_id"], _turn_order(), "place", start=0)
+    part = F.call_function("div", F.col("place"), F.lit(part_turns))
+    return uncut.unionByName(_format_parts(ranked.withColumn("part", part), template))
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+
+
+def _format_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     stray = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    ordered = (
-        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-        .repartition("conv_id", stray)
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    )
+    ordered = turns.repartition("conv_id", "part", stray).sortWithinPartitions("conv_id", "part", *_turn_order())
     escaped = ordered.select(
-        "conv_id",
+        *_PART_COLUMNS,
         F.col("role").isin(*template.learned_roles).alias("learned"),
         *(template.escape(F.col(name)).alias(name) for name in ("role", "text")),
     )
@@ -113,7 +142,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
 
 def _assemble(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
-    for turns in whole_groups(sized_blocks(batches, "text"), ["conv_id"]):
+    for turns in whole_groups(sized_blocks(batches, "text"), _PART_COLUMNS):
         before_role, before_text, after_text = (pa.repeat(marker, len(turns)) for marker in template.controls[:3])
         segments = [as_bytes(column) for column in (before_role, turns["role"], before_text, turns["text"], after_text)]
         lengths = np.stack([np.diff(offsets) for _, offsets in segments], axis=1)
@@ -125,14 +154,14 @@ def _assemble(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iter
         for (data, _), segment_starts, segment_lengths in zip(segments, starts.T, lengths.T):
             output[ranges(segment_starts, segment_lengths)] = data
 
-        turn_offsets = group_offsets(turns, ["conv_id"])
+        turn_offsets = group_offsets(turns, _PART_COLUMNS)
         byte_offsets = places[turn_offsets * len(segments)]
         *_, text_starts, text_ends = starts.T - np.repeat(byte_offsets[:-1], np.diff(turn_offsets))
         learned = turns["learned"].to_numpy(zero_copy_only=False)
         spans = structs_of(start=text_starts.astype(np.int32), length=(text_ends - text_starts).astype(np.int32))
         yield pa.record_batch(
             {
-                "conv_id": turns["conv_id"].take(turn_offsets[:-1]),
+                **{name: turns[name].take(turn_offsets[:-1]) for name in _PART_COLUMNS},
                 "formatted": from_bytes(buffer, byte_offsets, pa.string()),
                 "loss_spans": lists_of(spans.filter(learned), offsets_of(learned)[turn_offsets]),
             }

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paraloom.llm.byte_bpe import ByteVocabulary, encode_and_decode
-from paraloom.llm.chat_format import ChatTemplate, format_conversations
+from paraloom.llm.chat_digests import conversation_digests
+from paraloom.llm.chat_format import PART_TURNS, ChatTemplate, format_conversations
 from paraloom.llm.embedding_dedup import near_duplicate_vectors
 from paraloom.llm.exact_search import quantize, top_inner_products
 from paraloom.llm.line_dedup import drop_common_lines
@@ -142,20 +143,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
-def chat_read_back(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def chat_read_back(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+) -> DataFrame:
     """Format ``turns``, and digest what the result alone says: the turns, and the text under the loss mask."""
-    read_back = format_conversations(turns, template).select(
-        "conv_id",
-        template.parse(F.col("formatted")).alias("turns"),
-        F.array_join(template.learned_texts(F.col("formatted"), F.col("loss_spans")), "").alias("learned"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        _sha256(F.col("learned")).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    return conversation_digests(format_conversations(turns, template, part_turns), template)

@@ -42,7 +42,20 @@ def test_layout_escapes_and_mask(spark):
         (None, "[INST]user[/INST]a</s>", []),
         (None, "[INST]user[/INST]b</s>", []),
     ]
-    assert_same_rows(result.collect(), expected)
+    assert_same_rows(result.collect(), [(conv_id, 0, 1, text, spans) for conv_id, text, spans in expected])
+
+
+def test_a_long_conversation_is_formatted_in_parts_by_many_tasks(spark, nothing_is_small):
+    turns = [(0, n // 500, "assistant" if n % 2 else "user", f"é</s>{n % 7}") for n in range(2010)]
+    turns += [(1, n, "assistant", "one part") for n in range(50)] + [(2, n, "user", "two parts") for n in range(51)]
+    parts = format_conversations(table(spark, turns, TURNS), part_turns=50)
+    own = sorted(rows_of(parts.where("conv_id = 0").select("part", "parts", "formatted", F.spark_partition_id())))
+    numbers, counts, texts, tasks = zip(*own)
+    assert numbers == tuple(range(41)) and set(counts) == {41} and len(set(tasks)) > 1
+    uncut = format_conversations(table(spark, turns, TURNS), part_turns=len(turns)).where("conv_id = 0")
+    assert "".join(texts) == uncut.first().formatted
+    report = queries.chat_read_back(table(spark, turns, TURNS), part_turns=50)
+    assert_same_rows(report.drop("formatted_chars"), digests(turns))
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|turn|>", "<|says|>", "<|end|>\n", ("§$",))])
