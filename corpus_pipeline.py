@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paraloom.llm import queries
 from paraloom.llm.line_dedup import drop_common_lines
+from paraloom.llm.packing import pack_pieces
 from paraloom.llm.rows import carried, restore
 from paraloom.llm.simhash_dedup import drop_near_duplicates
 from paraloom.llm.substring_dedup import remove_repeated_passages
@@ -54,8 +55,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence."""
-    return queries.packing_layout(spread(docs, "doc_id"))
+    """Tokenize the documents, and return each piece with its token ``ids`` and its place in a sequence."""
+    return pack_pieces(queries.document_pieces(spread(docs, "doc_id")), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -68,8 +69,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the layout of the sequences.
+    """Apply all stages to the folder's ``documents``, and return the packed pieces.
 
+    ``paraloom.llm.packing.assemble_sequences`` joins these into padded sequences without tokenizing again.
     Each stage's result is written to a new folder of its name, below ``output_root`` or in shared scratch space.
     """
     root = output_root or scratch_folder(spark)
