@@ -70,7 +70,7 @@ def test_repeated_passages_go(outputs):
 
 def test_all_that_is_left_is_packed(outputs, tokenizer_dir):
     pieces = expected_pieces(tokenizer_dir, texts(outputs["substring_dedup"]), 4096)
-    assert_same_rows(rows_of(outputs["packing"].select(["doc_id", "start", "length"])), [row[:3] for row in pieces])
+    assert_same_rows(rows_of(outputs["packing"].select(["doc_id", "start", "length", "doc_tokens", "ids"])), pieces)
     assert max(sequence_lengths(rows_of(outputs["packing"].select(["sequence_id", "offset", "length"])))) <= 4096
 
 
