@@ -1,5 +1,7 @@
 """Ranking within groups that may be far too large for one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,17 +22,22 @@ def top_rows(frame: DataFrame, groups: list[str], order: list[Column], count: in
     return frame.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def number_rows(frame: DataFrame, groups: list[str], order: list[Column], number: str, start: int = 1) -> DataFrame:
+def number_rows(
+    frame: DataFrame, groups: list[str], order: list[Column], number: str, start: int = 1, ties: Sequence[Column] = ()
+) -> DataFrame:
     """Number all rows of each group consecutively by ``order``. The group columns must not be null.
 
     A window would sort a whole group in one task. Here a range sort cuts large groups into stretches on many
     tasks, and only the lengths of the stretches meet, to give each its offset. The sorted rows are checkpointed
     first, so that a lost executor cannot move a row after it has been counted.
+
+    ``ties`` orders the rows that ``order`` leaves equal. Large values belong there, since the ranges are chosen from
+    a collected sample of the other sort keys.
     """
     keys = [*groups, *order]
     ordered = materialize(
         frame.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+        .sortWithinPartitions(*keys, *ties)
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     stretches = ordered.groupBy("_part", *groups).agg(F.min("_row").alias("_first"), F.count("*").alias("_length"))

@@ -80,6 +80,11 @@ def test_numbering_spreads_the_hot_group(rows):
     assert fullest_task(numbered) < ROW_COUNT / 3
 
 
+def test_ties_are_broken_without_taking_part_in_the_ranges(rows):
+    numbered = number_rows(rows.repartition(5), ["key"], [F.desc("score")], "number", ties=[F.col("id")])
+    assert_same_rows(numbered, numbered_by_sorting(rows))
+
+
 @pytest.mark.parametrize("count", [3, 5_000])
 def test_top_rows_for_small_and_large_limits(rows, count):
     top = top_rows(rows, ["key"], [F.desc("score"), F.col("id")], count, "rank")
