@@ -37,6 +37,7 @@ from paraloom.operators.ranking import number_rows
 from paraloom.runtime import require_columns
 
 PART_TURNS = 1024
+_RANGE_KEY_CHARS = 32
 _ESCAPE = "\\"
 _PART_COLUMNS = ["conv_id", "part", "parts"]
 _RESULT_COLUMNS = "part bigint, parts bigint, formatted string, loss_spans array<struct<start: int, length: int>>"
@@ -120,19 +121,16 @@ def format_conversations(
     uncut = _format_parts(short_turns, template).withColumns(only_part)
     if not long_ones.size_bytes:
         return uncut
-    ranked = number_rows(long_ones.attach_to(filled, "conv_id"), ["conv_id"], _turn_order(), "place", start=0)
+    order = [F.asc_nulls_last("turn"), F.col("role"), F.substring("text", 1, _RANGE_KEY_CHARS)]
+    ranked = number_rows(long_ones.attach_to(filled, "conv_id"), ["conv_id"], order, "place", 0, ties=[F.col("text")])
     part = F.call_function("div", F.col("place"), F.lit(part_turns))
     return uncut.unionByName(_format_parts(ranked.withColumn("part", part), template))
 
 
-def _turn_order() -> list[Column]:
-    return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
-
-
 def _format_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     stray = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    ordered = turns.repartition("conv_id", "part", stray).sortWithinPartitions("conv_id", "part", *_turn_order())
-    escaped = ordered.select(
+    dealt = turns.repartition("conv_id", "part", stray)
+    escaped = dealt.sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text").select(
         *_PART_COLUMNS,
         F.col("role").isin(*template.learned_roles).alias("learned"),
         *(template.escape(F.col(name)).alias(name) for name in ("role", "text")),
