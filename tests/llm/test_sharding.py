@@ -58,3 +58,9 @@ def test_the_job_on_a_corpus_and_its_files(spark, corpus_dir, tmp_path):
 
 def test_an_empty_table(spark):
     assert rows_of(assign_shards(table(spark, [], SOURCES), 8)) == []
+
+
+def test_untyped_nulls_and_maps_pass_through(spark):
+    rows = table(spark, [(1, "web")], SOURCES)
+    rows = rows.withColumns({"unset": F.lit(None), "tags": F.create_map(F.lit("a"), F.lit(1))})
+    assert tuple(assign_shards(rows, 2).first()) == (1, "web", None, {"a": 1}, 0, 0)
