@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,10 @@ class Block(NamedTuple):
     def to_row(self) -> dict[str, pa.Array]:
         return {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in zip(self._fields, self)}
 
+    def compacted(self) -> Block:
+        """The block with arrays of its own. A slice of an Arrow array is pickled with all that it was cut from."""
+        return self._replace(paragraphs=pa.concat_arrays([self.paragraphs]), terms=pa.concat_arrays([self.terms]))
+
     def with_values(self, values: np.ndarray) -> Block:
         return self._replace(values=values)
 
@@ -85,6 +89,10 @@ class Block(NamedTuple):
         return np.einsum("ek,ek->e", per_paragraph.take(self.rows, axis=0), per_term.take(self.columns, axis=0))
 
 
+# A kernel gets a block and one row of numbers for each of its terms. Terms without a vector are left out of both.
+Kernel = Callable[[Block, np.ndarray], Any]
+
+
 def relative_rows(block: Block) -> Block:
     return block.divided_by_row(block.row_sums(block.values))
 

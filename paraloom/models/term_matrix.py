@@ -2,6 +2,7 @@
 
 A pass brings each block the vectors of its own terms, by broadcast or by a join, and runs a NumPy kernel on it.
 However frequent a term is, it occurs once per block, so neither that join nor the sums by term have hot keys.
+For many passes over a large vocabulary, blocks and vectors are laid out in common ``Shards`` instead.
 """
 
 from __future__ import annotations
@@ -13,22 +14,22 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paraloom.functions.matrices import as_lists, as_matrix
+from paraloom.functions.memory import releasing_memory
 from paraloom.functions.terms import terms_of
-from paraloom.models.blocks import Block, count_blocks, relative_rows, stored_blocks
+from paraloom.models.blocks import Block, Kernel, count_blocks, relative_rows, stored_blocks
+from paraloom.models.shards import Shards, needs_shards, shard_count
 from paraloom.models.term_vectors import ReplicatedVectors, TermVectors, locate
 from paraloom.operators.features import TermFrequencies
 from paraloom.options import FeatureOptions
 from paraloom.runtime import materialize, shuffle_partitions
 
-# A kernel gets a block and one row of numbers for each of its terms. Terms without a vector are left out of both.
-Kernel = Callable[[Block, np.ndarray], Any]
-
 _NUMBERS_PER_SUBTOTAL = 4_000_000
+_BLOCKS_PER_DEALING_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class _Pass:
         read = self.read
 
         def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return combine(pa.record_batch(to_columns(*pair)) for batch in batches for pair in read(batch))
+            results = (pa.record_batch(to_columns(*pair)) for batch in batches for pair in read(batch))
+            return releasing_memory(combine(results))
 
         return self.source.mapInArrow(each_block, schema)
 
@@ -75,6 +77,7 @@ class TermMatrix:
     """Rows, and how a task reads a batch of them as blocks. Steps pile up in ``read`` and run in one Python stage.
 
     If ``located_in`` is set, each row is a block and has the ``positions`` of its terms in that vocabulary.
+    If ``shards`` is set, passes run over ``sharded_blocks``.
     """
 
     source: DataFrame
@@ -82,6 +85,8 @@ class TermMatrix:
     paragraph_type: str
     term_type: str
     located_in: pa.Array | None = None
+    shards: Shards | None = None
+    sharded_blocks: RDD | None = None
 
     @classmethod
     def of_frequencies(cls, paragraphs: DataFrame, features: FeatureOptions) -> TermMatrix:
@@ -95,7 +100,7 @@ class TermMatrix:
 
     def map_blocks(self, function: Callable[[Block], Block]) -> TermMatrix:
         read = self.read
-        return replace(self, read=lambda batch: map(function, read(batch)))
+        return replace(self, read=lambda batch: map(function, read(batch)), shards=None)
 
     def scaled_by(self, factors: TermVectors) -> TermMatrix:
         """Multiply each entry by its term's single number."""
@@ -105,15 +110,19 @@ class TermMatrix:
         def scaled(batch: pa.RecordBatch) -> Iterator[Block]:
             return (block.scaled_by_term(factor[:, 0]) for block, factor in read(batch))
 
-        return replace(self, source=paired.source, read=scaled, located_in=None)
+        return replace(self, source=paired.source, read=scaled, located_in=None, shards=None)
 
     def stored(self) -> TermMatrix:
         """The same matrix with its blocks computed, numbered and checkpointed."""
         if self.read is stored_blocks:
             return self
         read = self.read
+
+        def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return releasing_memory(pa.record_batch(block.to_row()) for batch in batches for block in read(batch))
+
         blocks = self.source.mapInArrow(
-            lambda batches: (pa.record_batch(block.to_row()) for batch in batches for block in read(batch)),
+            as_rows,
             f"paragraphs array<{self.paragraph_type}>, terms array<{self.term_type}>,"
             " rows array<int>, columns array<int>, values array<double>",
         )
@@ -122,7 +131,7 @@ class TermMatrix:
 
     @contextmanager
     def cached_for(self, vectors: TermVectors) -> Iterator[TermMatrix]:
-        """The stored matrix, held on the executors for many passes. Lost blocks come back from the checkpoint."""
+        """The stored matrix, held on the executors for a few passes. Lost blocks come back from the checkpoint."""
         matrix = self.stored()
         if isinstance(vectors, ReplicatedVectors):
             matrix = matrix._located(vectors)
@@ -136,8 +145,33 @@ class TermMatrix:
         finally:
             matrix.source.unpersist()
 
+    @contextmanager
+    def laid_out_for(self, vectors: TermVectors) -> Iterator[TermMatrix]:
+        """``cached_for`` for the many passes of a fit, which repay laying a large vocabulary out in shards."""
+        if not needs_shards(vectors):
+            with self.cached_for(vectors) as matrix:
+                yield matrix
+            return
+        matrix = self.stored()._sharded(vectors)
+        matrix.sharded_blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield matrix
+        finally:
+            matrix.sharded_blocks.unpersist()
+
+    def dealt_to(self, shards: Shards, shard: Column) -> TermMatrix:
+        """The same matrix with each row in its ``shard``. The shards must have been laid out for these rows."""
+        blocks = shards.blocks(self.source.withColumn("shard", shard), self.read)
+        return replace(self, shards=shards, sharded_blocks=blocks)
+
+    def placed(self, vectors: TermVectors) -> TermVectors:
+        """The same vectors where this matrix needs them, which spares moving them for each of several passes."""
+        return self.shards.place(vectors) if self.shards else vectors
+
     def per_block(self, vectors: TermVectors, kernel: Kernel, schema: str) -> DataFrame:
         """Any number of rows for each block, with the columns that ``kernel`` returns by name."""
+        if self.shards:
+            return self.shards.per_block(self.sharded_blocks, vectors, kernel, schema)
         return self._pair(vectors).run(kernel, schema)
 
     def per_paragraph(self, vectors: TermVectors, kernel: Kernel, schema: str) -> DataFrame:
@@ -159,6 +193,8 @@ class TermMatrix:
 
         The sums are appended to ``vectors``, or to other vectors of the same terms given as ``beside``.
         """
+        if self.shards:
+            return self.shards.sum_per_term(self.sharded_blocks, vectors, kernel, width, beside)
         # The next pass has other vectors, so these get a broadcast of their own that ends with the pass.
         shared = None
         if isinstance(vectors, ReplicatedVectors):
@@ -174,6 +210,19 @@ class TermMatrix:
             shared.destroy()
         return summed
 
+    def _sharded(self, vectors: TermVectors) -> TermMatrix:
+        """Deal the stored blocks out in turn, largest first."""
+        spark = self.source.sparkSession
+        sizes = self.source.select("block", F.size("values").alias("entries")).toArrow()
+        blocks, entries = sizes.sort_by([("entries", "descending"), ("block", "ascending")]).columns
+        count = shard_count(vectors, int(entries.to_numpy().sum()))
+        places = spark.createDataFrame(pa.table({"block": blocks, "shard": np.arange(len(blocks)) % count}))
+        rows = self.source.join(F.broadcast(places), "block")
+        # A Python task holds all that it deals out in memory.
+        in_small_tasks = rows.repartition(max(count, len(blocks) // _BLOCKS_PER_DEALING_TASK), "block")
+        dealt = replace(self, source=in_small_tasks).dealt_to(Shards(rows, vectors, count), F.col("shard"))
+        return replace(dealt, source=self.source)
+
     def _located(self, vectors: ReplicatedVectors) -> TermMatrix:
         shared = vectors.shared
 

@@ -70,7 +70,8 @@ def _em_pass(
 def _fit_em(matrix: TermMatrix, start: TermVectors, base: TermVectors, runs: Sequence[TrainingOptions]) -> TermVectors:
     """Expectation maximisation: a topic's next weights are its expected term counts on top of ``base``."""
     weights, previous = start, np.full(len(runs), -np.inf)
-    with matrix.cached_for(start) as cached:
+    with matrix.laid_out_for(start) as cached:
+        base = cached.placed(base)
         for done in range(1, min(run.max_iterations for run in runs) + 1):
             weights, fit = _em_pass(cached, weights, base, runs)
             logger.info("pass %d: log likelihood per unit of weight %s", done, fit)
