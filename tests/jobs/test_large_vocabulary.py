@@ -60,3 +60,7 @@ def test_only_shared_terms_leave_their_shard_and_lost_passes_come_back(spark, no
 def test_topic_counts_are_compared_in_shards(assert_same_in_shards, monkeypatch):
     monkeypatch.setattr(shards, "_PASSES_PER_CHECKPOINT", 2)
     assert_same_in_shards(training.choose_topic_count, options=replace(COUNT_TRAINING, max_iterations=4))
+
+
+def test_random_starts_are_compared_in_shards(assert_same_in_shards):
+    assert_same_in_shards(training.topic_stability, options=FEW_PASSES)
