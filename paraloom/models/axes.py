@@ -75,7 +75,7 @@ def main_axes(paragraphs: DataFrame, count: int, tolerance: float = 1e-3, max_it
     frequencies = TermFrequencies.of(paragraphs, EXACT_TFIDF)
     width = count + _SPARE_DIRECTIONS
     basis = TermVectors.random(frequencies.terms.frame, range(width)).map(lambda uniform: uniform - 0.5, width)
-    with weighted_matrix(paragraphs, EXACT_TFIDF, frequencies).map_blocks(unit_rows).cached_for(basis) as matrix:
+    with weighted_matrix(paragraphs, EXACT_TFIDF, frequencies).map_blocks(unit_rows).laid_out_for(basis) as matrix:
         for done in range(1, max_iterations + 1):
             both = matrix.sum_per_term(basis, _image, basis.width + 1)
             eigenvalues, rotation, errors = _rayleigh_ritz(both.total(lambda rows: rows[:, :-1].T @ rows[:, :-1]))

@@ -64,3 +64,7 @@ def test_topic_counts_are_compared_in_shards(assert_same_in_shards, monkeypatch)
 
 def test_random_starts_are_compared_in_shards(assert_same_in_shards):
     assert_same_in_shards(training.topic_stability, options=FEW_PASSES)
+
+
+def test_axes_are_found_in_shards(assert_same_in_shards, two_themes):
+    assert_same_in_shards(training.latent_semantic_axes, tables=two_themes)
