@@ -10,7 +10,7 @@ from paraloom.models import shards
 from paraloom.models.term_matrix import TermMatrix
 from paraloom.models.term_vectors import PartitionedVectors, ReplicatedVectors, TermVectors
 from paraloom.options import COUNT_TRAINING, WORD_COUNTS, TrainingOptions
-from paraloom.plans import training
+from paraloom.plans import site, training
 from paraloom.runtime import BROADCAST_LIMIT_SETTING
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -68,3 +68,8 @@ def test_random_starts_are_compared_in_shards(assert_same_in_shards):
 
 def test_axes_are_found_in_shards(assert_same_in_shards, two_themes):
     assert_same_in_shards(training.latent_semantic_axes, tables=two_themes)
+
+
+def test_many_exact_words_are_not_copied_to_every_worker_on_every_pass(assert_same_in_shards):
+    options = replace(site.EXACT_JOB, training=FEW_PASSES)
+    assert_same_in_shards(site.site_search_exact, fits_broadcast=True, options=options)
