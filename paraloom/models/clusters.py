@@ -118,7 +118,7 @@ def cluster_by_cosine(
     terms = frequencies.terms.frame
     state = TermVectors.of(terms.select("term", F.array_repeat(F.lit(0.0), 2 * count).alias("vector")), 2 * count)
     empty = np.arange(count)
-    with weighted_matrix(paragraphs, EXACT_TFIDF, frequencies).map_blocks(unit_rows).cached_for(state) as matrix:
+    with weighted_matrix(paragraphs, EXACT_TFIDF, frequencies).map_blocks(unit_rows).laid_out_for(state) as matrix:
         for done in range(1, max_iterations + 1):
             seeded = _seed_empty_clusters(matrix, state, empty) if len(empty) else None
             moved_on, moving_share = _step(matrix, seeded or state)

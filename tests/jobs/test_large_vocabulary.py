@@ -73,3 +73,7 @@ def test_axes_are_found_in_shards(assert_same_in_shards, two_themes):
 def test_many_exact_words_are_not_copied_to_every_worker_on_every_pass(assert_same_in_shards):
     options = replace(site.EXACT_JOB, training=FEW_PASSES)
     assert_same_in_shards(site.site_search_exact, fits_broadcast=True, options=options)
+
+
+def test_clusters_are_found_in_shards(assert_same_in_shards, two_themes):
+    assert_same_in_shards(training.cluster_paragraphs, tables=two_themes, count=2)
