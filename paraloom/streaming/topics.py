@@ -23,6 +23,8 @@ from paraloom.streaming.job import StreamJob
 # The row of a day that counts all its paragraphs, with or without topics.
 _WHOLE_DAY = -1
 _SIDES = pd.Index(["left", "right"])
+_WAITING = "keys array<string>, left array<string>, right array<string>"
+STATE_BUCKETS = 1024
 
 
 def scoring_job(
@@ -40,35 +42,46 @@ def scoring_job(
 
 
 def _meet(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    halves = list(state.getOption or (None, None))
+    by_key = {key: halves for key, *halves in zip(*(state.getOption or ()))}
     for rows in arrivals:
-        for side, half in zip(rows["side"], rows["half"]):
-            halves[side] = half
-    if None in halves:
-        state.update(tuple(halves))
+        for key, side, half in zip(*(rows[name].tolist() for name in ("key", "side", "half"))):
+            by_key.setdefault(key, [None, None])[side] = half
+    if waiting := [(key, *halves) for key, halves in by_key.items() if None in halves]:
+        state.update(tuple(map(list, zip(*waiting))))
     else:
         state.remove()
-        yield pd.DataFrame([halves], columns=_SIDES)
+    if met := [halves for halves in by_key.values() if None not in halves]:
+        yield pd.DataFrame(met, columns=_SIDES)
 
 
-def join_once(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def join_once(left: DataFrame, right: DataFrame, key: str, buckets: int = STATE_BUCKETS) -> DataFrame:
     """The other columns of two streams, joined on a ``key`` that is unique in each.
 
     A row waits in the state for as long as its partner takes, and leaves it when they meet. Spark's own join would
     keep both for ever unless it may drop late rows. The rows wait as JSON, which Python need not look into.
+
+    A call into Python costs far more than a row does, so keys share their state and their call in hash ``buckets``.
+    A batch rewrites the buckets that it touches. Their number must stay the same when a stream is resumed.
     """
     sides = (left, right)
     first, second = (
-        rows.select(key, F.lit(side).alias("side"), F.to_json(F.struct(*rows.drop(key).columns)).alias("half"))
+        rows.select(F.col(key).cast("string"), F.lit(side), F.to_json(F.struct(*rows.drop(key).columns)))
         for side, rows in enumerate(sides)
     )
-    pair, by_key = "left string, right string", first.union(second).groupBy(key)
-    met = by_key.applyInPandasWithState(_meet, pair, pair, "append", GroupStateTimeout.NoTimeout)
+    both = first.union(second).toDF("key", "side", "half").withColumn("bucket", F.pmod(F.xxhash64("key"), buckets))
+    pair, by_bucket = "left string, right string", both.groupBy("bucket")
+    met = by_bucket.applyInPandasWithState(_meet, pair, _WAITING, "append", GroupStateTimeout.NoTimeout)
     halves = (F.from_json(name, rows.drop(key).schema).alias(name) for name, rows in zip(met.columns, sides))
     return met.select(*halves).select("left.*", "right.*")
 
 
-def trend_job(archive: DataFrame, mixes: DataFrame, output_root: str, threshold: float = TOPIC_THRESHOLD) -> StreamJob:
+def trend_job(
+    archive: DataFrame,
+    mixes: DataFrame,
+    output_root: str,
+    threshold: float = TOPIC_THRESHOLD,
+    buckets: int = STATE_BUCKETS,
+) -> StreamJob:
     """Join both streams by label, and keep each topic's daily sums current in ``daily-topics/``.
 
     Either side may come any time later, so there is no watermark. The state holds only the labels that are still
@@ -97,7 +110,7 @@ def trend_job(archive: DataFrame, mixes: DataFrame, output_root: str, threshold:
             .drop("share_sum")
         )
 
-    return StreamJob(join_once(days, topics, "label"), output_root, store_batch, read_result)
+    return StreamJob(join_once(days, topics, "label", buckets), output_root, store_batch, read_result)
 
 
 def learning_job(

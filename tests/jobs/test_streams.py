@@ -92,3 +92,16 @@ def test_a_job_stopped_between_storing_and_committing_a_batch_resumes(spark, odd
         job(spark, odd_tables.folder, str(tmp_path))
     assert_same_rows(job(spark, odd_tables.folder, str(tmp_path)), undisturbed)
     assert delivered == [0, 1, 1, 2]
+
+
+def test_labels_wait_in_shared_buckets_and_still_meet_their_own_partners(spark, tables_with, tmp_path):
+    paragraphs = [(str(number), "s", datetime(2024, 1, 1 + number % 2), []) for number in range(200)]
+    mixes = [(str(number), [0.0, 1.0] if number % 2 else [0.5, 0.0]) for number in reversed(range(200))]
+    tables, root = tables_with(paragraph_words=paragraphs, topic_mixes=mixes), str(tmp_path)
+    sides = (replay_table(spark, tables.folder, name, root, 2) for name in ("paragraph_words", "topic_mixes"))
+    job = trend_job(*sides, root, buckets=3)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [3, 0]
+    trends = job.read_result().select("topic", "paragraphs", "mean_share", "day_fraction")
+    assert_same_rows(trends, [(0, 100, 0.5, 1.0), (1, 100, 1.0, 1.0)])
