@@ -77,3 +77,7 @@ def test_many_exact_words_are_not_copied_to_every_worker_on_every_pass(assert_sa
 
 def test_clusters_are_found_in_shards(assert_same_in_shards, two_themes):
     assert_same_in_shards(training.cluster_paragraphs, tables=two_themes, count=2)
+
+
+def test_many_buckets_are_not_copied_to_every_worker_on_every_pass(assert_same_in_shards):
+    assert_same_in_shards(training.train_save_load_score, fits_broadcast=True, options=FEW_PASSES)
