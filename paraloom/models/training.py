@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paraloom.functions.matrices import divide_or_zero
+from paraloom.functions.terms import terms_of
 from paraloom.models.blocks import Block
 from paraloom.models.mixtures import SCORING_TOLERANCE, Posterior, mode_counts
-from paraloom.models.term_matrix import TermMatrix, term_scales, weighted_matrix
+from paraloom.models.shards import Shards, needs_shards, shard_count
+from paraloom.models.term_matrix import TermMatrix, weighted_matrix
 from paraloom.models.term_vectors import TermVectors, random_numbers
 from paraloom.models.topic_model import TopicModel
 from paraloom.operators.features import TermFrequencies
@@ -104,10 +106,18 @@ def _with_variational_counts(matrix: TermMatrix, weights: TermVectors, prior: fl
 def _online_update(
     batch: TermMatrix, batch_count: int, weights: TermVectors, options: TrainingOptions, rate: float
 ) -> TermVectors:
-    width, word_prior = options.topic_count, options.word_prior
-    return _with_variational_counts(batch, weights, options.paragraph_prior, options.mixture_tolerance).map(
-        lambda rows: (1 - rate) * rows[:, :width] + rate * (word_prior + batch_count * rows[:, width:]), width
-    )
+    """Each term's ``weights`` are followed by the factor that scales its frequencies, which stays as it is."""
+    width, totals = options.topic_count, weights.column_sums()[:-1]
+
+    def counts(block: Block, own: np.ndarray) -> np.ndarray:
+        scaled = block.scaled_by_term(own[:, -1])
+        return Posterior(scaled, own[:, :-1], totals, options.paragraph_prior, options.mixture_tolerance).term_counts()
+
+    def updated(rows: np.ndarray) -> np.ndarray:
+        target = options.word_prior + batch_count * rows[:, -width:]
+        return np.column_stack([(1 - rate) * rows[:, :width] + rate * target, rows[:, width]])
+
+    return batch.sum_per_term(weights, counts, width).map(updated, width + 1)
 
 
 def _fit_online(
@@ -119,17 +129,22 @@ def _fit_online(
     """
     spark, folder = paragraphs.sparkSession, scratch_folder(paragraphs.sparkSession)
     batch_count, updates = options.online_schedule(frequencies.paragraph_count)
-    dealt = paragraphs.select("words", F.pmod(F.xxhash64("label", F.lit(options.seed)), batch_count).alias("batch"))
+    batch = F.pmod(F.xxhash64("label", F.lit(options.seed)), batch_count)
+    dealt = paragraphs.select("words", F.hash("label").alias("draw"), batch.alias("batch"))
     dealt.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder)
-    stored, scales = spark.read.schema(dealt.schema).parquet(folder), term_scales(frequencies, features)
-    matrices = (
-        TermMatrix.of_frequencies(stored.where(F.col("batch") == number), features).scaled_by(scales)
-        for number in range(batch_count)
-    )
-    weights = _random_topics(frequencies, [options])
+    stored = spark.read.schema(dealt.schema).parquet(folder)
+    matrices = (TermMatrix.of_frequencies(stored.where(F.col("batch") == at), features) for at in range(batch_count))
+    topics = F.transform(random_numbers(F.col("term"), _topic_seeds([options])), lambda uniform: 0.5 + uniform)
+    start = F.array_append(topics, F.col("idf") if features.use_idf else F.lit(1.0))
+    weights = TermVectors.of(frequencies.terms.frame.select("term", start.alias("vector")), options.topic_count + 1)
+    if needs_shards(weights):
+        count = shard_count(weights, frequencies.posting_count)
+        terms = terms_of(F.col("words"), features).alias("terms")
+        shards = Shards(stored.select(F.pmod("draw", count).alias("shard"), terms), weights, count)
+        matrices = (matrix.dealt_to(shards, F.pmod("paragraph.draw", count)) for matrix in matrices)
     for done, matrix in enumerate(islice(cycle(matrices), updates)):
         weights = _online_update(matrix, batch_count, weights, options, rate=(done + _ONLINE_DELAY) ** -_ONLINE_DECAY)
-    return weights
+    return weights.columns(0, options.topic_count)
 
 
 def as_model(
