@@ -5,6 +5,7 @@ import tracemalloc
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from paraloom.functions import charsets
 from paraloom.operators.segmenter import Segmenter
 from paraloom.runtime import small_frame
 
@@ -28,3 +29,11 @@ def test_texts_are_cut_in_slices(spark, monkeypatch):
     cut, peak = with_peak_bytes(*functions, pa.array([f"{number} " + "中文" * 100 for number in range(1500)] + [None]))
     assert cut.field("words").to_pylist() == [[str(number)] + ["中文"] * 100 for number in range(1500)] + [[]]
     assert peak < MOST_BYTES
+
+
+def test_files_are_decoded_in_slices():
+    texts = [f"{number}" + "中文" * 1000 for number in range(1500)] + ["文" * 100_000]
+    files = pa.array([text.encode("GBK") for text in texts] + [None])
+    decoded, peak = with_peak_bytes(charsets._decode_with_replacement.func, files, pa.array(["GBK"] * len(files)))
+    assert decoded.to_pylist() == [*texts, None]
+    assert peak < MOST_BYTES
