@@ -5,7 +5,7 @@ import tracemalloc
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from paraloom.functions import charsets
+from paraloom.functions import charsets, text_nodes
 from paraloom.operators.segmenter import Segmenter
 from paraloom.runtime import small_frame
 
@@ -37,3 +37,10 @@ def test_files_are_decoded_in_slices():
     decoded, peak = with_peak_bytes(charsets._decode_with_replacement.func, files, pa.array(["GBK"] * len(files)))
     assert decoded.to_pylist() == [*texts, None]
     assert peak < MOST_BYTES
+
+
+def test_text_nodes_are_found_in_slices():
+    texts = [f"{number}" + "中文" * 1000 for number in range(1000)]
+    nodes, peak = with_peak_bytes(text_nodes.text_nodes.func, pa.array([f"<p>{text}</p>" for text in texts] + [None]))
+    assert nodes.to_pylist() == [[text] for text in texts] + [[]]
+    assert peak < MOST_BYTES
