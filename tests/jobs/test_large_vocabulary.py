@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paraloom.models import shards
 from paraloom.models.term_matrix import TermMatrix
 from paraloom.models.term_vectors import PartitionedVectors, ReplicatedVectors, TermVectors
-from paraloom.options import COUNT_TRAINING, ONLINE_TRAINING, WORD_COUNTS, TrainingOptions
+from paraloom.options import COUNT_TRAINING, ONLINE_TRAINING, WORD_COUNTS, JobOptions, TrainingOptions
 from paraloom.plans import site, training
 from paraloom.runtime import BROADCAST_LIMIT_SETTING
 from tests.support.compare import assert_same_rows, rows_of
@@ -85,3 +85,7 @@ def test_many_buckets_are_not_copied_to_every_worker_on_every_pass(assert_same_i
 
 def test_online_updates_run_in_shards(assert_same_in_shards):
     assert_same_in_shards(training.train_topics_online, options=replace(ONLINE_TRAINING, min_batches=2, min_updates=3))
+
+
+def test_many_buckets_are_not_collected_on_every_pass(assert_same_in_shards):
+    assert_same_in_shards(site.site_train_topics, fits_broadcast=True, options=JobOptions(training=FEW_PASSES))
