@@ -69,11 +69,19 @@ def _em_pass(
     return updated, divide_or_zero(likelihoods_and_mass[:-1], likelihoods_and_mass[-1])
 
 
-def _fit_em(matrix: TermMatrix, start: TermVectors, base: TermVectors, runs: Sequence[TrainingOptions]) -> TermVectors:
-    """Expectation maximisation: a topic's next weights are its expected term counts on top of ``base``."""
-    weights, previous = start, np.full(len(runs), -np.inf)
+def _smoothing(weights: TermVectors, runs: Sequence[TrainingOptions]) -> TermVectors:
+    """What the word prior adds to each of the weights. It is made where they lie, and so need not be moved."""
+    added = np.repeat([run.word_prior - 1.0 for run in runs], [run.topic_count for run in runs])
+    return weights.map(lambda rows: np.broadcast_to(added, rows.shape), weights.width)
+
+
+def _fit_em(
+    matrix: TermMatrix, start: TermVectors, runs: Sequence[TrainingOptions], base: TermVectors | None = None
+) -> TermVectors:
+    """Expectation maximisation: the next weights are the expected term counts on top of ``base`` or the smoothing."""
     with matrix.laid_out_for(start) as cached:
-        base = cached.placed(base)
+        weights, previous = cached.placed(start), np.full(len(runs), -np.inf)
+        base = cached.placed(base) if base else _smoothing(weights, runs)
         for done in range(1, min(run.max_iterations for run in runs) + 1):
             weights, fit = _em_pass(cached, weights, base, runs)
             logger.info("pass %d: log likelihood per unit of weight %s", done, fit)
@@ -89,10 +97,8 @@ def train_side_by_side(
     """The weights of several models, laid out by ``topic_spans``. They share every pass over the paragraphs."""
     if any(run.optimizer != "em" for run in runs):
         raise ValueError("only the em optimizer can train models side by side")
-    smoothing = np.repeat([run.word_prior - 1 for run in runs], [run.topic_count for run in runs])
     start = _random_topics(frequencies, runs)
-    base = start.map(lambda rows: np.broadcast_to(smoothing, rows.shape), start.width)
-    return _fit_em(weighted_matrix(paragraphs, features, frequencies), start, base, runs)
+    return _fit_em(weighted_matrix(paragraphs, features, frequencies), start, runs)
 
 
 def _with_variational_counts(matrix: TermMatrix, weights: TermVectors, prior: float, tolerance: float) -> TermVectors:
@@ -176,7 +182,7 @@ def learn_more(model: TopicModel, paragraphs: DataFrame, options: TrainingOption
     prior_and_noise = F.concat("weights", random_numbers(F.col("term"), _topic_seeds([options])))
     both = TermVectors.of(model.table.select("term", prior_and_noise.alias("vector")), 2 * width)
     start = both.map(lambda rows: rows[:, :width] * (0.5 + rows[:, width:]), width)
-    weights = _fit_em(TermMatrix.of_frequencies(paragraphs, model.features), start, both.columns(0, width), [options])
+    weights = _fit_em(TermMatrix.of_frequencies(paragraphs, model.features), start, [options], both.columns(0, width))
     added = word_counts(paragraphs.select("words")).toDF("term", "added")
     table = model.table.join(weights.to_frame(), "term").join(added, "term", "left").fillna({"added": 0})
     updated = table.withColumns({"occurrences": F.col("occurrences") + F.col("added"), "weights": F.col("vector")})

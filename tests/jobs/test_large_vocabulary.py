@@ -12,6 +12,7 @@ from paraloom.models.term_vectors import PartitionedVectors, ReplicatedVectors,
 from paraloom.options import COUNT_TRAINING, ONLINE_TRAINING, WORD_COUNTS, JobOptions, TrainingOptions
 from paraloom.plans import site, training
 from paraloom.runtime import BROADCAST_LIMIT_SETTING
+from paraloom.sources.tables import read_spread_paragraphs
 from tests.support.compare import assert_same_rows, rows_of
 
 FEW_PASSES = TrainingOptions(max_iterations=2)
@@ -89,3 +90,29 @@ def test_online_updates_run_in_shards(assert_same_in_shards):
 
 def test_many_buckets_are_not_collected_on_every_pass(assert_same_in_shards):
     assert_same_in_shards(site.site_train_topics, fits_broadcast=True, options=JobOptions(training=FEW_PASSES))
+
+
+def test_a_fit_deals_out_one_set_of_vectors(assert_same_in_shards, monkeypatch):
+    dealt, place = [], shards.Shards.place
+
+    def recorded(layout, vectors):
+        placed = place(layout, vectors)
+        if placed is not vectors:
+            dealt.append(vectors.width)
+        return placed
+
+    monkeypatch.setattr(shards.Shards, "place", recorded)
+    assert_same_in_shards(training.topic_stability, options=FEW_PASSES)
+    assert dealt == [30]
+
+
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (4, False)])
+def test_an_archive_is_shuffled_only_if_it_would_leave_cores_idle(spark, tmp_path, files, is_shuffled):
+    columns = {"label": F.col("id").cast("string"), "site": F.lit("s"), "fetched_at": F.timestamp_seconds("id")}
+    archive = spark.range(1000, 1400, numPartitions=files).withColumns(columns | {"words": F.array(F.lit("a"))})
+    archive.write.parquet(str(tmp_path / "paragraph_words.parquet"))
+    paragraphs = read_spread_paragraphs(spark, str(tmp_path)).rdd
+    assert (b"Shuffled" in paragraphs.toDebugString()) == is_shuffled
+    parts = paragraphs.glom().collect()
+    assert len(parts) == 4 and all(parts)
+    assert sorted(row.label for part in parts for row in part) == [str(number) for number in range(1000, 1400)]
