@@ -17,9 +17,12 @@ from paraloom.models.term_vectors import TermVectors
 from paraloom.models.topic_model import TopicModel
 from paraloom.operators.features import TermFrequencies, postings
 from paraloom.operators.joins import Lookup
-from paraloom.options import ALL_SITES, WORD_COUNTS
+from paraloom.options import ALL_SITES, BUCKET_COUNT, WORD_COUNTS
 from paraloom.runtime import materialize
 
+# Every Python worker keeps its own copy of a replicated model. One that outgrows the usual hashed models is joined.
+_MAX_REPLICATED_TERMS = BUCKET_COUNT
+
 
 class TopicScorer:
     """A model with its IDF, ready for any number of paragraph sets. Terms outside the model are ignored."""
@@ -30,7 +33,7 @@ class TopicScorer:
         scale = F.col("idf") if model.features.use_idf else F.lit(1.0)
         rows = model.table.select("term", F.array_append("weights", scale).alias("vector"))
         self._model = model
-        self._vectors = TermVectors.of(rows, model.topic_count + 1)
+        self._vectors = TermVectors.of(rows, model.topic_count + 1, _MAX_REPLICATED_TERMS)
         self._topic_totals = self._vectors.column_sums()[:-1]
 
     @classmethod

@@ -26,10 +26,11 @@ from paraloom.models.shards import Shards, needs_shards, shard_count
 from paraloom.models.term_vectors import ReplicatedVectors, TermVectors, locate
 from paraloom.operators.features import TermFrequencies
 from paraloom.options import FeatureOptions
-from paraloom.runtime import materialize, shuffle_partitions
+from paraloom.runtime import materialize_with_totals, shuffle_partitions
 
 _NUMBERS_PER_SUBTOTAL = 4_000_000
 _BLOCKS_PER_DEALING_TASK = 3
+_BLOCKS_PER_JOINING_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ class TermMatrix:
     """Rows, and how a task reads a batch of them as blocks. Steps pile up in ``read`` and run in one Python stage.
 
     If ``located_in`` is set, each row is a block and has the ``positions`` of its terms in that vocabulary.
-    If ``shards`` is set, passes run over ``sharded_blocks``.
+    If ``shards`` is set, passes run over ``sharded_blocks``. ``block_count`` is known once the blocks are stored.
     """
 
     source: DataFrame
@@ -87,6 +88,7 @@ class TermMatrix:
     located_in: pa.Array | None = None
     shards: Shards | None = None
     sharded_blocks: RDD | None = None
+    block_count: int = 0
 
     @classmethod
     def of_frequencies(cls, paragraphs: DataFrame, features: FeatureOptions) -> TermMatrix:
@@ -126,8 +128,9 @@ class TermMatrix:
             f"paragraphs array<{self.paragraph_type}>, terms array<{self.term_type}>,"
             " rows array<int>, columns array<int>, values array<double>",
         )
-        numbered = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-        return replace(self, source=numbered, read=stored_blocks, located_in=None)
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        source, totals = materialize_with_totals(numbered, blocks=F.count("*"))
+        return replace(self, source=source, read=stored_blocks, located_in=None, block_count=totals["blocks"])
 
     @contextmanager
     def cached_for(self, vectors: TermVectors) -> Iterator[TermMatrix]:
@@ -137,7 +140,7 @@ class TermMatrix:
             matrix = matrix._located(vectors)
         else:
             # Laid out for the join once, the blocks stay where they are, and a pass shuffles only the vectors.
-            by_block = matrix.source.repartition(shuffle_partitions(self.source.sparkSession), "block")
+            by_block = matrix.source.repartition(matrix._joining_tasks(), "block")
             matrix = replace(matrix, source=by_block.sortWithinPartitions("block"))
         matrix.source.persist()
         try:
@@ -249,11 +252,17 @@ class TermMatrix:
 
         return _Pass(self.source, paired)
 
+    def _joining_tasks(self) -> int:
+        """Few blocks for each task, since Spark hands them to Python in one batch with all their vectors."""
+        return max(shuffle_partitions(self.source.sparkSession), self.block_count // _BLOCKS_PER_JOINING_TASK)
+
     def _pair_by_join(self, vectors: TermVectors) -> _Pass:
-        blocks, width = self.stored().source, vectors.width
+        matrix = self.stored()
+        blocks, width = matrix.source, vectors.width
         served = (
             blocks.select("block", F.posexplode("terms").alias("position", "term"))
             .join(vectors.to_frame().hint("merge"), "term")
+            .repartition(matrix._joining_tasks(), "block")
             .groupBy("block")
             .agg(F.collect_list(F.struct("position", "vector")).alias("served"))
         )

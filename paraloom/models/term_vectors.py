@@ -6,6 +6,7 @@ collected. Training code is written once, against the interface that both forms
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -27,8 +28,10 @@ MatrixFunction = Callable[[np.ndarray], np.ndarray]
 
 
 def locate(wanted: pa.Array, terms: pa.Array) -> np.ndarray:
-    """The position in ``terms`` of each wanted term, or -1."""
-    return pc.index_in(wanted, value_set=terms).fill_null(-1).to_numpy()
+    """The position in ``terms`` of each wanted term, or -1. Only wanted terms go into a hash table."""
+    held = np.flatnonzero(pc.is_in(terms, value_set=wanted).to_numpy(zero_copy_only=False))
+    among_held = pc.index_in(wanted, value_set=terms.take(held)).fill_null(-1).to_numpy()
+    return np.append(held, -1).astype(np.int32)[among_held]
 
 
 def random_numbers(term: Column, seeds: Sequence[int]) -> Column:
@@ -41,12 +44,15 @@ class TermVectors(ABC):
     width: int
 
     @staticmethod
-    def of(frame: DataFrame, width: int) -> TermVectors:
-        """Take ``(term, vector)`` rows, measure them, and keep them in the form that suits their size."""
+    def of(frame: DataFrame, width: int, max_replicated: float = math.inf) -> TermVectors:
+        """Take ``(term, vector)`` rows, measure them, and keep them in the form that suits their size.
+
+        More than ``max_replicated`` rows stay partitioned even within the broadcast limit.
+        """
         # A pass appends its sums and a few tallies to each vector, and those must fit as well.
         size = total_bytes(frame.select("term")) + F.count("*") * (8 * (2 * width + 4))
-        stored, totals = materialize_with_totals(frame.select("term", "vector"), size=size)
-        if totals["size"] > broadcast_limit(frame.sparkSession):
+        stored, totals = materialize_with_totals(frame.select("term", "vector"), size=size, rows=F.count("*"))
+        if totals["size"] > broadcast_limit(frame.sparkSession) or totals["rows"] > max_replicated:
             return PartitionedVectors(stored, width)
         terms, vectors = (column.combine_chunks() for column in stored.toArrow().sort_by("term").columns)
         return ReplicatedVectors(frame.sparkSession, terms, as_matrix(vectors, width), width)

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paraloom.models import shards
+from paraloom.models import scoring, shards
 from paraloom.models.term_matrix import TermMatrix
 from paraloom.models.term_vectors import PartitionedVectors, ReplicatedVectors, TermVectors
+from paraloom.models.topic_model import TopicModel
 from paraloom.options import COUNT_TRAINING, ONLINE_TRAINING, WORD_COUNTS, JobOptions, TrainingOptions
 from paraloom.plans import site, training
 from paraloom.runtime import BROADCAST_LIMIT_SETTING
@@ -116,3 +117,18 @@ def test_an_archive_is_shuffled_only_if_it_would_leave_cores_idle(spark, tmp_pat
     parts = paragraphs.glom().collect()
     assert len(parts) == 4 and all(parts)
     assert sorted(row.label for part in parts for row in part) == [str(number) for number in range(1000, 1400)]
+
+
+def test_a_model_of_many_words_is_joined_to_few_blocks_per_task(spark, settings, monkeypatch):
+    word = F.col("id").cast("string")
+    table = spark.range(50).select(word.alias("term"), F.array(F.col("id") + 1.0, F.lit(9.0)).alias("weights"))
+    model = TopicModel(table, WORD_COUNTS, 2)
+    paragraphs = spark.range(60, numPartitions=4).select("id", F.array(word, word, F.lit("7")).alias("words"))
+    expected = rows_of(scoring.TopicScorer(model).shares(paragraphs))
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    monkeypatch.setattr(scoring, "_MAX_REPLICATED_TERMS", 49, raising=False)
+    monkeypatch.setattr(ReplicatedVectors, "shared", property(lambda _: pytest.fail("every worker got the model")))
+    shares = scoring.TopicScorer(model).shares(paragraphs)
+    assert shares.rdd.getNumPartitions() == 10
+    assert_same_rows(shares, expected)

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from paraloom.functions import charsets, text_nodes
+from paraloom.models.term_vectors import locate
 from paraloom.operators.segmenter import Segmenter
 from paraloom.runtime import small_frame
 
@@ -44,3 +45,13 @@ def test_text_nodes_are_found_in_slices():
     nodes, peak = with_peak_bytes(text_nodes.text_nodes.func, pa.array([f"<p>{text}</p>" for text in texts] + [None]))
     assert nodes.to_pylist() == [[text] for text in texts] + [[]]
     assert peak < MOST_BYTES
+
+
+def test_terms_are_located_without_hashing_the_whole_vocabulary():
+    terms, wanted = pa.array(map(str, range(500_000))), pa.array(["499999", "unknown", "0", "499999"])
+    pool = pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    assert locate(wanted, terms).tolist() == [499_999, -1, 0, 499_999]
+    assert pool.total_bytes_allocated() - before < MOST_BYTES
+    assert locate(wanted, terms[:0]).tolist() == [-1] * 4
+    assert locate(wanted[:0], terms).tolist() == []
