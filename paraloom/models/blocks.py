@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORDS_PER_BLOCK = 400_000
+_ENTRIES_PER_SLICE = 8_000
 
 
 class Block(NamedTuple):
@@ -86,7 +87,14 @@ class Block(NamedTuple):
 
     def entry_products(self, per_paragraph: np.ndarray, per_term: np.ndarray) -> np.ndarray:
         """For each entry, the dot product of its paragraph's row and its term's row."""
-        return np.einsum("ek,ek->e", per_paragraph.take(self.rows, axis=0), per_term.take(self.columns, axis=0))
+        # ``take`` would copy a matrix that is not contiguous anew for every slice.
+        per_paragraph, per_term = np.ascontiguousarray(per_paragraph), np.ascontiguousarray(per_term)
+        products = np.empty(len(self.rows))
+        for start in range(0, len(products), _ENTRIES_PER_SLICE):
+            some = slice(start, start + _ENTRIES_PER_SLICE)
+            factors = per_paragraph.take(self.rows[some], axis=0), per_term.take(self.columns[some], axis=0)
+            products[some] = np.einsum("ek,ek->e", *factors)
+        return products
 
 
 # A kernel gets a block and one row of numbers for each of its terms. Terms without a vector are left out of both.

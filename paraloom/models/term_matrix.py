@@ -158,6 +158,8 @@ class TermMatrix:
         matrix = self.stored()._sharded(vectors)
         matrix.sharded_blocks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # Left to the first pass, this would start one more Python worker for each core, which then stays.
+            matrix.sharded_blocks.count()
             yield matrix
         finally:
             matrix.sharded_blocks.unpersist()

@@ -132,3 +132,19 @@ def test_a_model_of_many_words_is_joined_to_few_blocks_per_task(spark, settings,
     shares = scoring.TopicScorer(model).shares(paragraphs)
     assert shares.rdd.getNumPartitions() == 10
     assert_same_rows(shares, expected)
+
+
+def test_blocks_are_dealt_out_before_the_first_pass(spark, nothing_is_small, monkeypatch):
+    dealt, blocks = spark.sparkContext.accumulator(0), shards.Shards.blocks
+
+    def counted(*arguments):
+        return blocks(*arguments).map(lambda block: dealt.add(1) or block, preservesPartitioning=True)
+
+    monkeypatch.setattr(shards.Shards, "blocks", counted)
+    paragraphs = spark.range(8, numPartitions=4).select("id", F.array(F.lit("a")).alias("words"))
+    vectors = TermVectors.of(spark.range(1).select(F.lit("a").alias("term"), F.array(F.lit(2.0)).alias("vector")), 1)
+    with TermMatrix.of_frequencies(paragraphs, WORD_COUNTS).laid_out_for(vectors) as matrix:
+        assert dealt.value == 4
+        summed = matrix.sum_per_term(vectors, lambda block, own: block.transposed_times(block.times(own)), 1)
+    assert dealt.value == 4
+    assert np.array_equal(summed.column_sums(), [2, 16])

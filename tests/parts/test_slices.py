@@ -2,10 +2,12 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from paraloom.functions import charsets, text_nodes
+from paraloom.models.blocks import Block
 from paraloom.models.term_vectors import locate
 from paraloom.operators.segmenter import Segmenter
 from paraloom.runtime import small_frame
@@ -55,3 +57,16 @@ def test_terms_are_located_without_hashing_the_whole_vocabulary():
     assert pool.total_bytes_allocated() - before < MOST_BYTES
     assert locate(wanted, terms[:0]).tolist() == [-1] * 4
     assert locate(wanted[:0], terms).tolist() == []
+
+
+def test_entry_products_are_taken_in_slices():
+    rows, columns = np.divmod(np.arange(501 * 200), 200)
+    block = Block(pa.array([{"id": at} for at in range(501)]), pa.array(range(200)), rows, columns, np.ones(len(rows)))
+    per_paragraph, per_term = np.arange(5010.0).reshape(501, 10), np.arange(2000.0).reshape(200, 10)
+    tracemalloc.start()
+    try:
+        products, peak = block.entry_products(per_paragraph, per_term), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(products, (per_paragraph @ per_term.T).ravel())
+    assert peak < MOST_BYTES
