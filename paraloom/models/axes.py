@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paraloom.models.blocks import Block, unit_rows
+from paraloom.models.shards import random_start
 from paraloom.models.term_matrix import weighted_matrix
 from paraloom.models.term_vectors import TermVectors
 from paraloom.operators.features import TermFrequencies
@@ -74,7 +75,7 @@ def main_axes(paragraphs: DataFrame, count: int, tolerance: float = 1e-3, max_it
     require(count >= 1 and max_iterations >= 1, "axes and iterations must be at least 1")
     frequencies = TermFrequencies.of(paragraphs, EXACT_TFIDF)
     width = count + _SPARE_DIRECTIONS
-    basis = TermVectors.random(frequencies.terms.frame, range(width)).map(lambda uniform: uniform - 0.5, width)
+    basis = random_start(frequencies.terms.frame, range(width)).map(lambda uniform: uniform - 0.5, width)
     with weighted_matrix(paragraphs, EXACT_TFIDF, frequencies).map_blocks(unit_rows).laid_out_for(basis) as matrix:
         for done in range(1, max_iterations + 1):
             both = matrix.sum_per_term(basis, _image, basis.width + 1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paraloom.functions.matrices import divide_or_zero
 from paraloom.models.blocks import Block, unit_rows
+from paraloom.models.shards import start_of_fit
 from paraloom.models.term_matrix import TermMatrix, weighted_matrix
 from paraloom.models.term_vectors import TermVectors
 from paraloom.operators.features import TermFrequencies
@@ -116,7 +117,7 @@ def cluster_by_cosine(
     require(count >= 1 and max_iterations >= 1, "clusters and iterations must be at least 1")
     frequencies = TermFrequencies.of(paragraphs, EXACT_TFIDF)
     terms = frequencies.terms.frame
-    state = TermVectors.of(terms.select("term", F.array_repeat(F.lit(0.0), 2 * count).alias("vector")), 2 * count)
+    state = start_of_fit(terms.select("term", F.array_repeat(F.lit(0.0), 2 * count).alias("vector")), 2 * count)
     empty = np.arange(count)
     with weighted_matrix(paragraphs, EXACT_TFIDF, frequencies).map_blocks(unit_rows).laid_out_for(state) as matrix:
         for done in range(1, max_iterations + 1):

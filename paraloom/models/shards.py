@@ -10,7 +10,7 @@ equally partitioned RDDs hands a task the records of its shard, in the order of
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, NamedTuple
@@ -41,6 +41,15 @@ def needs_shards(vectors: TermVectors) -> bool:
     return not isinstance(vectors, ReplicatedVectors) or len(vectors.terms) > MAX_REPLICATED_TERMS
 
 
+def start_of_fit(frame: DataFrame, width: int) -> TermVectors:
+    """``TermVectors.of`` for the vectors that a fit starts from. Those bound for shards are never collected."""
+    return TermVectors.of(frame, width, MAX_REPLICATED_TERMS)
+
+
+def random_start(terms: DataFrame, seeds: Sequence[int]) -> TermVectors:
+    return TermVectors.random(terms, seeds, MAX_REPLICATED_TERMS)
+
+
 def shard_count(vectors: TermVectors, entry_count: int) -> int:
     """Equally many shards for every core, and enough to bound the vectors and the matrix entries of each."""
     frame = vectors.to_frame()

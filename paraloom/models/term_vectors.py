@@ -58,8 +58,9 @@ class TermVectors(ABC):
         return ReplicatedVectors(frame.sparkSession, terms, as_matrix(vectors, width), width)
 
     @staticmethod
-    def random(terms: DataFrame, seeds: Sequence[int]) -> TermVectors:
-        return TermVectors.of(terms.select("term", random_numbers(F.col("term"), seeds).alias("vector")), len(seeds))
+    def random(terms: DataFrame, seeds: Sequence[int], max_replicated: float = math.inf) -> TermVectors:
+        rows = terms.select("term", random_numbers(F.col("term"), seeds).alias("vector"))
+        return TermVectors.of(rows, len(seeds), max_replicated)
 
     @abstractmethod
     def to_frame(self) -> DataFrame:

@@ -13,7 +13,7 @@ from paraloom.functions.matrices import divide_or_zero
 from paraloom.functions.terms import terms_of
 from paraloom.models.blocks import Block
 from paraloom.models.mixtures import SCORING_TOLERANCE, Posterior, mode_counts
-from paraloom.models.shards import Shards, needs_shards, shard_count
+from paraloom.models.shards import Shards, needs_shards, random_start, shard_count, start_of_fit
 from paraloom.models.term_matrix import TermMatrix, weighted_matrix
 from paraloom.models.term_vectors import TermVectors, random_numbers
 from paraloom.models.topic_model import TopicModel
@@ -44,7 +44,7 @@ def _topic_seeds(runs: Sequence[TrainingOptions]) -> list[int]:
 
 def _random_topics(frequencies: TermFrequencies, runs: Sequence[TrainingOptions]) -> TermVectors:
     seeds = _topic_seeds(runs)
-    return TermVectors.random(frequencies.terms.frame, seeds).map(lambda uniform: 0.5 + uniform, len(seeds))
+    return random_start(frequencies.terms.frame, seeds).map(lambda uniform: 0.5 + uniform, len(seeds))
 
 
 def _weight_table(weights: TermVectors) -> DataFrame:
@@ -142,7 +142,7 @@ def _fit_online(
     matrices = (TermMatrix.of_frequencies(stored.where(F.col("batch") == at), features) for at in range(batch_count))
     topics = F.transform(random_numbers(F.col("term"), _topic_seeds([options])), lambda uniform: 0.5 + uniform)
     start = F.array_append(topics, F.col("idf") if features.use_idf else F.lit(1.0))
-    weights = TermVectors.of(frequencies.terms.frame.select("term", start.alias("vector")), options.topic_count + 1)
+    weights = start_of_fit(frequencies.terms.frame.select("term", start.alias("vector")), options.topic_count + 1)
     if needs_shards(weights):
         count = shard_count(weights, frequencies.posting_count)
         terms = terms_of(F.col("words"), features).alias("terms")
@@ -180,7 +180,7 @@ def learn_more(model: TopicModel, paragraphs: DataFrame, options: TrainingOption
     """
     width = model.topic_count
     prior_and_noise = F.concat("weights", random_numbers(F.col("term"), _topic_seeds([options])))
-    both = TermVectors.of(model.table.select("term", prior_and_noise.alias("vector")), 2 * width)
+    both = start_of_fit(model.table.select("term", prior_and_noise.alias("vector")), 2 * width)
     start = both.map(lambda rows: rows[:, :width] * (0.5 + rows[:, width:]), width)
     weights = _fit_em(TermMatrix.of_frequencies(paragraphs, model.features), start, [options], both.columns(0, width))
     added = word_counts(paragraphs.select("words")).toDF("term", "added")

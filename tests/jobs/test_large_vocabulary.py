@@ -10,6 +10,7 @@ from paraloom.models import scoring, shards
 from paraloom.models.term_matrix import TermMatrix
 from paraloom.models.term_vectors import PartitionedVectors, ReplicatedVectors, TermVectors
 from paraloom.models.topic_model import TopicModel
+from paraloom.models.training import train_topic_model
 from paraloom.options import COUNT_TRAINING, ONLINE_TRAINING, WORD_COUNTS, JobOptions, TrainingOptions
 from paraloom.plans import site, training
 from paraloom.runtime import BROADCAST_LIMIT_SETTING
@@ -148,3 +149,13 @@ def test_blocks_are_dealt_out_before_the_first_pass(spark, nothing_is_small, mon
         summed = matrix.sum_per_term(vectors, lambda block, own: block.transposed_times(block.times(own)), 1)
     assert dealt.value == 4
     assert np.array_equal(summed.column_sums(), [2, 16])
+
+
+@pytest.mark.parametrize("options", [FEW_PASSES, replace(ONLINE_TRAINING, min_batches=1, min_updates=1)])
+def test_the_start_of_a_fit_in_shards_is_not_collected(assert_same_in_shards, monkeypatch, options):
+    def weights(spark, folder):
+        table = train_topic_model(read_spread_paragraphs(spark, folder), WORD_COUNTS, options).table
+        monkeypatch.setattr(ReplicatedVectors, "__init__", lambda *_: pytest.fail("the second fit collected vectors"))
+        return table
+
+    assert_same_in_shards(weights, fits_broadcast=True)
