@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from paraloom.llm.columnar import lists_of, offsets_of
+from paraloom.llm.columnar import list_lengths, lists_of, offsets_of, sized_blocks
+from paraloom.llm.plain_words import PlainWords
 from paraloom.llm.words import Words
 
 _WORDS_PER_CALL = 512
@@ -61,6 +62,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = _load(definition)
+        self._plain = PlainWords.of(self._tokenizer)
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -76,13 +78,21 @@ class WordEncoder:
         places = pc.index_in(self._words, value_set=distinct)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(distinct)), known)
-        calls = (distinct.take(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *map(self._encode_words, calls)])
+        parts = (block["word"] for block in sized_blocks([pa.record_batch({"word": distinct.take(new)})], "word"))
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), *map(self._encode_new, parts)])
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
             self._words = pa.concat_arrays([self._words, distinct.take(new)])
             self._ids = pa.concat_arrays([self._ids, ids[len(known) :]])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Plain words are merged all at once. Only the others pay for a walk through the tokenizer's steps."""
+        ids = self._plain.encode(words) if self._plain else pa.nulls(len(words), self._ids.type)
+        places, rest = np.arange(len(words)), np.flatnonzero(list_lengths(ids) == 0)
+        places[rest] = len(words) + np.arange(len(rest))
+        calls = (words.take(rest[start : start + _WORDS_PER_CALL]) for start in range(0, len(rest), _WORDS_PER_CALL))
+        return pa.concat_arrays([ids, *map(self._encode_words, calls)]).take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         # One long text is encoded faster than many short ones.
